@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,11 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
+    if not path and spark.sparkContext.master.startswith("local"):
+        # In local mode the machine is the whole cluster, so a local folder is shared.
+        path = tempfile.mkdtemp(prefix="plover-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
     return path.rstrip("/")
