@@ -10,12 +10,10 @@ MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 LOG_TIME_PATTERN = r"^([0-9]{2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{2}:[0-9]{2}:[0-9]{2}) ([+-][0-9]{4})$"
 
-_MONTH_NUMBERS = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(f"{i + 1:02d}"))])
-
-
 def log_time(text: Column) -> Column:
     """The instant a log time denotes; null for impossible dates or unknown months."""
-    month = F.try_element_at(_MONTH_NUMBERS, F.regexp_extract(text, LOG_TIME_PATTERN, 2))
+    numbers = F.create_map(*[x for i, m in enumerate(MONTHS) for x in (F.lit(m), F.lit(f"{i + 1:02d}"))])
+    month = F.try_element_at(numbers, F.regexp_extract(text, LOG_TIME_PATTERN, 2))
     iso = F.concat(
         F.regexp_extract(text, LOG_TIME_PATTERN, 3), F.lit("-"), month, F.lit("-"),
         F.regexp_extract(text, LOG_TIME_PATTERN, 1), F.lit(" "),

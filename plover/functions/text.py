@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 # character before '#' must not be an ASCII letter, digit, '&' or '/'.
 HASHTAG_PATTERN = r"(?:^|[^0-9A-Za-z&/])[#＃]([0-9A-Za-z_]*[A-Za-z_][0-9A-Za-z_À-ÖØ-öø-ÿ]*)"
 MENTION_PATTERN = r"(?:^|[^0-9A-Za-z_])[@＠]([0-9A-Za-z_]{1,20})"
-URL_PATTERN = r"((?:https?://|www\.)[^\s<>\"]*[^\s<>\".,;:!?)])"
+# White space is spelled out (space, tab, LF, VT, FF, CR) so every regex engine agrees.
+URL_PATTERN = r"((?:https?://|www\.)[^ \t\n\x0B\f\r<>\"]*[^ \t\n\x0B\f\r<>\".,;:!?)])"
 
 # A word is a maximal run of characters other than space, '"', ',', '(', ')' and '*'.
 WORD_PATTERN = r'[^ ",()*]+'
@@ -25,7 +26,6 @@ PLACE_WORD_PATTERN = r"[\p{L}\p{Nd}_]+"
 # An optional sign and decimal digits, nothing else.
 INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+$"
 
-_EMPTY_STRINGS = F.array().cast("array<string>")
 
 
 def _col(c: Column | str) -> Column:
@@ -34,7 +34,7 @@ def _col(c: Column | str) -> Column:
 
 def extract_all(text: Column | str, pattern: str, group: int) -> Column:
     """All non-overlapping leftmost matches of ``pattern``; an empty list for null text."""
-    return F.coalesce(F.regexp_extract_all(_col(text), F.lit(pattern), group), _EMPTY_STRINGS)
+    return F.coalesce(F.regexp_extract_all(_col(text), F.lit(pattern), group), F.array().cast("array<string>"))
 
 
 def hashtags(text: Column | str) -> Column:

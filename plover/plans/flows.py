@@ -142,3 +142,82 @@ def ordered_limit(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     norm = flow_normalize(spark, root)
     order = [F.col("bytes").desc_nulls_last(), F.col("packets").asc_nulls_last(), F.col("flow_id")]
     return top_n(norm, order, n).select("rank", "flow_id", "bytes", "packets", "src_addr", "dst_addr")
+
+
+# --- reference SQL (DuckDB, over the tables as views) --------------------------------------
+
+FLOW_NORMALIZE_SQL = """
+WITH f AS (
+  SELECT *,
+    version = 5 OR ipv4_src_addr IS NOT NULL OR ipv4_dst_addr IS NOT NULL OR coalesce(ip_protocol_version = 4, false)
+      AS use4,
+    ipv6_src_addr IS NOT NULL OR ipv6_dst_addr IS NOT NULL OR coalesce(ip_protocol_version = 6, false) AS has6,
+    CASE WHEN version = 5 THEN 'ingress' WHEN direction = 0 THEN 'ingress' WHEN direction = 1 THEN 'egress' END
+      AS dir
+  FROM flow_records
+)
+SELECT flow_id, last_switched AS event_ts, 'Netflow v' || version AS version,
+  CASE WHEN version = 5 THEN 'IPv4' WHEN ip_protocol_version IS NOT NULL THEN 'IPv' || ip_protocol_version END
+    AS ip_version,
+  CASE WHEN use4 THEN ipv4_src_addr WHEN has6 THEN ipv6_src_addr END AS src_addr,
+  CASE WHEN use4 THEN ipv4_dst_addr WHEN has6 THEN ipv6_dst_addr END AS dst_addr,
+  CASE WHEN use4 THEN src_mask WHEN has6 THEN ipv6_src_mask END AS src_mask_len,
+  CASE WHEN use4 THEN dst_mask WHEN has6 THEN ipv6_dst_mask END AS dst_mask_len,
+  CASE WHEN use4 THEN ipv4_next_hop END AS next_hop,
+  dir AS direction,
+  CASE WHEN version = 5 THEN l4_src_port ELSE coalesce(l4_src_port, tcp_src_port, udp_src_port) END AS src_port,
+  CASE WHEN version = 5 THEN l4_dst_port ELSE coalesce(l4_dst_port, tcp_dst_port, udp_dst_port) END AS dst_port,
+  protocol, tcp_flags, src_tos AS tos,
+  CASE WHEN version = 5 THEN in_bytes ELSE coalesce(in_bytes, out_bytes, in_permanent_bytes) END AS bytes,
+  CASE WHEN version = 5 THEN in_pkts ELSE coalesce(in_pkts, out_pkts, in_permanent_pkts) END AS packets,
+  coalesce(in_src_mac, out_src_mac) AS src_mac, coalesce(in_dst_mac, out_dst_mac) AS dst_mac,
+  coalesce(src_vlan, dst_vlan) AS vlan,
+  list_filter([CASE WHEN version <> 5 AND NOT use4 AND NOT has6 THEN '__netflow_ip_version_not_recognized' END,
+               CASE WHEN version <> 5 AND dir IS NULL THEN '__netflow_direction_not_recognized' END], lambda x: x IS NOT NULL)
+    AS tags
+FROM f
+"""
+
+TCP_FLAG_TAGS_SQL = """
+WITH t AS (
+  SELECT flow_id, tcp_flags,
+    CASE WHEN tcp_flags IS NOT NULL THEN list_filter([
+      CASE WHEN tcp_flags & 1 <> 0 THEN 'FIN' END, CASE WHEN tcp_flags & 2 <> 0 THEN 'SYN' END,
+      CASE WHEN tcp_flags & 4 <> 0 THEN 'RST' END, CASE WHEN tcp_flags & 8 <> 0 THEN 'PSH' END,
+      CASE WHEN tcp_flags & 16 <> 0 THEN 'ACK' END, CASE WHEN tcp_flags & 32 <> 0 THEN 'URG' END,
+      CASE WHEN tcp_flags & 64 <> 0 THEN 'ECE' END, CASE WHEN tcp_flags & 128 <> 0 THEN 'CWR' END], lambda x: x IS NOT NULL)
+    END AS tcp_flag_tags
+  FROM flow_records
+)
+SELECT flow_id, tcp_flags, tcp_flag_tags,
+  CASE WHEN tcp_flags IS NULL THEN NULL WHEN tcp_flags < 0 OR tcp_flags > 255 THEN tcp_flags::VARCHAR
+       WHEN tcp_flags = 0 THEN 'none' ELSE array_to_string(tcp_flag_tags, '-') END AS tcp_flags_label
+FROM t
+"""
+
+DICTIONARY_LOOKUP_SQL = f"""
+WITH n AS ({FLOW_NORMALIZE_SQL})
+SELECT n.flow_id, n.protocol, CASE WHEN n.protocol IS NULL THEN NULL ELSE coalesce(c.label, 'UNKNOWN') END
+  AS protocol_name
+FROM n LEFT JOIN protocol_codes c ON c.code = n.protocol
+"""
+
+SERVICE_NAME_LOOKUP_SQL = f"""
+WITH n AS ({DICTIONARY_LOOKUP_SQL}),
+p AS (SELECT n.*, f.src_port, f.dst_port FROM n JOIN ({FLOW_NORMALIZE_SQL}) f USING (flow_id)),
+s AS (SELECT DISTINCT protocol, port, service FROM service_ports)
+SELECT p.flow_id,
+  CASE WHEN p.protocol IN (6, 17, 132, 33) AND p.src_port IS NOT NULL THEN
+    p.protocol_name || '/' || p.src_port || coalesce(' (' || s1.service || ')', '') END AS src_port_name,
+  CASE WHEN p.protocol IN (6, 17, 132, 33) AND p.dst_port IS NOT NULL THEN
+    p.protocol_name || '/' || p.dst_port || coalesce(' (' || s2.service || ')', '') END AS dst_port_name
+FROM p LEFT JOIN s s1 ON s1.protocol = p.protocol AND s1.port = p.src_port
+LEFT JOIN s s2 ON s2.protocol = p.protocol AND s2.port = p.dst_port
+"""
+
+ORDERED_LIMIT_SQL = f"""
+WITH n AS ({FLOW_NORMALIZE_SQL})
+SELECT (row_number() OVER (ORDER BY bytes DESC NULLS LAST, packets ASC NULLS LAST, flow_id))::INTEGER AS rank,
+       flow_id, bytes, packets, src_addr, dst_addr
+FROM n ORDER BY bytes DESC NULLS LAST, packets ASC NULLS LAST, flow_id LIMIT 100
+"""

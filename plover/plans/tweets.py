@@ -348,3 +348,178 @@ def channel_to_index(spark: SparkSession, root: str) -> DataFrame:
     docs = channel_documents(_topic(spark, root))
     index.write_index(docs.withColumn("index_name", F.lit("tweets")), f"{run}/index")
     return index.read_index(spark, f"{run}/index").select("doc_id", "parsed", "event_ts", "document")
+
+
+# --- reference SQL (DuckDB, over the tables as views) --------------------------------------
+# Each constant states what the query of the same name returns, written
+# independently of the DataFrame code, and is compared with it in the tests.
+
+_INT_TEXT = "'^[+-]?[0-9]+$'"
+
+# The keyed tweet table: good messages, the latest per unit_id by (timestamp, partition, offset).
+TWEET_TABLE_SQL = f"""
+WITH decoded AS (
+  SELECT "partition", "offset", "timestamp", try(decode(value)) AS s FROM tweet_messages
+), objects AS (
+  SELECT "partition", "offset", "timestamp", s::JSON AS j FROM decoded
+  WHERE s IS NOT NULL AND json_valid(s) AND json_type(s::JSON) = 'OBJECT'
+), fields AS (
+  SELECT "partition", "offset", "timestamp",
+    CASE WHEN json_type(j, '$._unit_id') = 'VARCHAR' AND j->>'$._unit_id' <> '' THEN j->>'$._unit_id'
+         WHEN json_type(j, '$._unit_id') IN ('BIGINT', 'UBIGINT') THEN j->>'$._unit_id' END AS unit_id,
+    CASE WHEN json_type(j, '$.gender') = 'VARCHAR' THEN j->>'$.gender' END AS gender,
+    CASE WHEN json_type(j, '$.text') = 'VARCHAR' THEN j->>'$.text' END AS tweet_text,
+    CASE WHEN json_type(j, '$.hashtags') = 'ARRAY' THEN from_json(json_extract(j, '$.hashtags'), '["VARCHAR"]') END
+      AS hashtags,
+    CASE WHEN json_type(j, '$.tweet_count') = 'VARCHAR' AND regexp_matches(trim(j->>'$.tweet_count', ' '), {_INT_TEXT})
+           THEN TRY_CAST(trim(j->>'$.tweet_count', ' ') AS BIGINT)
+         WHEN json_type(j, '$.tweet_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.tweet_count' AS BIGINT)
+    END AS tweet_count,
+    CASE WHEN json_type(j, '$.tweet_location') = 'VARCHAR' THEN j->>'$.tweet_location' END AS tweet_location,
+    CASE WHEN json_type(j, '$.normalized_location') = 'VARCHAR' THEN j->>'$.normalized_location' END
+      AS normalized_location,
+    CASE WHEN json_type(j, '$.user_timezone') = 'VARCHAR' THEN j->>'$.user_timezone' END AS user_timezone
+  FROM objects
+)
+SELECT unit_id, gender, tweet_text, hashtags, tweet_count, tweet_location, normalized_location, user_timezone,
+       "timestamp" AS ingest_ts, "partition" AS source_partition, "offset" AS source_offset
+FROM fields WHERE unit_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY unit_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+"""
+
+TWEET_STORE_UPSERT_SQL = TWEET_TABLE_SQL
+
+HASHTAG_PATTERN_SQL = T.HASHTAG_PATTERN.replace("'", "''")
+
+EXTRACT_HASHTAGS_SQL = f"""
+SELECT row_no, coalesce(regexp_extract_all(text, '{HASHTAG_PATTERN_SQL}', 1), []::VARCHAR[]) AS hashtags
+FROM tweet_records
+"""
+
+EXTRACT_MENTIONS_SQL = f"""
+SELECT row_no, coalesce(regexp_extract_all(text, '{T.MENTION_PATTERN}', 1), []::VARCHAR[]) AS mentions
+FROM tweet_records
+"""
+
+EXTRACT_URLS_SQL = f"""
+SELECT row_no, coalesce(regexp_extract_all(text, '{T.URL_PATTERN}', 1), []::VARCHAR[]) AS urls
+FROM tweet_records
+"""
+
+TOKENIZE_WORDS_SQL = """
+SELECT row_no, coalesce(regexp_extract_all(text, '[^ ",()*]+', 0), []::VARCHAR[]) AS words FROM tweet_records
+"""
+
+WORD_FREQUENCY_SQL = """
+SELECT word, count(*) AS count
+FROM (SELECT unnest(regexp_extract_all(text, '[^ ",()*]+', 0)) AS word FROM tweet_records WHERE text IS NOT NULL)
+GROUP BY word
+"""
+
+LATEST_BY_KEY_SQL = """
+SELECT * FROM tweet_records WHERE _unit_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY _unit_id ORDER BY row_no DESC) = 1
+"""
+
+FILTER_BLANK_KEY_SQL = """
+SELECT row_no, tweet_location FROM tweet_records
+WHERE tweet_location IS NOT NULL AND regexp_matches(tweet_location, '[^\\x{00}-\\x{20}]')
+"""
+
+_PARSE_LONG = "CASE WHEN regexp_matches(trim({c}, ' '), '^[+-]?[0-9]+$') THEN TRY_CAST(trim({c}, ' ') AS BIGINT) END"
+
+SCHEMA_BIND_CAST_SQL = f"""
+SELECT row_no, _unit_id AS unit_id, gender, {_PARSE_LONG.format(c='tweet_count')} AS tweet_count,
+       {_PARSE_LONG.format(c='retweet_count')} AS retweet_count, tweet_location
+FROM tweet_records
+"""
+
+LOCATION_TOTALS_SQL = f"""
+SELECT tweet_location, sum({_PARSE_LONG.format(c='tweet_count')})::BIGINT AS tweet_count
+FROM tweet_records GROUP BY tweet_location
+"""
+
+TIME_HISTOGRAM_SQL = """
+SELECT make_timestamp((epoch_us("timestamp") // 3600000000) * 3600000000) AS bucket_start, count(*) AS messages
+FROM tweet_messages GROUP BY 1
+"""
+
+TIME_RANGE_FILTER_SQL = """
+SELECT "partition", "offset", "timestamp", value FROM tweet_messages
+WHERE "timestamp" >= TIMESTAMPTZ '2026-03-08 00:00:00+00' AND "timestamp" < TIMESTAMPTZ '2026-03-09 00:00:00+00'
+"""
+
+ROW_COUNT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
+    f"(SELECT count(*) FROM (SELECT * FROM {t} LIMIT 10)) AS limited_rows"
+    for t in ["tweet_records", "tweet_messages", "access_lines", "flow_records", "cell_writes"]
+)
+
+BLOB_CONVERT_SQL = """
+SELECT "partition", "offset", octet_length(value)::INTEGER AS n_bytes, lower(hex(value)) AS hex,
+       try(decode(value)) AS text
+FROM tweet_messages
+"""
+
+HASHTAG_COUNTS_SQL = f"""
+WITH tweet AS ({TWEET_TABLE_SQL})
+SELECT tag AS hashtag, count(*) AS count
+FROM (SELECT unnest(hashtags) AS tag FROM tweet) WHERE tag IS NOT NULL AND tag <> '' GROUP BY tag
+"""
+
+TOP_HASHTAGS_SQL = f"""
+WITH tweet AS ({TWEET_TABLE_SQL}),
+counts AS (
+  SELECT tag AS hashtag, count(*) AS count
+  FROM (SELECT unnest(regexp_extract_all(tweet_text, '{HASHTAG_PATTERN_SQL}', 1)) AS tag FROM tweet
+        WHERE tweet_text IS NOT NULL)
+  GROUP BY tag
+)
+SELECT (row_number() OVER (ORDER BY count DESC, hashtag))::INTEGER AS rank, hashtag, count
+FROM counts ORDER BY count DESC, hashtag LIMIT 20
+"""
+
+HASHTAG_TOP20_JOB_SQL = f"""
+WITH counts AS ({HASHTAG_COUNTS_SQL})
+SELECT hashtag, count FROM counts ORDER BY count DESC, hashtag LIMIT 20
+"""
+
+COUNTRY_TOTALS_JOB_SQL = f"""
+WITH tweet AS ({TWEET_TABLE_SQL})
+SELECT normalized_location AS tweet_location, sum(tweet_count)::BIGINT AS tweet_count
+FROM tweet WHERE regexp_matches(normalized_location, '[^\\x{{00}}-\\x{{20}}]')
+GROUP BY normalized_location
+"""
+
+QUARANTINE_SPLIT_SQL = """
+WITH d AS (SELECT "partition", "offset", try(decode(value)) AS s FROM tweet_messages),
+c AS (
+  SELECT "partition", "offset",
+    CASE WHEN s IS NULL THEN 'not_utf8'
+         WHEN NOT json_valid(s) OR json_type(s::JSON) <> 'OBJECT' THEN 'not_json_object'
+         WHEN NOT coalesce((json_type(s::JSON, '$._unit_id') = 'VARCHAR' AND s::JSON->>'$._unit_id' <> '')
+                           OR json_type(s::JSON, '$._unit_id') IN ('BIGINT', 'UBIGINT'), false) THEN 'missing_id'
+    END AS reason
+  FROM d
+)
+SELECT "partition", "offset", reason IS NULL AS good, reason FROM c
+"""
+
+COUNTRY_TOP_HASHTAGS_SQL = f"""
+WITH tweet AS ({TWEET_TABLE_SQL}),
+pairs AS (
+  SELECT normalized_location AS country, tag AS hashtag, count(*) AS count
+  FROM (SELECT normalized_location, unnest(hashtags) AS tag FROM tweet
+        WHERE regexp_matches(normalized_location, '[^\\x{{00}}-\\x{{20}}]'))
+  WHERE tag IS NOT NULL AND tag <> '' GROUP BY 1, 2
+),
+parents AS (
+  SELECT country, sum(count)::BIGINT AS country_tags,
+         row_number() OVER (ORDER BY sum(count) DESC, country) AS country_rank
+  FROM pairs GROUP BY country
+)
+SELECT p.country, p.country_rank::INTEGER AS country_rank, p.country_tags, c.hashtag,
+       (row_number() OVER (PARTITION BY c.country ORDER BY c.count DESC, c.hashtag))::INTEGER AS tag_rank, c.count
+FROM pairs c JOIN parents p USING (country) WHERE p.country_rank <= 10
+QUALIFY tag_rank <= 5
+"""
