@@ -76,11 +76,10 @@ def with_address(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
         F.when(F.col(v4).isNotNull(), F.struct(F.lit(4).alias("family"), F.col(v4).alias("bits")))
         .when(F.col(v6).isNotNull(), F.struct(F.lit(6).alias("family"), F.col(v6).alias("bits")))
     )
-    # The result leaves through a one-row generator: Catalyst does not push filters
-    # (or join-key filters it infers) below a Generate, so a filter on the parsed
-    # address is never inlined back through the chain of steps above, which would
-    # copy the expression tree once per reference at every step.
-    return out.select("*", F.inline(F.array(F.struct(addr.alias(out_col))))).drop(*tmp)
+    # A fence keeps filters on the parsed address from being inlined back through
+    # the chain of steps above, which would copy the tree once per reference.
+    from plover.operators.plan import fence
+    return fence(out.withColumn(out_col, addr).drop(*tmp))
 
 
 def network_prefix(cidr: str) -> tuple[int, str]:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plover.functions.text import parse_integer
+from plover.operators.plan import fence
 
 # Wire fields of a tweet message, in message order.
 WIRE_FIELDS = [
@@ -47,39 +48,40 @@ def classify(df: DataFrame, value_col: str = "value") -> DataFrame:
         & F.try_variant_get("_wrapped", "$[2]", "variant").isNull()
     )
     obj = F.variant_get("_wrapped", "$[0]", "variant")
-    out = out.withColumn("_obj", F.when(whole & F.schema_of_variant(obj).startswith("OBJECT<"), obj))
+    # The value parsed as one JSON value; it is an object when its first non-blank character is '{'.
+    is_object = F.col("_text").rlike(r"^[ \t\r\n]*\{")
+    out = out.withColumn("_obj", F.when(whole & is_object, obj))
     # Raw JSON text of the two fields that may be numbers, so that 3.0 and 3 stay apart.
     raw = F.from_json(
         F.col("_text"), "struct<_unit_id:string,tweet_count:string>",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
     out = out.withColumn("_raw", F.when(F.col("_obj").isNotNull(), raw))
+    # All wire fields in one variant cast; each field's JSON type is read from the
+    # first character of its (small) JSON text: '"' string, '[' array, digit or '-'
+    # number, 'n' null, and so on.
+    field_struct = "struct<" + ",".join(f"{f}:variant" for f in WIRE_FIELDS) + ">"
+    out = out.withColumn("_f", F.variant_get("_obj", "$", field_struct))
+    out = out.withColumn("_k", F.struct(*[F.substring(F.to_json(F.col("_f")[f]), 1, 1).alias(f) for f in WIRE_FIELDS]))
 
-    def vtype(name: str) -> Column:
-        return F.schema_of_variant(F.variant_get("_obj", f"$.{name}", "variant"))
+    def kind(name: str) -> Column:
+        return F.col("_k")[name]
 
     def as_string(name: str) -> Column:
-        return F.when(vtype(name) == "STRING", F.variant_get("_obj", f"$.{name}", "string"))
+        return F.when(kind(name) == '"', F.variant_get(F.col("_f")[name], "$", "string"))
 
     def is_number(name: str) -> Column:
-        t = vtype(name)
-        return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+        return kind(name).rlike("^[-0-9]$")
 
     raw_id = F.col("_raw._unit_id")
-    unit_id = F.when(
-        (vtype("_unit_id") == "STRING") & (F.variant_get("_obj", "$._unit_id", "string") != ""),
-        F.variant_get("_obj", "$._unit_id", "string"),
-    ).when(is_number("_unit_id") & raw_id.rlike(_INTEGER_JSON), raw_id)
+    unit_id = F.when((kind("_unit_id") == '"') & (as_string("_unit_id") != ""), as_string("_unit_id")).when(
+        is_number("_unit_id") & raw_id.rlike(_INTEGER_JSON), raw_id)
     raw_count = F.col("_raw.tweet_count")
-    count_text = F.when(vtype("tweet_count") == "STRING", F.variant_get("_obj", "$.tweet_count", "string")).when(
-        is_number("tweet_count") & raw_count.rlike(_INTEGER_JSON), raw_count
-    )
-    count_long = F.when(
-        vtype("tweet_count") == "STRING", parse_integer(F.variant_get("_obj", "$.tweet_count", "string"))
-    ).when(is_number("tweet_count") & raw_count.rlike(_INTEGER_JSON), raw_count.try_cast("bigint"))
-    tags = F.when(
-        vtype("hashtags").startswith("ARRAY"), F.try_variant_get("_obj", "$.hashtags", "array<string>")
-    )
+    count_text = F.when(kind("tweet_count") == '"', as_string("tweet_count")).when(
+        is_number("tweet_count") & raw_count.rlike(_INTEGER_JSON), raw_count)
+    count_long = F.when(kind("tweet_count") == '"', parse_integer(as_string("tweet_count"))).when(
+        is_number("tweet_count") & raw_count.rlike(_INTEGER_JSON), raw_count.try_cast("bigint"))
+    tags = F.when(kind("hashtags") == "[", F.try_variant_get(F.col("_f")["hashtags"], "$", "array<string>"))
     out = out.select(
         "*",
         unit_id.alias("unit_id"),
@@ -97,7 +99,7 @@ def classify(df: DataFrame, value_col: str = "value") -> DataFrame:
         .when(F.col("_obj").isNull(), F.lit(REASON_NOT_JSON_OBJECT))
         .when(F.col("unit_id").isNull(), F.lit(REASON_MISSING_ID))
     )
-    return out.withColumn("reason", reason).drop("_utf8", "_wrapped", "_raw")
+    return fence(out.withColumn("reason", reason).drop("_utf8", "_wrapped", "_raw", "_f", "_k"))
 
 
 _WORK_COLS = ["_text", "_obj"]

@@ -11,7 +11,7 @@ from plover.operators.ranking import top_n
 
 
 def _flows(spark: SparkSession, root: str) -> DataFrame:
-    return tables.read_table(spark, root, "flow_records")
+    return tables.read_table(spark, root, "flow_records", spread=True)
 
 
 def _codes(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ from plover.sinks.quarantine import write_quarantine
 
 
 def _topic(spark: SparkSession, root: str) -> DataFrame:
-    return tables.read_table(spark, root, "tweet_messages")
+    return tables.read_table(spark, root, "tweet_messages", spread=True)
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:

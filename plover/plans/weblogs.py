@@ -14,7 +14,7 @@ from plover.sinks.quarantine import write_quarantine
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return tables.read_table(spark, root, "access_lines")
+    return tables.read_table(spark, root, "access_lines", spread=True)
 
 
 def _rules(spark: SparkSession, root: str) -> DataFrame:

@@ -8,9 +8,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` stored as ``<root>/<name>.parquet``.
+
+    With ``spread`` a scan with fewer partitions than the cluster has cores is
+    repartitioned first; use it for tables whose rows need heavy parsing.
+    """
+    df = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    if spread:
+        from plover.operators.plan import spread as spread_out
+        df = spread_out(df)
+    return df
 
 
 def shared_dir(spark: SparkSession) -> str:
