@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plover.functions.net import locality, with_address
 from plover.functions.tcp import flag_label, flag_names
-from plover.operators.lookups import dictionary_lookup, resolve_blocks
+from plover.operators.lookups import address_facts, dictionary_lookup
 from plover.operators.ranking import broadcast_if_small, top_n
 
 TAG_IP_VERSION = "__netflow_ip_version_not_recognized"
@@ -120,20 +120,27 @@ def _as_text(org: Column, asn: Column) -> Column:
 
 
 def with_blocks(df: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add the containing block's country, city, asn and as_org for both ends.
+    """Add both ends' locality and containing block (country, city, asn, as_org).
 
-    Blocks are resolved once per distinct address of either end, then joined back.
+    Addresses are parsed and resolved once per distinct address of either end,
+    then joined back, so the per-flow work is two joins on the address text.
     """
     addrs = df.select(F.col("src_addr").alias("_addr")).unionByName(df.select(F.col("dst_addr").alias("_addr")))
-    found = resolve_blocks(addrs, "_addr", blocks).select("_addr", "country", "city", "asn", "as_org")
+    facts = address_facts(addrs, "_addr", blocks).select("_addr", "_private", "country", "city", "asn", "as_org")
     out = df
     for end in ("src", "dst"):
-        f = found.select(
-            F.col("_addr").alias(f"_{end}_addr"),
+        f = facts.select(
+            F.col("_addr").alias(f"_{end}_addr"), F.col("_private").alias(f"_{end}_private"),
             *[F.col(c).alias(f"_{end}_{c}") for c in ("country", "city", "asn", "as_org")],
         )
         out = out.join(f, out[f"{end}_addr"] == f[f"_{end}_addr"], "left").drop(f"_{end}_addr")
-    return out
+        loc = F.when(F.col(f"{end}_addr").isNull(), F.lit(None).cast("string")).when(
+            F.col(f"_{end}_private"), F.lit("private")).otherwise(F.lit("public"))
+        out = out.withColumn(f"{end}_locality", loc).drop(f"_{end}_private")
+    s, d = F.col("src_locality"), F.col("dst_locality")
+    flow = F.when(s.isNull() & d.isNull(), F.lit(None).cast("string")).when(
+        (s == "public") | (d == "public"), F.lit("public")).otherwise(F.lit("private"))
+    return out.withColumn("flow_locality", flow)
 
 
 def with_as_labels(df: DataFrame) -> DataFrame:
@@ -156,7 +163,7 @@ ENRICHED_COLUMNS = [
 
 def enrich(flows: DataFrame, blocks: DataFrame, services: DataFrame, codes: DataFrame) -> DataFrame:
     """Raw flow records to enriched flow events, one per record."""
-    norm = with_locality(normalize(flows))
+    norm = normalize(flows)
     named = with_service_names(with_protocol_name(norm, codes), services)
     ev = with_as_labels(with_blocks(with_flag_label(named), blocks))
     src_pub = F.col("src_locality") == "public"

@@ -46,37 +46,54 @@ def blocks_by_prefix(blocks: DataFrame) -> DataFrame:
     )
 
 
-def resolve_blocks(addresses: DataFrame, addr_col: str, blocks: DataFrame) -> DataFrame:
-    """(address, block columns) for each distinct address lying in a block.
+def _keyed_blocks(blocks: DataFrame, max_rows: int = 2_000_000) -> tuple[DataFrame, dict[int, list[int]]]:
+    """Blocks keyed by prefix (cached: a fixed dictionary) and the prefix lengths per family.
 
-    The containing block is found by an equi-join on the address's leading bits
-    at every prefix length that occurs among the blocks (at most 33 + 129
-    lengths, read from the dictionary), with a size-checked broadcast of the
-    blocks.  The most specific block wins should blocks ever overlap.
+    One small aggregate gives both the lengths and the dictionary size, which
+    decides whether the keyed blocks are broadcast.
     """
-    keyed = blocks_by_prefix(blocks)
-    lengths = {4: [], 6: []}
-    for r in keyed.select("_family", "_len").distinct().collect():
+    keyed = blocks_by_prefix(blocks).cache()
+    lengths: dict[int, list[int]] = {4: [], 6: []}
+    total = 0
+    for r in keyed.groupBy("_family", "_len").count().collect():
         lengths[r["_family"]].append(r["_len"])
+        total += r["count"]
+    return (F.broadcast(keyed) if total <= max_rows else keyed), lengths
+
+
+def address_facts(addresses: DataFrame, addr_col: str, blocks: DataFrame) -> DataFrame:
+    """One row per distinct non-null address: ``_private`` and its block's columns.
+
+    ``_private`` is false for text that is not an address.  The containing block
+    is found by an equi-join on the address's leading bits at every prefix
+    length that occurs among the blocks (at most 33 + 129 lengths, read from the
+    dictionary); the most specific block wins should blocks ever overlap.
+    """
+    keyed, lengths = _keyed_blocks(blocks)
     distinct = addresses.select(addr_col).where(F.col(addr_col).isNotNull()).distinct()
-    addrs = with_address(distinct, addr_col, "_ip").where(F.col("_ip").isNotNull())
+    parsed = with_address(distinct, addr_col, "_ip").withColumn(
+        "_private", F.coalesce(is_private(F.col("_ip")), F.lit(False)))
     by_family = F.when(F.col("_ip.family") == 4, F.array(*[F.lit(n) for n in sorted(lengths[4])] or [F.lit(-1)])) \
         .otherwise(F.array(*[F.lit(n) for n in sorted(lengths[6])] or [F.lit(-1)]))
-    cand = addrs.select(
-        addr_col, F.col("_ip.family").alias("_family"), F.explode(by_family).alias("_len"), F.col("_ip.bits").alias("_bits")
+    cand = parsed.where(F.col("_ip").isNotNull()).select(
+        addr_col, F.col("_ip.family").alias("_family"), F.explode(by_family).alias("_len"),
+        F.col("_ip.bits").alias("_bits"),
     ).where(F.col("_len") >= 0).withColumn("_key", F.expr("substring(_bits, 1, _len)")).drop("_bits")
-    matched = cand.join(broadcast_if_small(keyed), ["_family", "_len", "_key"])
     best = F.max_by(F.struct(*BLOCK_COLUMNS), F.struct(F.col("_len"), -F.col("block_id")))
-    return matched.groupBy(addr_col).agg(best.alias("_b")).select(addr_col, *[F.col("_b")[c].alias(c) for c in BLOCK_COLUMNS])
+    found = cand.join(keyed, ["_family", "_len", "_key"]).groupBy(addr_col).agg(best.alias("_b"))
+    out = parsed.select(addr_col, "_private").join(found, addr_col, "left")
+    return out.select(addr_col, "_private", *[F.col("_b")[c].alias(c) for c in BLOCK_COLUMNS])
+
+
+def resolve_blocks(addresses: DataFrame, addr_col: str, blocks: DataFrame) -> DataFrame:
+    """(address, block columns) for each distinct address lying in a block."""
+    return address_facts(addresses, addr_col, blocks).drop("_private")
 
 
 def ip_geo(addresses: DataFrame, addr_col: str, blocks: DataFrame) -> DataFrame:
     """One row per distinct address: its block's place and owner; null when private or unknown."""
-    found = resolve_blocks(addresses, addr_col, blocks)
-    distinct = addresses.select(addr_col).where(F.col(addr_col).isNotNull()).distinct()
-    out = with_address(distinct.join(found, addr_col, "left"), addr_col, "_ip")
-    private = F.coalesce(is_private(F.col("_ip")), F.lit(False))
-    return out.select(addr_col, *[F.when(~private, F.col(c)).alias(c) for c in BLOCK_COLUMNS])
+    facts = address_facts(addresses, addr_col, blocks)
+    return facts.select(addr_col, *[F.when(~F.col("_private"), F.col(c)).alias(c) for c in BLOCK_COLUMNS])
 
 
 def _group_count(pattern: str) -> int:

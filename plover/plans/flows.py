@@ -44,9 +44,9 @@ def tcp_flag_tags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def as_label(spark: SparkSession, root: str) -> DataFrame:
-    norm = flows.with_locality(flow_normalize(spark, root))
     blocks = tables.read_table(spark, root, "ip_blocks")
-    return flows.with_as_labels(flows.with_blocks(norm, blocks)).select("flow_id", "src_as", "dst_as")
+    return flows.with_as_labels(flows.with_blocks(flow_normalize(spark, root), blocks)).select(
+        "flow_id", "src_as", "dst_as")
 
 
 def flow_events(spark: SparkSession, root: str) -> DataFrame:

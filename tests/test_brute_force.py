@@ -247,3 +247,21 @@ def test_rate_series_fills_gaps_and_drops_edges(spark, sf001):
             want.append((n, h, round(max(per.get((n, h), 0) / 3600.0, 0.0), 6)))
         h += dt.timedelta(hours=1)
     assert got == sorted(want, key=repr)
+
+
+def test_flow_enrich_localities_equal_the_per_row_rule(spark, sf001):
+    per_row = {r["flow_id"]: tuple(r)[1:] for r in flow_plans.cidr_locality(spark, sf001).collect()}
+    enriched = {r["flow_id"]: (r["src_locality"], r["dst_locality"], r["flow_locality"])
+                for r in flow_plans.flow_events(spark, sf001).collect()}
+    assert enriched == per_row
+
+
+def test_flow_enrich_geo_prefers_a_public_source(spark, sf001):
+    ev = flow_plans.flow_events(spark, sf001).collect()
+    geo = {r["ip"]: r["country"] for r in web_plans.lookups.ip_geo(
+        spark.createDataFrame([(a,) for r in ev for a in (r["src_addr"], r["dst_addr"]) if a], "ip string"),
+        "ip", spark.read.parquet(f"{sf001}/ip_blocks.parquet")).collect()}
+    for r in ev:
+        want = geo.get(r["src_addr"]) if r["src_locality"] == "public" else (
+            geo.get(r["dst_addr"]) if r["dst_locality"] == "public" else None)
+        assert r["geo_country"] == want, r["flow_id"]
