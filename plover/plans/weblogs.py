@@ -131,3 +131,17 @@ def distinct_count_exact(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_count_approx(spark: SparkSession, root: str) -> DataFrame:
     return weblogs.daily_visitors(web_events(spark, root), exact=False)
+
+
+def multi_index_union(spark: SparkSession, root: str) -> DataFrame:
+    """Web events and flow events as one collection, duplicates kept, with each row's source."""
+    from plover.plans.flows import flow_events
+
+    web = web_events(spark, root).select(
+        F.lit("weblogs").alias("source"), "event_ts", F.col("remote_ip").alias("address"),
+        F.col("body_bytes").alias("bytes"), "country", "response_code")
+    fl = flow_events(spark, root).select(
+        F.lit("flows").alias("source"), "event_ts", F.col("src_addr").alias("address"), "bytes",
+        F.col("geo_country").alias("country"), "protocol")
+    return web.unionByName(fl, allowMissingColumns=True).select(
+        "source", "event_ts", "address", "bytes", "country", "response_code", "protocol")

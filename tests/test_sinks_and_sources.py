@@ -12,6 +12,8 @@ from plover.sources import csv as csvsrc
 from plover.tables import new_run_dir
 
 
+
+
 def test_snapshots_never_overwrite_and_pick_the_latest_complete(spark):
     root = new_run_dir(spark, "test_snapshots")
     a = spark.createDataFrame([(1, "a")], "k int, v string")
@@ -106,3 +108,44 @@ def test_typed_import_rejects_rows_that_do_not_fit(spark):
         pass
     else:
         raise AssertionError("the reject limit did not stop the load")
+
+
+def test_csv_export_reads_back_to_the_log(spark, sf001, monkeypatch):
+    import csv
+    import datetime as dt
+    import io
+
+    from plover.sinks import csv_export
+    monkeypatch.setattr(csv_export, "ROWS_PER_RANGE", 300)
+    log = spark.read.parquet(f"{sf001}/cell_writes.parquet")
+    lines = sorted(csv_export.export_lines(log, max_rows=500).collect(), key=lambda r: (r["file"], r["line_no"]))
+    files = {}
+    for r in lines:
+        files.setdefault(r["file"], []).append(r)
+    assert sorted(files) == list(range(1, len(files) + 1)) and len(files) > 1
+    back = []
+    for f, rows in files.items():
+        assert [r["line_no"] for r in rows] == list(range(len(rows)))
+        assert rows[0]["line"] == ",".join(csv_export.EXPORT_COLUMNS)
+        assert len(rows) <= 501
+        for rec in csv.reader(io.StringIO("\n".join(r["line"] for r in rows[1:]), newline=""),
+                              quoting=csv.QUOTE_NOTNULL):
+            back.append(rec)
+    log_rows = sorted(log.collect(), key=lambda r: r["change_id"])
+    assert len(back) == len(log_rows)
+
+    def elements(text):
+        if text is None:
+            return None
+        inner = text[1:-1]
+        return [] if inner == "" else [p[1:-1].replace("''", "'") for p in re.findall(r"'(?:[^']|'')*'", inner)]
+
+    import re
+    for rec, row in zip(back, log_rows):
+        assert int(rec[0]) == row["change_id"]
+        assert (rec[1], rec[2], rec[3], rec[4], rec[6]) == (row["row_key"], row["column_name"], row["op"],
+                                                             row["value"], row["map_key"])
+        assert elements(rec[5]) == row["elements"]
+        ts = dt.datetime.strptime(rec[7], "%Y-%m-%d %H:%M:%S.%f+0000")
+        assert ts == row["write_ts"]
+        assert int(rec[8]) == row["ttl_seconds"] and int(rec[9]) == row["batch_id"]
