@@ -113,11 +113,10 @@ def agent_rule_columns(rules: DataFrame, agent: Column) -> dict[str, Column]:
     The rule table is a fixed dictionary (size-checked); it becomes one ordered
     chain of regular-expression tests per kind, evaluated inside the JVM.
     """
-    n = rules.count()
-    if n > MAX_AGENT_RULES:
-        raise ValueError(f"user-agent rule table has {n} rows, more than {MAX_AGENT_RULES}")
-    rows = sorted(rules.select("rule_id", "priority", "kind", "pattern", "name").collect(),
-                  key=lambda r: (r["priority"], r["rule_id"]))
+    rows = rules.select("rule_id", "priority", "kind", "pattern", "name").limit(MAX_AGENT_RULES + 1).collect()
+    if len(rows) > MAX_AGENT_RULES:
+        raise ValueError(f"user-agent rule table has more than {MAX_AGENT_RULES} rows")
+    rows = sorted(rows, key=lambda r: (r["priority"], r["rule_id"]))
     out: dict[str, Column] = {}
     for kind in AGENT_KINDS:
         name: Column = F.lit("Other")

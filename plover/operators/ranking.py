@@ -14,17 +14,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dictionaries up to this many rows are broadcast; larger ones are joined by shuffle.
+# Dictionaries up to this size are broadcast; larger ones are joined by shuffle.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` (from file sizes), or None if unknown."""
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+    return None if size >= (1 << 62) else size
 
-    Used for lookup dictionaries; the row count of a Parquet dictionary is cheap.
-    Beyond the bound the DataFrame is returned unmarked and Spark (with AQE) picks
-    a shuffle join instead.
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES,
+                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its size is known to be small.
+
+    Used for lookup dictionaries.  The size comes from the plan's statistics
+    (file sizes, no job); only when those are unknown are the rows counted.
+    Beyond the bound the DataFrame is returned unmarked and Spark (with AQE)
+    picks a shuffle join instead.
     """
+    size = estimated_bytes(df)
+    if size is not None:
+        return F.broadcast(df) if size <= max_bytes else df
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
