@@ -85,11 +85,6 @@ def address_facts(addresses: DataFrame, addr_col: str, blocks: DataFrame) -> Dat
     return out.select(addr_col, "_private", *[F.col("_b")[c].alias(c) for c in BLOCK_COLUMNS])
 
 
-def resolve_blocks(addresses: DataFrame, addr_col: str, blocks: DataFrame) -> DataFrame:
-    """(address, block columns) for each distinct address lying in a block."""
-    return address_facts(addresses, addr_col, blocks).drop("_private")
-
-
 def ip_geo(addresses: DataFrame, addr_col: str, blocks: DataFrame) -> DataFrame:
     """One row per distinct address: its block's place and owner; null when private or unknown."""
     facts = address_facts(addresses, addr_col, blocks)

@@ -356,8 +356,8 @@ def channel_to_index(spark: SparkSession, root: str) -> DataFrame:
 
 _INT_TEXT = "'^[+-]?[0-9]+$'"
 
-# The keyed tweet table: good messages, the latest per unit_id by (timestamp, partition, offset).
-TWEET_TABLE_SQL = f"""
+# Good messages with their wire fields typed as the tweet table stores them.
+_MESSAGE_FIELDS_SQL = f"""
 WITH decoded AS (
   SELECT "partition", "offset", "timestamp", try(decode(value)) AS s FROM tweet_messages
 ), objects AS (
@@ -375,18 +375,31 @@ WITH decoded AS (
            THEN TRY_CAST(trim(j->>'$.tweet_count', ' ') AS BIGINT)
          WHEN json_type(j, '$.tweet_count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(j->>'$.tweet_count' AS BIGINT)
     END AS tweet_count,
+    CASE WHEN json_type(j, '$.tweet_count') IN ('VARCHAR', 'BIGINT', 'UBIGINT') THEN j->>'$.tweet_count' END
+      AS tweet_count_text,
     CASE WHEN json_type(j, '$.tweet_location') = 'VARCHAR' THEN j->>'$.tweet_location' END AS tweet_location,
     CASE WHEN json_type(j, '$.normalized_location') = 'VARCHAR' THEN j->>'$.normalized_location' END
       AS normalized_location,
     CASE WHEN json_type(j, '$.user_timezone') = 'VARCHAR' THEN j->>'$.user_timezone' END AS user_timezone
   FROM objects
 )
+"""
+
+# The keyed tweet table: good messages, the latest per unit_id by (timestamp, partition, offset).
+TWEET_TABLE_SQL = _MESSAGE_FIELDS_SQL + """
 SELECT unit_id, gender, tweet_text, hashtags, tweet_count, tweet_location, normalized_location, user_timezone,
        "timestamp" AS ingest_ts, "partition" AS source_partition, "offset" AS source_offset
 FROM fields WHERE unit_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY unit_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
 """
 
+# Every good message in stored-row shape, tweet_count as sent.
+TWEET_DECODE_SQL = _MESSAGE_FIELDS_SQL + """
+SELECT "partition", "offset", unit_id, gender, tweet_text, hashtags, tweet_count_text AS tweet_count,
+       tweet_location, normalized_location, user_timezone
+FROM fields WHERE unit_id IS NOT NULL
+"""
+
 TWEET_STORE_UPSERT_SQL = TWEET_TABLE_SQL
 
 HASHTAG_PATTERN_SQL = T.HASHTAG_PATTERN.replace("'", "''")
@@ -523,3 +536,4 @@ SELECT p.country, p.country_rank::INTEGER AS country_rank, p.country_tags, c.has
 FROM pairs c JOIN parents p USING (country) WHERE p.country_rank <= 10
 QUALIFY tag_rank <= 5
 """
+

@@ -97,10 +97,8 @@ def geo_grid(spark: SparkSession, root: str, precision: int = 3) -> DataFrame:
 def web_documents(ev: DataFrame) -> DataFrame:
     """Search documents of events: one index per UTC day, id host|source|offset."""
     e = ev.where(F.col("event_ts").isNotNull())
-    doc_cols = [F.col(c) for c in weblogs.EVENT_COLUMNS if c != "event_ts"]
     iso = F.date_format("event_ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
     struct = F.struct(*[iso.alias("event_ts") if c == "event_ts" else F.col(c) for c in weblogs.EVENT_COLUMNS])
-    del doc_cols
     return e.select(
         F.concat(F.lit("weblogs-"), F.date_format("event_ts", "yyyy.MM.dd")).alias("index_name"),
         F.concat_ws("|", "host", "source", F.col("offset").cast("string")).alias("doc_id"),
