@@ -143,3 +143,12 @@ def multi_index_union(spark: SparkSession, root: str) -> DataFrame:
         F.col("geo_country").alias("country"), "protocol")
     return web.unionByName(fl, allowMissingColumns=True).select(
         "source", "event_ts", "address", "bytes", "country", "response_code", "protocol")
+
+
+def web_device_share(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """Devices by distinct visitors: the top ``n`` device names, with events."""
+    from plover.operators.ranking import top_n
+
+    ev = web_events(spark, root).where(F.col("device").isNotNull())
+    g = ev.groupBy("device").agg(F.count_distinct("remote_ip").alias("ips"), F.count(F.lit(1)).alias("events"))
+    return top_n(g, [F.col("ips").desc(), F.col("device")], n).select("rank", "device", "ips", "events")

@@ -265,3 +265,66 @@ def test_flow_enrich_geo_prefers_a_public_source(spark, sf001):
         want = geo.get(r["src_addr"]) if r["src_locality"] == "public" else (
             geo.get(r["dst_addr"]) if r["dst_locality"] == "public" else None)
         assert r["geo_country"] == want, r["flow_id"]
+
+
+def test_field_match_whole_words(spark, sf001):
+    table = {r["unit_id"]: r["tweet_text"] for r in tweet_plans.tweet_table(spark, sf001).collect()}
+    got = {r["unit_id"]: r["matched"] for r in tweet_plans.field_match(spark, sf001).collect()}
+    terms = ["breaking", "katen"]
+    want = {}
+    for uid, text in table.items():
+        words = set(_words(text))
+        found = [t for t in terms if t in words]
+        if found:
+            want[uid] = found
+    assert got == want
+
+
+def _py2_repr(s):
+    out = []
+    for ch in s:
+        c = ord(ch)
+        if ch == "\\":
+            out.append("\\\\")
+        elif ch == "'":
+            out.append("\\'")
+        elif ch == "\t":
+            out.append("\\t")
+        elif ch == "\n":
+            out.append("\\n")
+        elif ch == "\r":
+            out.append("\\r")
+        elif 0x20 <= c < 0x7F:
+            out.append(ch)
+        elif c <= 0xFF:
+            out.append(f"\\x{c:02x}")
+        elif c <= 0xFFFF:
+            out.append(f"\\u{c:04x}")
+        else:
+            out.append(f"\\U{c:08x}")
+    return "u'" + "".join(out) + "'"
+
+
+def test_legacy_hashtag_tokens(spark, sf001):
+    got = {r["token"]: r["count"] for r in tweet_plans.legacy_hashtag_text(spark, sf001).collect()}
+    want = {}
+    for r in tweet_plans.tweet_table(spark, sf001).select("hashtags").collect():
+        tags = r["hashtags"]
+        text = "None" if tags is None else "[" + ", ".join("None" if t is None else _py2_repr(t) for t in tags) + "]"
+        for piece in text.replace("[", "").replace("]", "").split(","):
+            if piece:
+                want[piece] = want.get(piece, 0) + 1
+    assert got == want
+
+
+def test_web_device_share(spark, sf001):
+    ev = web_plans.web_events(spark, sf001).collect()
+    ips, events = {}, {}
+    for r in ev:
+        if r["device"] is not None:
+            ips.setdefault(r["device"], set()).add(r["remote_ip"])
+            events[r["device"]] = events.get(r["device"], 0) + 1
+    order = sorted(ips, key=lambda d: (-len({i for i in ips[d] if i is not None}), d))[:10]
+    want = [(i + 1, d, len({x for x in ips[d] if x is not None}), events[d]) for i, d in enumerate(order)]
+    got = [tuple(r) for r in web_plans.web_device_share(spark, sf001).orderBy("rank").collect()]
+    assert got == want
