@@ -120,17 +120,22 @@ def enrich_lines(lines: DataFrame, rules: DataFrame, blocks: DataFrame) -> tuple
     return enrich(first_reads(good), rules, blocks), bad
 
 
-# Routing of events to branches, in order; the first branch that holds wins.
 def route(ev: DataFrame) -> Column:
+    """The route of each web event; the first branch that holds wins.
+
+    'not in' on a missing method holds, so the method test is negated after
+    treating null as not found.
+    """
+    from plover.operators.events import conditional_route
+
     code = F.col("response_code")
-    return (
-        F.when(F.coalesce(code >= 500, F.lit(False)), F.lit("server_error"))
-        .when(F.coalesce(code.isin(401, 403), F.lit(False)), F.lit("denied"))
-        .when(F.coalesce(F.col("url").rlike(r"\.(css|js|png|ico)(\?|$)"), F.lit(False)), F.lit("static"))
-        .when(F.coalesce(F.col("browser").isin("ExampleBot", "curl"), F.lit(False)), F.lit("bot"))
-        .when(~F.coalesce(F.col("method").isin("GET", "HEAD"), F.lit(False)), F.lit("write"))
-        .otherwise(F.lit("page"))
-    )
+    return conditional_route([
+        (code >= 500, "server_error"),
+        (code.isin(401, 403), "denied"),
+        (F.col("url").rlike(r"\.(css|js|png|ico)(\?|$)"), "static"),
+        (F.col("browser").isin("ExampleBot", "curl"), "bot"),
+        (~F.coalesce(F.col("method").isin("GET", "HEAD"), F.lit(False)), "write"),
+    ], "page")
 
 
 def latest_events(ev: DataFrame, n: int = 50) -> DataFrame:
