@@ -328,3 +328,24 @@ def test_web_device_share(spark, sf001):
     want = [(i + 1, d, len({x for x in ips[d] if x is not None}), events[d]) for i, d in enumerate(order)]
     got = [tuple(r) for r in web_plans.web_device_share(spark, sf001).orderBy("rank").collect()]
     assert got == want
+
+
+def test_conditional_route_branches(spark, sf001):
+    ev = {(r["host"], r["source"], r["offset"]): r for r in web_plans.web_events(spark, sf001).collect()}
+    static = re.compile(r"\.(css|js|png|ico)(\?|$)")
+    for r in web_plans.conditional_route(spark, sf001).collect():
+        e = ev[(r["host"], r["source"], r["offset"])]
+        code, url, method = e["response_code"], e["url"], e["method"]
+        if code is not None and code >= 500:
+            want = "server_error"
+        elif code in (401, 403):
+            want = "denied"
+        elif url is not None and static.search(url):
+            want = "static"
+        elif e["browser"] in ("ExampleBot", "curl"):
+            want = "bot"
+        elif method not in ("GET", "HEAD"):
+            want = "write"
+        else:
+            want = "page"
+        assert r["route"] == want
