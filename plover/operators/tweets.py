@@ -12,6 +12,12 @@ from plover.operators.ranking import top_n
 
 TWEET_VERSION = ["ingest_ts", "source_partition", "source_offset"]
 
+TWEET_TABLE_SCHEMA = (
+    "unit_id string, gender string, tweet_text string, hashtags array<string>, tweet_count bigint, "
+    "tweet_location string, normalized_location string, user_timezone string, ingest_ts timestamp, "
+    "source_partition int, source_offset bigint"
+)
+
 
 def tweet_table(topic: DataFrame) -> DataFrame:
     """The keyed tweet table built from tweet topic messages.

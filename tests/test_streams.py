@@ -77,7 +77,7 @@ def test_relay_copies_every_value_exactly_once(spark):
 def test_stream_upsert_equals_the_batch_table(spark):
     run = new_run_dir(spark, "test_upsert")
     _drive(spark, run, lambda s: jobs.start_tweet_upsert(s, f"{run}/store", f"{run}/cp"))
-    got = snapshots.read_snapshot(spark, f"{run}/store/table").select(*messages.TWEET_TABLE_COLUMNS)
+    got = jobs.read_tweet_table(spark, f"{run}/store/table")
     want = tweets.tweet_table(_all_messages(spark))
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
     row2 = [r for r in got.collect() if r["unit_id"] == "2"][0]
@@ -89,12 +89,26 @@ def test_stream_upsert_equals_the_batch_table(spark):
 def test_replayed_batch_changes_nothing(spark):
     run = new_run_dir(spark, "test_replay")
     batch = _all_messages(spark)
-    first = sorted(map(repr, jobs.upsert_batch(batch, 0, f"{run}/table", f"{run}/q").collect()))
-    again = sorted(map(repr, jobs.upsert_batch(batch, 0, f"{run}/table", f"{run}/q").collect()))
+    first = sorted(map(repr, jobs.upsert_batch(batch, 0, f"{run}/table", f"{run}/q", buckets=4).collect()))
+    again = sorted(map(repr, jobs.upsert_batch(batch, 0, f"{run}/table", f"{run}/q", buckets=4).collect()))
     assert first == again
     assert snapshots.committed_versions(spark, f"{run}/table") == [0]
 
 
+def test_upsert_rewrites_only_touched_buckets(spark):
+    from plover.sinks.buckets import bucket_paths
+    run = new_run_dir(spark, "test_buckets")
+    batch = _all_messages(spark)
+    jobs.upsert_batch(batch, 0, f"{run}/table", f"{run}/q", buckets=64)
+    before = bucket_paths(spark, f"{run}/table")
+    one = batch.where(F.col("offset") == 3)
+    table = jobs.upsert_batch(one, 1, f"{run}/table", f"{run}/q", buckets=64)
+    after = bucket_paths(spark, f"{run}/table")
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert len(changed) == 1
+    assert sorted(map(repr, table.collect())) == sorted(map(repr, tweets.tweet_table(batch).collect()))
+
+
 def test_refreshed_aggregates_withdraw_replaced_tags(spark):
     run = new_run_dir(spark, "test_refresh")
     _drive(spark, run, lambda s: jobs.start_refresh_aggregates(s, f"{run}/store", f"{run}/cp"))
