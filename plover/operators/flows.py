@@ -187,26 +187,25 @@ def top_by_sum(ev: DataFrame, key: str, n: int, extra: dict[str, Column] | None
 def rate_series(norm: DataFrame, n: int = 10, interval_seconds: int = 3600) -> DataFrame:
     """Per-second byte rate of the top ``n`` protocol names per hour, gap-filled.
 
-    The grid of buckets runs from the first to the last hour holding any event;
-    the first two buckets and the last are left out as incomplete.
+    The flow table is aggregated once, to bytes per (protocol name, bucket);
+    series, bucket range and grid all come from that small result.  The grid
+    runs from the first to the last bucket holding any event; the first two
+    buckets and the last are left out as incomplete.
     """
-    e = norm.where(F.col("event_ts").isNotNull()).withColumn(
-        "bucket_start", F.window("event_ts", f"{interval_seconds} seconds").start
-    )
-    totals = e.where(F.col("protocol_name").isNotNull()).groupBy("protocol_name").agg(F.sum(_bytes()).alias("_total"))
-    series = top_n(totals, [F.col("_total").desc(), F.col("protocol_name")], n).select("protocol_name")
-    bounds = e.agg(F.min("bucket_start").alias("lo"), F.max("bucket_start").alias("hi"))
     step = F.expr(f"INTERVAL {interval_seconds} SECONDS")
-    grid = series.select(
-        "protocol_name",
-        F.explode(F.sequence(bounds.select("lo").scalar(), bounds.select("hi").scalar(), step)).alias("bucket_start"),
+    per = (
+        norm.where(F.col("event_ts").isNotNull())
+        .groupBy("protocol_name", F.window("event_ts", f"{interval_seconds} seconds").start.alias("bucket_start"))
+        .agg(F.sum(_bytes()).alias("_bytes"))
     )
-    sums = e.join(F.broadcast(series), "protocol_name", "left_semi").groupBy("protocol_name", "bucket_start").agg(
-        F.sum(_bytes()).alias("_bytes"))
-    out = grid.join(sums, ["protocol_name", "bucket_start"], "left")
-    lo2 = bounds.select(F.col("lo") + F.expr(f"INTERVAL {2 * interval_seconds} SECONDS")).scalar()
-    hi = bounds.select("hi").scalar()
-    return out.where((F.col("bucket_start") >= lo2) & (F.col("bucket_start") < hi)).select(
+    totals = per.where(F.col("protocol_name").isNotNull()).groupBy("protocol_name").agg(F.sum("_bytes").alias("_total"))
+    series = top_n(totals, [F.col("_total").desc(), F.col("protocol_name")], n).select("protocol_name")
+    bounds = per.agg(F.struct(F.min("bucket_start").alias("lo"), F.max("bucket_start").alias("hi")).alias("b"))
+    b = bounds.select("b").scalar()
+    grid = series.select("protocol_name", F.explode(F.sequence(b["lo"], b["hi"], step)).alias("bucket_start"))
+    out = grid.join(per.where(F.col("protocol_name").isNotNull()), ["protocol_name", "bucket_start"], "left")
+    lo2 = b["lo"] + F.expr(f"INTERVAL {2 * interval_seconds} SECONDS")
+    return out.where((F.col("bucket_start") >= lo2) & (F.col("bucket_start") < b["hi"])).select(
         "protocol_name", "bucket_start",
         F.greatest(F.coalesce(F.col("_bytes"), F.lit(0)) / F.lit(float(interval_seconds)), F.lit(0.0)).alias(
             "bytes_per_second"),
