@@ -1,4 +1,4 @@
-"""Structured Streaming drivers.
+"""Structured Streaming jobs.
 
 Each ``start_*`` function starts one streaming query with its own checkpoint
 and returns the ``StreamingQuery``.  Sinks are either Spark's exactly-once file
