@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plover.functions.net import locality, with_address
 from plover.functions.tcp import flag_label, flag_names
-from plover.operators.lookups import address_facts, dictionary_lookup
+from plover.operators.lookups import dictionary_lookup, with_blocks_per_row
 from plover.operators.ranking import broadcast_if_small, top_n
 
 TAG_IP_VERSION = "__netflow_ip_version_not_recognized"
@@ -122,18 +122,13 @@ def _as_text(org: Column, asn: Column) -> Column:
 def with_blocks(df: DataFrame, blocks: DataFrame) -> DataFrame:
     """Add both ends' locality and containing block (country, city, asn, as_org).
 
-    Addresses are parsed and resolved once per distinct address of either end,
-    then joined back, so the per-flow work is two joins on the address text.
+    Each end is looked up per row against the broadcast block dictionary, so the
+    flow table is not shuffled (see ``with_blocks_per_row``).
     """
-    addrs = df.select(F.col("src_addr").alias("_addr")).unionByName(df.select(F.col("dst_addr").alias("_addr")))
-    facts = address_facts(addrs, "_addr", blocks).select("_addr", "_private", "country", "city", "asn", "as_org")
-    out = df
+    cols = ["country", "city", "asn", "as_org"]
+    out = with_blocks_per_row(df, "src_addr", blocks, "_src_", cols)
+    out = with_blocks_per_row(out, "dst_addr", blocks, "_dst_", cols)
     for end in ("src", "dst"):
-        f = facts.select(
-            F.col("_addr").alias(f"_{end}_addr"), F.col("_private").alias(f"_{end}_private"),
-            *[F.col(c).alias(f"_{end}_{c}") for c in ("country", "city", "asn", "as_org")],
-        )
-        out = out.join(f, out[f"{end}_addr"] == f[f"_{end}_addr"], "left").drop(f"_{end}_addr")
         loc = F.when(F.col(f"{end}_addr").isNull(), F.lit(None).cast("string")).when(
             F.col(f"_{end}_private"), F.lit("private")).otherwise(F.lit("public"))
         out = out.withColumn(f"{end}_locality", loc).drop(f"_{end}_private")

@@ -46,11 +46,15 @@ def blocks_by_prefix(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _keyed_blocks(blocks: DataFrame, max_rows: int = 2_000_000) -> tuple[DataFrame, dict[int, list[int]]]:
-    """Blocks keyed by prefix (cached: a fixed dictionary) and the prefix lengths per family.
+BLOCKS_BROADCAST_MAX_ROWS = 2_000_000
 
-    One small aggregate gives both the lengths and the dictionary size, which
-    decides whether the keyed blocks are broadcast.
+
+def _keyed_blocks(blocks: DataFrame, max_rows: int = BLOCKS_BROADCAST_MAX_ROWS
+                  ) -> tuple[DataFrame, dict[int, list[int]], bool]:
+    """Blocks keyed by prefix (cached: a fixed dictionary), the prefix lengths per
+    family, and whether the dictionary is small enough to broadcast.
+
+    One small aggregate gives both the lengths and the dictionary size.
     """
     keyed = blocks_by_prefix(blocks).cache()
     lengths: dict[int, list[int]] = {4: [], 6: []}
@@ -58,7 +62,42 @@ def _keyed_blocks(blocks: DataFrame, max_rows: int = 2_000_000) -> tuple[DataFra
     for r in keyed.groupBy("_family", "_len").count().collect():
         lengths[r["_family"]].append(r["_len"])
         total += r["count"]
-    return (F.broadcast(keyed) if total <= max_rows else keyed), lengths
+    small = total <= max_rows
+    return (F.broadcast(keyed) if small else keyed), lengths, small
+
+
+def with_blocks_per_row(df: DataFrame, addr_col: str, blocks: DataFrame, prefix: str,
+                        columns: list[str] = BLOCK_COLUMNS) -> DataFrame:
+    """Add ``<prefix>private`` and ``<prefix><column>`` of the block holding each row's address.
+
+    With a dictionary of bounded size this is one broadcast hash join per
+    prefix length present (a handful), probed with the row's leading address
+    bits, so the event table is never shuffled.  The most specific match wins.
+    A dictionary beyond the bound falls back to resolving distinct addresses and
+    joining back.
+    """
+    keyed, lengths, small = _keyed_blocks(blocks)
+    if not small:
+        facts = address_facts(df, addr_col, blocks).select(
+            F.col(addr_col).alias(f"{prefix}addr"), F.col("_private").alias(f"{prefix}private"),
+            *[F.col(c).alias(prefix + c) for c in columns])
+        out = df.join(facts, df[addr_col] == facts[f"{prefix}addr"], "left").drop(f"{prefix}addr")
+        return out.withColumn(f"{prefix}private", F.coalesce(F.col(f"{prefix}private"), F.lit(False)))
+    ip = f"{prefix}ip"
+    out = with_address(df, addr_col, ip)
+    out = out.withColumn(f"{prefix}private", F.coalesce(is_private(F.col(ip)), F.lit(False)))
+    found = []
+    for fam in (4, 6):
+        for n in sorted(lengths[fam], reverse=True):
+            tag = f"{prefix}b{fam}_{n}"
+            part = keyed.where((F.col("_family") == fam) & (F.col("_len") == n)).select(
+                F.col("_key").alias(f"{tag}_key"), F.struct(*columns).alias(tag))
+            cond = (F.col(f"{ip}.family") == fam) & (F.expr(f"substring({ip}.bits, 1, {n})") == F.col(f"{tag}_key"))
+            out = out.join(F.broadcast(part), cond, "left").drop(f"{tag}_key")
+            found.append(tag)
+    block = F.coalesce(*[F.col(t) for t in found]) if found else F.lit(None)
+    out = out.withColumn(f"{prefix}block", block).drop(*found, ip)
+    return out.select("*", *[F.col(f"{prefix}block")[c].alias(prefix + c) for c in columns]).drop(f"{prefix}block")
 
 
 def address_facts(addresses: DataFrame, addr_col: str, blocks: DataFrame) -> DataFrame:
@@ -69,7 +108,7 @@ def address_facts(addresses: DataFrame, addr_col: str, blocks: DataFrame) -> Dat
     length that occurs among the blocks (at most 33 + 129 lengths, read from the
     dictionary); the most specific block wins should blocks ever overlap.
     """
-    keyed, lengths = _keyed_blocks(blocks)
+    keyed, lengths, _ = _keyed_blocks(blocks)
     distinct = addresses.select(addr_col).where(F.col(addr_col).isNotNull()).distinct()
     parsed = with_address(distinct, addr_col, "_ip").withColumn(
         "_private", F.coalesce(is_private(F.col("_ip")), F.lit(False)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plover.functions.logtime import log_time
-from plover.operators.lookups import ip_geo, user_agents
+from plover.operators.lookups import user_agents, with_blocks_per_row
 from plover.operators.ranking import nested_top_n, top_n, top_n_per_group
 
 _T = r"[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}"
@@ -105,12 +105,10 @@ def first_reads(parsed: DataFrame) -> DataFrame:
 def enrich(parsed: DataFrame, rules: DataFrame, blocks: DataFrame) -> DataFrame:
     """Parsed lines (one read each) to events with time, agent and client place."""
     agents = user_agents(parsed, "agent", rules)
-    geo = ip_geo(parsed, "remote_ip", blocks).select("remote_ip", "country", "city", "latitude", "longitude")
-    ev = (
-        parsed.withColumn("event_ts", log_time(F.col("raw_time")))
-        .join(agents, "agent", "left")
-        .join(geo, "remote_ip", "left")
-    )
+    ev = parsed.withColumn("event_ts", log_time(F.col("raw_time"))).join(agents, "agent", "left")
+    place = ["country", "city", "latitude", "longitude"]
+    ev = with_blocks_per_row(ev, "remote_ip", blocks, "_geo_", place)
+    ev = ev.select("*", *[F.when(~F.col("_geo_private"), F.col(f"_geo_{c}")).alias(c) for c in place])
     return ev.select(*EVENT_COLUMNS)
 
 
