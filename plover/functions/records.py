@@ -18,7 +18,7 @@ EPOCH = "1970-01-01 00:00:00"
 def created_ts(text: Column) -> Column:
     """tweet_created as a UTC timestamp, null when it is not a real date and time."""
     t = F.trim(text)
-    return F.when(t.rlike(_CREATED_TEXT), F.try_to_timestamp(t, F.lit(CREATED_FORMAT)))
+    return F.when(t.rlike(_CREATED_TEXT), F.try_to_timestamp(F.concat(t, F.lit(" +0000")), F.lit(CREATED_FORMAT + " Z")))
 
 
 def coord_parts(text: Column) -> tuple[Column, Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plover.functions import text as T
+from plover.functions.utc import utc_date
 from plover.operators import messages
 from plover.operators.keyed import latest_by_key
 from plover.operators.ranking import top_n
@@ -109,7 +110,7 @@ def daily_top_hashtags(decoded: DataFrame, k: int = 5) -> DataFrame:
     from plover.operators.ranking import top_n_per_group
 
     counts = (
-        decoded.select(F.to_date("timestamp").alias("day"), _tag_occurrences(F.col("hashtags")).alias("hashtag"))
+        decoded.select(utc_date(F.col("timestamp")).alias("day"), _tag_occurrences(F.col("hashtags")).alias("hashtag"))
         .groupBy("day", "hashtag")
         .agg(F.count(F.lit(1)).alias("count"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plover.functions.logtime import log_time
+from plover.functions.utc import utc_date
 from plover.operators.lookups import user_agents, with_blocks_per_row
 from plover.operators.ranking import nested_top_n, top_n, top_n_per_group
 
@@ -173,7 +174,7 @@ def share_by_visitors(ev: DataFrame, parent: str, child: str, parents_n: int = 5
 
 
 def daily_visitors(ev: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
-    e = ev.where(F.col("event_ts").isNotNull()).withColumn("day", F.to_date("event_ts"))
+    e = ev.where(F.col("event_ts").isNotNull()).withColumn("day", utc_date(F.col("event_ts")))
     if exact:
         return e.groupBy("day").agg(F.count_distinct("remote_ip").alias("distinct_ips"),
                                     F.count(F.lit(1)).alias("events"))

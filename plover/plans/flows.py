@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover import tables
+from plover.functions.utc import utc_date
 from plover.operators import flows
 from plover.operators.ranking import top_n
 
@@ -65,7 +66,7 @@ def flow_enrich(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_flow_events(ev: DataFrame, path: str) -> None:
-    ev.withColumn("day", F.to_date("event_ts")).write.mode("overwrite").partitionBy("day").parquet(path)
+    ev.withColumn("day", utc_date(F.col("event_ts"))).write.mode("overwrite").partitionBy("day").parquet(path)
 
 
 def terms_top_n(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
@@ -121,7 +122,7 @@ def flow_country_traffic(spark: SparkSession, root: str) -> DataFrame:
 
 def flow_locality_bytes(spark: SparkSession, root: str) -> DataFrame:
     ev = flow_events(spark, root).where(F.col("event_ts").isNotNull())
-    return ev.groupBy(F.to_date("event_ts").alias("day"), "flow_locality").agg(
+    return ev.groupBy(utc_date(F.col("event_ts")).alias("day"), "flow_locality").agg(
         F.sum(F.coalesce("bytes", F.lit(0))).alias("bytes"), F.count(F.lit(1)).alias("flows"))
 
 
@@ -133,7 +134,7 @@ def flow_tcp_flags_top(spark: SparkSession, root: str, n: int = 10) -> DataFrame
 
 def flow_unique_sources_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     ev = flow_events(spark, root).where(F.col("event_ts").isNotNull() & F.col("src_addr").isNotNull())
-    return ev.groupBy(F.to_date("event_ts").alias("day")).agg(
+    return ev.groupBy(utc_date(F.col("event_ts")).alias("day")).agg(
         F.approx_count_distinct("src_addr", rsd).cast("double").alias("sources_est"),
         F.count(F.lit(1)).alias("flows"))
 

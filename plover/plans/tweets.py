@@ -14,6 +14,7 @@ from plover import tables
 from plover.functions import blob
 from plover.functions import records as R
 from plover.functions import text as T
+from plover.functions.utc import utc_instant, utc_text
 from plover.operators import messages, places, tweets
 from plover.operators import keyed
 from plover.sinks import index, snapshots
@@ -88,7 +89,7 @@ def coerce_with_defaults(spark: SparkSession, root: str) -> DataFrame:
         "row_no",
         F.coalesce(T.parse_integer("tweet_count"), F.lit(0).cast("bigint")).alias("tweet_count"),
         F.coalesce(T.parse_integer("retweet_count", "int"), F.lit(0)).alias("retweet_count"),
-        F.coalesce(R.created_ts(F.col("tweet_created")), F.lit(R.EPOCH).cast("timestamp")).alias("created"),
+        F.coalesce(R.created_ts(F.col("tweet_created")), utc_instant(R.EPOCH)).alias("created"),
         F.when(both, lat).otherwise(F.lit(0.0)).alias("latitude"),
         F.when(both, lon).otherwise(F.lit(0.0)).alias("longitude"),
     )
@@ -234,7 +235,7 @@ def time_range_filter(spark: SparkSession, root: str, start: str = "2026-03-08 0
                       end: str = "2026-03-09 00:00:00") -> DataFrame:
     topic = _topic(spark, root)
     ts = F.col("timestamp")
-    return topic.where((ts >= F.lit(start).cast("timestamp")) & (ts < F.lit(end).cast("timestamp"))).select(
+    return topic.where((ts >= utc_instant(start)) & (ts < utc_instant(end))).select(
         "partition", "offset", "timestamp", "value"
     )
 
@@ -317,7 +318,7 @@ def poll_tables(spark: SparkSession, sources: dict[str, tuple[str, str]], index_
 def channel_documents(topic: DataFrame) -> DataFrame:
     """Tweet-index documents of channel payloads; unparsable ones are tagged."""
     c = messages.classify(topic.select("partition", "offset", "timestamp", "value"))
-    iso = F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    iso = utc_text(F.col("timestamp"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
     parsed = F.col("_obj").isNotNull()
     body = F.expr(r"trim(BOTH ' \t\r\n' FROM _text)")
     empty_obj = F.coalesce(F.size(F.json_object_keys(body)) == 0, F.lit(False))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plover import tables
 from plover.functions.geo import with_geohash
 from plover.functions.logtime import log_time
+from plover.functions.utc import utc_date, utc_text
 from plover.operators import lookups, weblogs
 from plover.sinks import index
 from plover.sinks.quarantine import write_quarantine
@@ -68,7 +69,7 @@ def access_log_enrich(spark: SparkSession, root: str) -> DataFrame:
 
 def write_events_by_day(ev: DataFrame, path: str) -> None:
     """Write events partitioned by UTC day of event_ts (null days in their own folder)."""
-    ev.withColumn("day", F.to_date("event_ts")).write.mode("overwrite").partitionBy("day").parquet(path)
+    ev.withColumn("day", utc_date(F.col("event_ts"))).write.mode("overwrite").partitionBy("day").parquet(path)
 
 
 def conditional_route(spark: SparkSession, root: str) -> DataFrame:
@@ -97,10 +98,10 @@ def geo_grid(spark: SparkSession, root: str, precision: int = 3) -> DataFrame:
 def web_documents(ev: DataFrame) -> DataFrame:
     """Search documents of events: one index per UTC day, id host|source|offset."""
     e = ev.where(F.col("event_ts").isNotNull())
-    iso = F.date_format("event_ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    iso = utc_text(F.col("event_ts"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
     struct = F.struct(*[iso.alias("event_ts") if c == "event_ts" else F.col(c) for c in weblogs.EVENT_COLUMNS])
     return e.select(
-        F.concat(F.lit("weblogs-"), F.date_format("event_ts", "yyyy.MM.dd")).alias("index_name"),
+        F.concat(F.lit("weblogs-"), utc_text(F.col("event_ts"), "yyyy.MM.dd")).alias("index_name"),
         F.concat_ws("|", "host", "source", F.col("offset").cast("string")).alias("doc_id"),
         F.to_json(struct).alias("document"),
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plover.functions.utc import utc_text
+
 EXPORT_COLUMNS = ["change_id", "row_key", "column_name", "op", "value", "elements", "map_key", "write_ts",
                   "ttl_seconds", "batch_id"]
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS+0000"
@@ -29,7 +31,7 @@ def export_line(df: DataFrame) -> Column:
     for c in EXPORT_COLUMNS:
         col = F.col(c)
         if c == "write_ts":
-            col = F.date_format(col, TIME_FORMAT)
+            col = utc_text(col, TIME_FORMAT)
         elif c == "elements":
             col = _list_text(col)
         fields.append(_quoted(col.cast("string")))
