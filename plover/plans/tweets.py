@@ -538,3 +538,15 @@ FROM pairs c JOIN parents p USING (country) WHERE p.country_rank <= 10
 QUALIFY tag_rank <= 5
 """
 
+
+HASHTAG_DAILY_TOP_SQL = _MESSAGE_FIELDS_SQL + """,
+counts AS (
+  SELECT day, tag AS hashtag, count(*) AS count
+  FROM (SELECT timezone('UTC', "timestamp")::DATE AS day, unnest(hashtags) AS tag FROM fields
+        WHERE unit_id IS NOT NULL)
+  WHERE tag IS NOT NULL AND tag <> '' GROUP BY 1, 2
+)
+SELECT day, hashtag, rank::INTEGER AS rank, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY count DESC, hashtag) AS rank FROM counts
+) WHERE rank <= 5
+"""
