@@ -153,3 +153,43 @@ def web_device_share(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     ev = web_events(spark, root).where(F.col("device").isNotNull())
     g = ev.groupBy("device").agg(F.count_distinct("remote_ip").alias("ips"), F.count(F.lit(1)).alias("events"))
     return top_n(g, [F.col("ips").desc(), F.col("device")], n).select("rank", "device", "ips", "events")
+
+
+# --- reference SQL (DuckDB, over the tables as views) --------------------------------------
+
+_A = weblogs._A_WRAPPED
+_B = weblogs.LINE_PATTERN_B
+
+_GROUPS_A = "[" + ", ".join(f"'a{i}'" for i in range(1, 13)) + "]"
+_GROUPS_B = "[" + ", ".join(f"'b{i}'" for i in range(1, 5)) + "]"
+
+ACCESS_LOG_PARSE_SQL = f"""
+WITH m AS (
+  SELECT host, source, "offset", read_ts,
+         regexp_matches(message, '{_A}') AS is_a,
+         NOT regexp_matches(message, '{_A}') AND regexp_matches(message, '{_B}') AS is_b,
+         regexp_extract(message, '{_A}', {_GROUPS_A}) AS ga,
+         regexp_extract(message, '{_B}', {_GROUPS_B}) AS gb
+  FROM access_lines WHERE message IS NOT NULL
+)
+SELECT host, source, "offset", read_ts,
+  CASE WHEN is_a THEN ga.a1 ELSE gb.b1 END AS remote_ip,
+  CASE WHEN is_a THEN ga.a2 ELSE gb.b2 END AS user_name,
+  CASE WHEN is_a THEN ga.a3 ELSE gb.b3 END AS raw_time,
+  CASE WHEN is_a THEN ga.a4 END AS method,
+  CASE WHEN is_a THEN ga.a5 END AS url,
+  CASE WHEN is_a THEN ga.a6 END AS http_version,
+  TRY_CAST(CASE WHEN is_a THEN ga.a7 ELSE gb.b4 END AS INTEGER) AS response_code,
+  CASE WHEN is_a THEN TRY_CAST(nullif(ga.a8, '') AS BIGINT) END AS body_bytes,
+  CASE WHEN is_a AND ga.a9 <> '' THEN ga.a10 END AS referrer,
+  CASE WHEN is_a AND ga.a11 <> '' THEN ga.a12 END AS agent
+FROM m WHERE is_a OR is_b
+"""
+
+EVENT_TIME_PARSE_SQL = f"""
+WITH p AS ({ACCESS_LOG_PARSE_SQL})
+SELECT host, source, "offset", read_ts, raw_time,
+  CASE WHEN regexp_matches(raw_time, '/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/')
+       THEN try_strptime(raw_time, '%d/%b/%Y:%H:%M:%S %z') END AS event_ts
+FROM p
+"""
