@@ -165,7 +165,7 @@ _GROUPS_B = "[" + ", ".join(f"'b{i}'" for i in range(1, 5)) + "]"
 
 ACCESS_LOG_PARSE_SQL = f"""
 WITH m AS (
-  SELECT host, source, "offset", read_ts,
+  SELECT host, source, "offset", read_ts, message,
          regexp_matches(message, '{_A}') AS is_a,
          NOT regexp_matches(message, '{_A}') AND regexp_matches(message, '{_B}') AS is_b,
          regexp_extract(message, '{_A}', {_GROUPS_A}) AS ga,
@@ -186,6 +186,9 @@ SELECT host, source, "offset", read_ts,
 FROM m WHERE is_a OR is_b
 """
 
+_PARSED_WITH_MESSAGE_SQL = ACCESS_LOG_PARSE_SQL.replace('SELECT host, source, "offset", read_ts,\n  CASE',
+                                                        'SELECT host, source, "offset", read_ts, message,\n  CASE')
+
 EVENT_TIME_PARSE_SQL = f"""
 WITH p AS ({ACCESS_LOG_PARSE_SQL})
 SELECT host, source, "offset", read_ts, raw_time,
@@ -193,3 +196,56 @@ SELECT host, source, "offset", read_ts, raw_time,
        THEN try_strptime(raw_time, '%d/%b/%Y:%H:%M:%S %z') END AS event_ts
 FROM p
 """
+
+# Events without the agent and place columns: one per shipped line, its earliest read.
+_WEB_EVENT_BASE_SQL = f"""
+WITH p AS ({_PARSED_WITH_MESSAGE_SQL}),
+first AS (
+  SELECT * FROM p
+  QUALIFY row_number() OVER (PARTITION BY host, source, "offset" ORDER BY read_ts, message) = 1
+)
+SELECT host, source, "offset", remote_ip, method, url, response_code,
+  CASE WHEN regexp_matches(raw_time, '/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/')
+       THEN try_strptime(raw_time, '%d/%b/%Y:%H:%M:%S %z') END AS event_ts
+FROM first
+"""
+
+LATEST_RECORDS_SQL = f"""
+WITH e AS ({_WEB_EVENT_BASE_SQL})
+SELECT (row_number() OVER (ORDER BY event_ts DESC, host, source, "offset"))::INTEGER AS rank,
+       host, source, "offset", event_ts, remote_ip, method, url, response_code
+FROM e WHERE event_ts IS NOT NULL ORDER BY event_ts DESC, host, source, "offset" LIMIT 50
+"""
+
+NESTED_TERMS_SQL = f"""
+WITH e AS ({_WEB_EVENT_BASE_SQL}),
+pairs AS (SELECT url, response_code, count(*) AS events FROM e WHERE url IS NOT NULL GROUP BY 1, 2),
+parents AS (
+  SELECT url, sum(events)::BIGINT AS url_events, row_number() OVER (ORDER BY sum(events) DESC, url) AS url_rank
+  FROM pairs GROUP BY url
+)
+SELECT p.url, p.url_rank::INTEGER AS url_rank, p.url_events, c.response_code,
+  (row_number() OVER (PARTITION BY c.url ORDER BY c.events DESC, c.response_code NULLS LAST))::INTEGER AS code_rank,
+  c.events
+FROM pairs c JOIN parents p USING (url) WHERE p.url_rank <= 10
+QUALIFY code_rank <= 5
+"""
+
+TIME_HISTOGRAM_BY_TERM_SQL = f"""
+WITH e AS ({_WEB_EVENT_BASE_SQL}),
+c AS (
+  SELECT make_timestamp((epoch_us(event_ts) // 3600000000) * 3600000000) AS bucket_start, response_code,
+         count(*) AS events
+  FROM e WHERE event_ts IS NOT NULL GROUP BY 1, 2
+)
+SELECT bucket_start, response_code, rank::INTEGER AS rank, events FROM (
+  SELECT *, row_number() OVER (PARTITION BY bucket_start ORDER BY events DESC, response_code NULLS LAST) AS rank
+  FROM c
+) WHERE rank <= 5
+"""
+
+DISTINCT_COUNT_EXACT_SQL = f"""
+WITH e AS ({_WEB_EVENT_BASE_SQL})
+SELECT timezone('UTC', event_ts)::DATE AS day, count(DISTINCT remote_ip) AS distinct_ips, count(*) AS events
+FROM e WHERE event_ts IS NOT NULL GROUP BY 1
+"""
