@@ -1,0 +1,15 @@
+"""Intermediate results on the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from plover.tables import shared_dir
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, computed once and kept below ``spark.checkpoint.dir``, where it outlives any executor."""
+    context = df.sparkSession.sparkContext
+    if not context._jsc.sc().getCheckpointDir().isDefined():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
