@@ -14,6 +14,8 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plover.llm.expressions import once
+
 #: kind, pattern, group whose length counts, least length; of equal starts, the earlier kind comes first.
 KINDS = (
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -27,11 +29,6 @@ _CLASSES = [range(0, 26), range(26, 52), range(52, 62), range(62, 67)]
 _SPAN = "array<struct<start:int,kind:int,stop:int,text:string>>"
 
 
-def _bound(value: Column, then) -> Column:
-    """``then(value)`` with ``value`` worked out once, however often ``then`` uses it."""
-    return F.transform(F.array(value), then)[0]
-
-
 def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
     """Start, kind, stop and counted group of the leftmost non-overlapping matches, in code points."""
     found = F.struct(
@@ -49,7 +46,7 @@ def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Col
         none = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
         return F.aggregate(F.sequence(F.lit(0), F.size(x["whole"]) - 1), none, add, lambda done: done["spans"])
 
-    spans = F.when(text.rlike(pattern), _bound(found, placed)).otherwise(F.array().cast(_SPAN))
+    spans = F.when(text.rlike(pattern), once(found, placed)).otherwise(F.array().cast(_SPAN))
     return F.filter(spans, lambda s: F.length(s["text"]) >= least)
 
 
@@ -118,7 +115,7 @@ def find_secrets(text: Column, ratios: list[float]) -> Column:
         free = lambda s: ~F.exists(base, lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"]))
         return F.array_sort(F.concat(base, F.filter(_spans(text, len(KINDS), TOKEN, 0, 16), lambda s: free(s) & random(s["text"]))))
 
-    return _bound(_base(text), more)
+    return once(_base(text), more)
 
 
 def _listed(spans: Column) -> Column:
@@ -156,5 +153,5 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
         rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
         return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, begin, put, rest))
 
-    out = docs.withColumn("text", _bound(find_secrets(text, train(docs)), masked))
+    out = docs.withColumn("text", once(find_secrets(text, train(docs)), masked))
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out

@@ -111,11 +111,11 @@ def train(docs: DataFrame, confirmed: DataFrame, prior: float, *, most_confirmed
     def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, int] = {}
         for batch in batches:
-            yield pd.DataFrame({"known": batch["known"], "found": [features(t, known) for t in batch["text"]]})
+            yield pd.DataFrame({"known": batch["known"], "found": [features(t, known).tobytes() for t in batch["text"]]})
 
     rows = (docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(ids), "doc_id")
-            .select("known", "text").mapInPandas(numbered, "known boolean, found array<int>").toPandas())
-    side = lambda which: [np.asarray(x, np.int64) for x in rows.loc[rows["known"] == which, "found"]]
+            .select("known", "text").mapInPandas(numbered, "known boolean, found binary").collect())
+    side = lambda which: [np.frombuffer(r["found"], np.int32) for r in rows if r["known"] == which]
     return fit(side(True), side(False), prior)
 
 
