@@ -92,6 +92,8 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
         m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad**2
         step = rate * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
         w, b = np.maximum(w - step[:-1] - rate * sparsity, 0), b - step[-1]
+    # Few examples leave the bias too high: no more unlabelled documents than the prior may count as toxic.
+    b -= max(0.0, float(np.quantile(np.bincount(row_u, w[col_u], n_u) + b, 1 - prior)))
     weights = np.zeros(BUCKETS, np.float32)
     weights[used] = w
     return ToxicityModel(weights, float(b))
