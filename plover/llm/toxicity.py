@@ -55,14 +55,15 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, *, steps: int = 1000, rate: float = 0.05,
-        sparsity: float = 0.1, least: int = 3) -> ToxicityModel:
+        sparsity: float = 0.1, least: float = 7.0) -> ToxicityModel:
     """Minimise the non-negative positive-unlabelled risk of a linear model.
 
     With the logistic loss l, the risk is
     prior * E_pos[l(+g)] + max(0, E_unl[l(-g)] - prior * E_pos[l(-g)]).
     When a batch's second part is negative, the step goes up along it instead
-    of down.  A feature gets a weight if at least ``least`` confirmed documents
-    have it, and toxic documents at the class prior account for at least half
+    of down.  A feature gets a weight if
+    confirmed documents have it far more often than unlabelled ones (by a
+    log-likelihood of ``least``) and toxic documents account for at least half
     of the unlabelled documents that have it; weights are never negative, so
     that long clean passages don't hide an insult.  Without any confirmed
     document every score is next to 0.
@@ -71,7 +72,9 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
         return ToxicityModel(np.zeros(BUCKETS, np.float32), -20.0)
     seen = np.bincount(np.concatenate(positive), minlength=BUCKETS)
     common = np.bincount(np.concatenate(unlabelled), minlength=BUCKETS)
-    used = np.flatnonzero((seen >= min(least, len(positive))) & (2 * prior * seen / len(positive) >= common / len(unlabelled)))
+    expected = np.maximum(common, 0.5) * len(positive) / len(unlabelled)
+    surprise = seen * np.log(np.maximum(seen, 1) / expected) - seen + expected
+    used = np.flatnonzero((seen >= 2) & (2 * prior * seen >= expected) & (surprise >= least))
     place = np.full(BUCKETS, -1, np.int64)
     place[used] = np.arange(len(used))
     sets = [[(p := place[x])[p >= 0] for x in part] for part in (positive, unlabelled)]
