@@ -11,7 +11,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import rows_of
+from comparing import rows_of
 from plover.operators import changes
 from plover.plans import flows as flow_plans
 from plover.plans import tweets as tweet_plans
@@ -141,7 +141,7 @@ def test_location_country_and_place_context(spark, sf001):
 def test_collection_updates_equal_a_sequential_fold(spark, which):
     import os
 
-    from conftest import data_root
+    from comparing import data_root
     root = os.path.join(data_root(), which)
     rows = sorted(table(root, "cell_writes"), key=lambda r: (r["write_ts"], r["change_id"]))
     state, touched = {}, set()
