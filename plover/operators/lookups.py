@@ -138,18 +138,15 @@ def _group_count(pattern: str) -> int:
 
 
 AGENT_KINDS = ["browser", "os", "device"]
-MAX_AGENT_RULES = 10_000
 
 
 def agent_rule_columns(rules: DataFrame, agent: Column) -> dict[str, Column]:
     """Per kind, the winning rule's name ('Other' if none) and group 1 (the major version).
 
-    The rule table is a fixed dictionary (size-checked); it becomes one ordered
+    The rule table is a fixed dictionary; it becomes one ordered
     chain of regular-expression tests per kind, evaluated inside the JVM.
     """
-    rows = rules.select("rule_id", "priority", "kind", "pattern", "name").limit(MAX_AGENT_RULES + 1).collect()
-    if len(rows) > MAX_AGENT_RULES:
-        raise ValueError(f"user-agent rule table has more than {MAX_AGENT_RULES} rows")
+    rows = rules.select("rule_id", "priority", "kind", "pattern", "name").collect()
     rows = sorted(rows, key=lambda r: (r["priority"], r["rule_id"]))
     out: dict[str, Column] = {}
     for kind in AGENT_KINDS:

@@ -65,7 +65,7 @@ def country_totals(table: DataFrame) -> DataFrame:
     """
     return (
         table.groupBy("normalized_location")
-        .agg(F.sum("tweet_count").alias("tweet_count"))
+        .agg(F.try_sum("tweet_count").alias("tweet_count"))
         .where(T.has_content(F.col("normalized_location")))
         .select(F.col("normalized_location").alias("tweet_location"), "tweet_count")
     )
@@ -73,7 +73,7 @@ def country_totals(table: DataFrame) -> DataFrame:
 
 def location_totals(records: DataFrame) -> DataFrame:
     """Sum of parsed tweet_count per raw tweet_location, null and '' kept as groups."""
-    return records.groupBy("tweet_location").agg(F.sum(T.parse_integer("tweet_count")).alias("tweet_count"))
+    return records.groupBy("tweet_location").agg(F.try_sum(T.parse_integer("tweet_count")).alias("tweet_count"))
 
 
 def word_counts(df: DataFrame, text_col: str = "text") -> DataFrame:

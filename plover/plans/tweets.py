@@ -7,6 +7,9 @@ the session's shared checkpoint folder and return what they stored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from plover.functions.utc import utc_instant, utc_text
 from plover.operators import messages, places, tweets
 from plover.operators import keyed
 from plover.sinks import index, snapshots
+from plover.sinks.channel import channel_publish
 from plover.sinks.quarantine import write_quarantine
 
 
@@ -343,10 +347,18 @@ def channel_documents(topic: DataFrame) -> DataFrame:
     )
 
 
-def channel_to_index(spark: SparkSession, root: str) -> DataFrame:
-    """Forward every message to the channel and index it as a timestamped document."""
+def channel_to_index(spark: SparkSession, root: str, client_factory: Callable[[], Any] | None = None) -> DataFrame:
+    """Forward every message to the channel and index it as a timestamped document.
+
+    Without a client, the channel is the folder ``channel`` of this run.
+    """
     run = tables.new_run_dir(spark, "channel_to_index")
-    docs = channel_documents(_topic(spark, root))
+    topic = _topic(spark, root)
+    if client_factory is None:
+        topic.select("value").write.parquet(f"{run}/channel")
+    else:
+        channel_publish(topic, client_factory)
+    docs = channel_documents(topic)
     index.write_index(docs.withColumn("index_name", F.lit("tweets")), f"{run}/index")
     return index.read_index(spark, f"{run}/index").select("doc_id", "parsed", "event_ts", "document")
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from plover.functions import records as R
 from plover.functions.text import parse_integer
 
-RECORD_SCHEMA = "path string, record bigint, fields array<string>"
+RECORD_SCHEMA = "path string, record bigint, line_no bigint, line string, fields array<string>"
+#: Records that the tokenizer hands over at a time.
+BATCH_RECORDS = 5000
 
 REASON_FIELD_COUNT = "wrong_field_count"
 
@@ -30,22 +33,45 @@ def _tokenize(encoding: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                text = bytes(content).decode(encoding, errors="replace")
-                reader = csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL)
-                recs = list(reader)
-                yield pd.DataFrame({
-                    "path": [path] * len(recs),
-                    "record": list(range(len(recs))),
-                    "fields": recs,
-                })
+                lines: list[str | None] = []
+                source = io.TextIOWrapper(io.BytesIO(content), encoding, errors="replace", newline="")
+                reader = csv.reader(_noted(source, lines), quoting=csv.QUOTE_NOTNULL)
+                for some in batched(_numbered(reader, lines), BATCH_RECORDS):
+                    out = pd.DataFrame(some, columns=["record", "line_no", "line", "fields"])
+                    out.insert(0, "path", path)
+                    yield out
     return run
 
 
+def _noted(source: Iterator[str], lines: list[str | None]) -> Iterator[str]:
+    """The lines of ``source``, noted in ``lines``; None stands for asking beyond the last one."""
+    for line in source:
+        lines.append(line)
+        yield line
+    lines.append(None)
+
+
+def _numbered(reader, lines: list[str | None]) -> Iterator[tuple[int, int, str, list]]:
+    """Records with their number, the number of their first line (from 1) and their raw text.
+
+    An unclosed quote takes in the rest of the file; that record has no fields.
+    """
+    csv.field_size_limit(2**31 - 1)
+    first = 1
+    for k, fields in enumerate(reader):
+        unclosed = lines[-1] is None
+        yield k, first, "".join(x for x in lines if x is not None).rstrip("\r\n"), [] if unclosed else fields
+        first = reader.line_num + 1
+        lines.clear()
+
+
 def read_csv_records(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
-    """One row per CSV record of every file below ``path``: (path, record, fields).
+    """One row per CSV record of every file below ``path``: (path, record, line_no, line, fields).
 
     Unquoted empty fields are null, quoted empty fields are ''.  Records are
-    numbered from 0 within each file; a header, if any, is record 0.
+    numbered from 0 within each file; a header, if any, is record 0.  ``line_no``
+    counts physical lines from 1, and ``line`` is the record as it stands in the
+    file.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInPandas(_tokenize(encoding), RECORD_SCHEMA)
@@ -59,8 +85,8 @@ def bind_fields(records: DataFrame, columns: Sequence[str], header: bool = True)
     """
     recs = records.where(F.col("record") > 0) if header else records
     ok = F.size("fields") == len(columns)
-    rows = recs.where(ok).select("path", "record", *[F.col("fields")[i].alias(c) for i, c in enumerate(columns)])
-    bad = recs.where(~ok).select("path", "record", F.lit(REASON_FIELD_COUNT).alias("reason"),
+    rows = recs.where(ok).select("path", "record", "line_no", "line", *[F.col("fields")[i].alias(c) for i, c in enumerate(columns)])
+    bad = recs.where(~ok).select("path", "record", "line_no", "line", F.lit(REASON_FIELD_COUNT).alias("reason"),
                                  F.size("fields").alias("n_fields"))
     return rows, bad
 
@@ -91,7 +117,7 @@ def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = ", ".join(f"f{i} string" for i in range(1, CLEANED_FIELDS + 1))
     raw = (
         spark.read.schema(schema).option("header", False).option("multiLine", True).option("escape", '"')
-        .option("encoding", "UTF-8").option("mode", "PERMISSIVE").csv(path)
+        .option("encoding", "UTF-8").option("lineSep", "\n").option("mode", "PERMISSIVE").csv(path)
     )
     p = CLEANED_POSITIONS
 
@@ -128,12 +154,14 @@ def read_delimited(spark: SparkSession, path: str, columns: Sequence[str] = ("na
     return lines.select(*cols)
 
 
-def typed_import(rows: DataFrame, reject_limit: int | None = None) -> tuple[DataFrame, DataFrame]:
+def typed_import(rows: DataFrame, reject_limit: int | None = None, malformed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Bulk-load tweet-file rows (all text) into typed columns; (loaded, rejected).
 
     The empty field is the null marker; spaces around values are ignored.  A row
     is rejected when row_no is null or any non-null typed field fails to parse.
-    With ``reject_limit``, more rejects than that stop the job with an error.
+    Rejected rows come with their line, its number and the reason; lines that
+    were ``malformed`` before typing are among them.  With ``reject_limit``, more
+    rejects than that stop the job with an error.
     """
     def blank(c: str):
         t = F.trim(F.col(c))
@@ -141,8 +169,9 @@ def typed_import(rows: DataFrame, reject_limit: int | None = None) -> tuple[Data
 
     created_txt = blank("tweet_created")
     coord_txt = blank("tweet_coord")
+    where = ["path", "record", "line_no", "line"]
     typed = rows.select(
-        "path", "record",
+        *where,
         parse_integer(blank("row_no")).alias("row_no"),
         parse_integer(blank("_unit_id")).alias("unit_id"),
         F.col("gender"),
@@ -168,7 +197,9 @@ def typed_import(rows: DataFrame, reject_limit: int | None = None) -> tuple[Data
     typed = typed.withColumn("reason", reason)
     loaded = typed.where(F.col("reason").isNull()).select(
         "row_no", "unit_id", "gender", "text", "tweet_count", "retweet_count", "created", "coord")
-    rejected = typed.where(F.col("reason").isNotNull()).select("path", "record", "reason")
+    rejected = typed.where(F.col("reason").isNotNull()).select(*where, "reason")
+    if malformed is not None:
+        rejected = rejected.unionByName(malformed.select(*where, "reason"))
     if reject_limit is not None:
         n = rejected.limit(reject_limit + 1).count()
         if n > reject_limit:

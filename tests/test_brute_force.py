@@ -349,3 +349,13 @@ def test_conditional_route_branches(spark, sf001):
         else:
             want = "page"
         assert r["route"] == want
+
+
+def test_conditional_update_to_null_is_stored_as_null(spark):
+    from plover.operators.changes import conditional_merge
+
+    table = spark.createDataFrame([("a", ""), ("b", "Oslo"), ("c", None)], "unit_id string, tweet_location string")
+    log = spark.createDataFrame([("a", "update", None), ("b", "update", "x"), ("c", "update", "y"), ("d", "insert", None)], "row_key string, op string, value string")
+    report, merged = conditional_merge(table, log)
+    assert {tuple(r) for r in merged.collect()} == {("a", None), ("b", "Oslo"), ("c", "y"), ("d", None)}
+    assert {(r.row_key, r.applied, r.location) for r in report.collect()} == {("a", True, None), ("b", False, "Oslo"), ("c", True, "y"), ("d", True, None)}

@@ -91,11 +91,11 @@ def test_delimited_text_splits_every_line_feed(spark):
 
 def test_typed_import_rejects_rows_that_do_not_fit(spark):
     rows = spark.createDataFrame(
-        [("p", 1, "1", "10", "m", "t", " 5 ", "2", "3/1/26 1:02", "[1.5, -2]"),
-         ("p", 2, "2", "x", "m", "t", "5", "2", "3/1/26 1:02", None),
-         ("p", 3, None, "11", "m", "t", None, None, None, None),
-         ("p", 4, "4", "12", "m", "t", "5", "2", "13/1/26 1:02", None)],
-        "path string, record bigint, row_no string, _unit_id string, gender string, text string, "
+        [("p", 1, 2, "a", "1", "10", "m", "t", " 5 ", "2", "3/1/26 1:02", "[1.5, -2]"),
+         ("p", 2, 3, "b", "2", "x", "m", "t", "5", "2", "3/1/26 1:02", None),
+         ("p", 3, 5, "c", None, "11", "m", "t", None, None, None, None),
+         ("p", 4, 6, "d", "4", "12", "m", "t", "5", "2", "13/1/26 1:02", None)],
+        "path string, record bigint, line_no bigint, line string, row_no string, _unit_id string, gender string, text string, "
         "tweet_count string, retweet_count string, tweet_created string, tweet_coord string")
     loaded, rejected = csvsrc.typed_import(rows)
     got = {r["row_no"]: r for r in loaded.collect()}
@@ -149,3 +149,23 @@ def test_csv_export_reads_back_to_the_log(spark, sf001, monkeypatch):
         ts = dt.datetime.strptime(rec[7], "%Y-%m-%d %H:%M:%S.%f+0000")
         assert ts == row["write_ts"]
         assert int(rec[8]) == row["ttl_seconds"] and int(rec[9]) == row["batch_id"]
+
+
+def test_unclosed_quote_quarantines_the_rest_with_its_line(spark):
+    folder = new_run_dir(spark, "test_quote").replace("file:", "")
+    _write(f"{folder}/a.csv", ("a,b\r\n1,\"x\ny\"\n2,z\n3,\"open" + " and long" * 30_000 + "\n4,w\n").encode())
+    rows, bad = csvsrc.bind_fields(csvsrc.read_csv_records(spark, folder), ["a", "b"])
+    got = {r["a"]: (r["line_no"], r["b"], r["line"]) for r in rows.collect()}
+    assert got["1"] == (2, "x\ny", '1,"x\ny"') and got["2"] == (4, "z", "2,z")
+    assert set(got) == {"1", "2"}
+    assert [(r["line_no"], r["line"][-4:]) for r in bad.collect()] == [(5, "\n4,w")]
+    rows, bad = csvsrc.bind_fields(csvsrc.read_csv_records(spark, folder), ["a", "b", "c"])
+    assert rows.count() == 0 and sorted(r["line_no"] for r in bad.collect()) == [2, 4, 5]
+
+
+def test_cleaned_csv_keeps_carriage_returns_in_quotes(spark):
+    folder = new_run_dir(spark, "test_cr").replace("file:", "")
+    fields = [""] * 27
+    fields[0], fields[1], fields[19] = "7", "1", '"one\rtwo"'
+    _write(f"{folder}/a.csv", (",".join(fields) + "\n").encode())
+    assert csvsrc.read_cleaned_csv(spark, folder).first()["text"] == "one\rtwo"
