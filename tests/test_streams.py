@@ -141,3 +141,23 @@ def test_hashtag_windows_count_every_message(spark):
         F.window("timestamp", "10 minutes").start.alias("w"), F.explode("hashtags").alias("h")
     ).groupBy("w", "h").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == want
+
+
+def test_access_log_stream_survives_a_first_batch_of_junk(spark, sf001):
+    import datetime as dt
+
+    from plover.tables import read_table
+
+    run = new_run_dir(spark, "test_junk")
+    good = '10.0.0.1 - - [03/Mar/2026:10:00:00 +0000] "GET /a HTTP/1.1" 200 5 "-" "curl/8"'
+    at = dt.datetime(2026, 3, 3, 10)
+    # The third batch ships the good line again, as after a restart of the shipper.
+    for i, messages in enumerate([["junk"], [good], [good, "junk"]]):
+        rows = [("h", "f", k if m == good else 90 + k, at, m) for k, m in enumerate(messages)]
+        spark.createDataFrame(rows, sources.ACCESS_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run}/source")
+        stream = sources.file_stream(spark, f"{run}/source", sources.ACCESS_LINE_SCHEMA)
+        q = jobs.start_access_log_enrich(stream, f"{run}/out", f"{run}/cp", read_table(spark, sf001, "agent_patterns"), read_table(spark, sf001, "ip_blocks"))
+        q.processAllAvailable()
+        q.stop()
+    events = spark.read.parquet(f"{run}/out/events").collect()
+    assert [(r["remote_ip"], r["batch"]) for r in events] == [("10.0.0.1", 1)]
