@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from plover.functions.net import locality, with_address
 from plover.functions.tcp import flag_label, flag_names
 from plover.operators.lookups import dictionary_lookup, with_blocks_per_row
 from plover.operators.ranking import broadcast_if_small, top_n
+from plover.tables import stored
 
 TAG_IP_VERSION = "__netflow_ip_version_not_recognized"
 TAG_DIRECTION = "__netflow_direction_not_recognized"
@@ -75,22 +78,24 @@ def with_locality(norm: DataFrame) -> DataFrame:
     out = out.withColumn("src_locality", locality(F.col("src_addr"), F.col("_src_ip"))).withColumn(
         "dst_locality", locality(F.col("dst_addr"), F.col("_dst_ip"))
     )
+    return out.withColumn("flow_locality", _flow_locality()).drop("_src_ip", "_dst_ip")
+
+
+def _flow_locality() -> Column:
     s, d = F.col("src_locality"), F.col("dst_locality")
-    flow = F.when(s.isNull() & d.isNull(), F.lit(None).cast("string")).when(
-        (s == "public") | (d == "public"), F.lit("public")
-    ).otherwise(F.lit("private"))
-    return out.withColumn("flow_locality", flow).drop("_src_ip", "_dst_ip")
+    return F.when(s.isNull() & d.isNull(), F.lit(None).cast("string")).when(
+        (s == "public") | (d == "public"), F.lit("public")).otherwise(F.lit("private"))
 
 
 def with_protocol_name(norm: DataFrame, codes: DataFrame) -> DataFrame:
     return dictionary_lookup(norm, "protocol", codes, "code", "label", "protocol_name")
 
 
-def with_service_names(df: DataFrame, services: DataFrame) -> DataFrame:
-    """Add src_port_name and dst_port_name ('TCP/80 (http)' or 'TCP/8443')."""
+def with_service_names(df: DataFrame, services: DataFrame, ends: Sequence[str] = ("src", "dst")) -> DataFrame:
+    """Add the port names of both ends, or of ``ends`` ('TCP/80 (http)' or 'TCP/8443')."""
     svc = broadcast_if_small(services.select("protocol", "port", "service").distinct())
     out = df
-    for end in ("src", "dst"):
+    for end in ends:
         s = svc.select(F.col("protocol").alias("_sp"), F.col("port").alias("_pp"), F.col("service").alias("_svc"))
         out = out.join(s, (out["protocol"] == s["_sp"]) & (out[f"{end}_port"] == s["_pp"]), "left")
         named = F.concat(
@@ -119,23 +124,20 @@ def _as_text(org: Column, asn: Column) -> Column:
     )
 
 
-def with_blocks(df: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add both ends' locality and containing block (country, city, asn, as_org).
+def with_blocks(df: DataFrame, blocks: DataFrame,
+                columns: Sequence[str] = ("country", "city", "latitude", "longitude", "asn", "as_org")) -> DataFrame:
+    """Add both ends' locality and ``columns`` of their containing blocks, as ``_src_country`` and so on.
 
     Each end is looked up per row against the broadcast block dictionary, so the
     flow table is not shuffled (see ``with_blocks_per_row``).
     """
-    cols = ["country", "city", "asn", "as_org"]
-    out = with_blocks_per_row(df, "src_addr", blocks, "_src_", cols)
-    out = with_blocks_per_row(out, "dst_addr", blocks, "_dst_", cols)
+    out = with_blocks_per_row(df, "src_addr", blocks, "_src_", list(columns))
+    out = with_blocks_per_row(out, "dst_addr", blocks, "_dst_", list(columns))
     for end in ("src", "dst"):
         loc = F.when(F.col(f"{end}_addr").isNull(), F.lit(None).cast("string")).when(
             F.col(f"_{end}_private"), F.lit("private")).otherwise(F.lit("public"))
         out = out.withColumn(f"{end}_locality", loc).drop(f"_{end}_private")
-    s, d = F.col("src_locality"), F.col("dst_locality")
-    flow = F.when(s.isNull() & d.isNull(), F.lit(None).cast("string")).when(
-        (s == "public") | (d == "public"), F.lit("public")).otherwise(F.lit("private"))
-    return out.withColumn("flow_locality", flow)
+    return out.withColumn("flow_locality", _flow_locality())
 
 
 def with_as_labels(df: DataFrame) -> DataFrame:
@@ -155,17 +157,36 @@ ENRICHED_COLUMNS = [
     "src_locality", "dst_locality", "flow_locality", "geo_country", "geo_city", "src_as", "dst_as", "tags",
 ]
 
+# What the flow end that a flow is placed by (the public one, the source first) gives.
+_GEO = {"geo_country": "country", "geo_city": "city", "geo_latitude": "latitude", "geo_longitude": "longitude"}
+
 
-def enrich(flows: DataFrame, blocks: DataFrame, services: DataFrame, codes: DataFrame) -> DataFrame:
-    """Raw flow records to enriched flow events, one per record."""
-    norm = normalize(flows)
-    named = with_service_names(with_protocol_name(norm, codes), services)
-    ev = with_as_labels(with_blocks(with_flag_label(named), blocks))
-    src_pub = F.col("src_locality") == "public"
-    dst_pub = F.col("dst_locality") == "public"
-    ev = ev.withColumn("geo_country", F.when(src_pub, F.col("_src_country")).when(dst_pub, F.col("_dst_country")))
-    ev = ev.withColumn("geo_city", F.when(src_pub, F.col("_src_city")).when(dst_pub, F.col("_dst_city")))
-    return ev.select(*ENRICHED_COLUMNS)
+def enrich(flows: DataFrame, blocks: DataFrame, services: DataFrame, codes: DataFrame,
+           columns: Sequence[str] = ENRICHED_COLUMNS) -> DataFrame:
+    """Raw flow records to flow events, one per record, with the wanted ``columns``.
+
+    Only the lookups that these columns need are done.
+    """
+    ev = normalize(flows)
+    ends = [e for e in ("src", "dst") if f"{e}_port_name" in columns]
+    if ends or "protocol_name" in columns:
+        ev = with_protocol_name(ev, codes)
+    if ends:
+        ev = with_service_names(ev, services, ends)
+    if "tcp_flags_label" in columns or "tcp_flag_tags" in columns:
+        ev = with_flag_label(ev)
+    geo = [c for c in _GEO if c in columns]
+    owner = "src_as" in columns or "dst_as" in columns
+    if geo or owner:
+        ev = with_blocks(ev, blocks, [_GEO[c] for c in geo] + (["asn", "as_org"] if owner else []))
+        src_pub, dst_pub = F.col("src_locality") == "public", F.col("dst_locality") == "public"
+        ev = ev.select("*", *[F.when(src_pub, F.col(f"_src_{_GEO[c]}")).when(dst_pub, F.col(f"_dst_{_GEO[c]}")).alias(c)
+                              for c in geo])
+        if owner:
+            ev = with_as_labels(ev)
+    elif any(c.endswith("_locality") for c in columns):
+        ev = with_locality(ev)
+    return ev.select(*columns)
 
 
 def _bytes(c: str = "bytes") -> Column:
@@ -179,29 +200,31 @@ def top_by_sum(ev: DataFrame, key: str, n: int, extra: dict[str, Column] | None
     return top_n(g, [F.col("bytes").desc(), F.col(key)], n)
 
 
-def rate_series(norm: DataFrame, n: int = 10, interval_seconds: int = 3600) -> DataFrame:
-    """Per-second byte rate of the top ``n`` protocol names per hour, gap-filled.
+def rate_series(flows: DataFrame, series_col: str = "protocol_name", n: int = 10,
+                interval_seconds: int = 3600) -> DataFrame:
+    """Per-second byte rate of the top ``n`` values of ``series_col`` per hour, gap-filled.
 
-    The flow table is aggregated once, to bytes per (protocol name, bucket);
-    series, bucket range and grid all come from that small result.  The grid
-    runs from the first to the last bucket holding any event; the first two
+    The flow table is aggregated once, to bytes per (series, bucket), and that
+    small result is stored; series, bucket range and grid all come from it.  The
+    grid runs from the first to the last bucket holding any event; the first two
     buckets and the last are left out as incomplete.
     """
     step = F.expr(f"INTERVAL {interval_seconds} SECONDS")
-    per = (
-        norm.where(F.col("event_ts").isNotNull())
-        .groupBy("protocol_name", F.window("event_ts", f"{interval_seconds} seconds").start.alias("bucket_start"))
+    per = stored(
+        flows.where(F.col("event_ts").isNotNull())
+        .groupBy(series_col, F.window("event_ts", f"{interval_seconds} seconds").start.alias("bucket_start"))
         .agg(F.sum(_bytes()).alias("_bytes"))
     )
-    totals = per.where(F.col("protocol_name").isNotNull()).groupBy("protocol_name").agg(F.sum("_bytes").alias("_total"))
-    series = top_n(totals, [F.col("_total").desc(), F.col("protocol_name")], n).select("protocol_name")
+    named = per.where(F.col(series_col).isNotNull())
+    totals = named.groupBy(series_col).agg(F.sum("_bytes").alias("_total"))
+    series = top_n(totals, [F.col("_total").desc(), F.col(series_col)], n).select(series_col)
     bounds = per.agg(F.struct(F.min("bucket_start").alias("lo"), F.max("bucket_start").alias("hi")).alias("b"))
     b = bounds.select("b").scalar()
-    grid = series.select("protocol_name", F.explode(F.sequence(b["lo"], b["hi"], step)).alias("bucket_start"))
-    out = grid.join(per.where(F.col("protocol_name").isNotNull()), ["protocol_name", "bucket_start"], "left")
+    grid = series.select(series_col, F.explode(F.sequence(b["lo"], b["hi"], step)).alias("bucket_start"))
+    out = grid.join(named, [series_col, "bucket_start"], "left")
     lo2 = b["lo"] + F.expr(f"INTERVAL {2 * interval_seconds} SECONDS")
     return out.where((F.col("bucket_start") >= lo2) & (F.col("bucket_start") < b["hi"])).select(
-        "protocol_name", "bucket_start",
+        series_col, "bucket_start",
         F.greatest(F.coalesce(F.col("_bytes"), F.lit(0)) / F.lit(float(interval_seconds)), F.lit(0.0)).alias(
             "bytes_per_second"),
     )

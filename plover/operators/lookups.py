@@ -1,9 +1,8 @@
 """Lookups against fixed dictionaries: codes, services, address blocks, user agents.
 
 Dictionaries are small and fixed, so they are broadcast behind a size check.
-Lookups on a large column (addresses, user agents) run once per distinct value
-and are joined back, which keeps the expensive work proportional to the number
-of distinct values rather than the number of events.
+Events are looked up row by row, so a popular address or agent never gathers
+its events in one task.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plover.functions.net import is_private, with_address
+from plover.operators.plan import fence
 from plover.operators.ranking import broadcast_if_small
 
 BLOCK_COLUMNS = ["country_code", "country", "city", "latitude", "longitude", "asn", "as_org"]
@@ -30,59 +30,37 @@ def dictionary_lookup(df: DataFrame, col: str, table: DataFrame, code: str, labe
 
 
 def blocks_by_prefix(blocks: DataFrame) -> DataFrame:
-    """Address blocks keyed by (family, prefix length, leading bits)."""
+    """Address blocks keyed by (family, prefix length, leading bits), one per network.
+
+    Of a network listed more than once the smallest block_id counts.
+    """
     plen = F.substring_index("network", "/", -1).try_cast("int")
     nets = with_address(blocks.withColumn("_addr", F.substring_index("network", "/", 1)), "_addr", "_net")
-    return (
-        nets.select("block_id", "_net", plen.alias("_len"), *BLOCK_COLUMNS)
-        .where(F.col("_net").isNotNull() & F.col("_len").isNotNull())
-        .select(
-            F.col("_net.family").alias("_family"),
-            F.col("_len"),
-            F.expr("substring(_net.bits, 1, _len)").alias("_key"),
-            "block_id",
-            *BLOCK_COLUMNS,
-        )
-    )
-
+    keyed = nets.withColumn("_len", plen).where(F.col("_net").isNotNull() & F.col("_len").isNotNull())
+    first = F.min_by(F.struct(*BLOCK_COLUMNS), "block_id")
+    return keyed.groupBy(
+        F.col("_net.family").alias("_family"), "_len", F.expr("substring(_net.bits, 1, _len)").alias("_key"),
+    ).agg(first.alias("_block"))
 
-BLOCKS_BROADCAST_MAX_ROWS = 2_000_000
 
-
-def _keyed_blocks(blocks: DataFrame, max_rows: int = BLOCKS_BROADCAST_MAX_ROWS
-                  ) -> tuple[DataFrame, dict[int, list[int]], bool]:
-    """Blocks keyed by prefix (cached: a fixed dictionary), the prefix lengths per
-    family, and whether the dictionary is small enough to broadcast.
-
-    One small aggregate gives both the lengths and the dictionary size.
-    """
+def _keyed_blocks(blocks: DataFrame) -> tuple[DataFrame, dict[int, list[int]]]:
+    """Blocks keyed by prefix (cached: a fixed dictionary) and the prefix lengths of each family."""
     keyed = blocks_by_prefix(blocks).cache()
     lengths: dict[int, list[int]] = {4: [], 6: []}
-    total = 0
-    for r in keyed.groupBy("_family", "_len").count().collect():
+    for r in keyed.select("_family", "_len").distinct().collect():
         lengths[r["_family"]].append(r["_len"])
-        total += r["count"]
-    small = total <= max_rows
-    return (F.broadcast(keyed) if small else keyed), lengths, small
+    return keyed, lengths
 
 
 def with_blocks_per_row(df: DataFrame, addr_col: str, blocks: DataFrame, prefix: str,
                         columns: list[str] = BLOCK_COLUMNS) -> DataFrame:
     """Add ``<prefix>private`` and ``<prefix><column>`` of the block holding each row's address.
 
-    With a dictionary of bounded size this is one broadcast hash join per
-    prefix length present (a handful), probed with the row's leading address
-    bits, so the event table is never shuffled.  The most specific match wins.
-    A dictionary beyond the bound falls back to resolving distinct addresses and
-    joining back.
+    This is one equi-join per prefix length present (a handful) on the row's
+    leading address bits; the most specific match wins.  Blocks of a length that
+    are small in bytes are broadcast, so the event table is not shuffled.
     """
-    keyed, lengths, small = _keyed_blocks(blocks)
-    if not small:
-        facts = address_facts(df, addr_col, blocks).select(
-            F.col(addr_col).alias(f"{prefix}addr"), F.col("_private").alias(f"{prefix}private"),
-            *[F.col(c).alias(prefix + c) for c in columns])
-        out = df.join(facts, df[addr_col] == facts[f"{prefix}addr"], "left").drop(f"{prefix}addr")
-        return out.withColumn(f"{prefix}private", F.coalesce(F.col(f"{prefix}private"), F.lit(False)))
+    keyed, lengths = _keyed_blocks(blocks)
     ip = f"{prefix}ip"
     out = with_address(df, addr_col, ip)
     out = out.withColumn(f"{prefix}private", F.coalesce(is_private(F.col(ip)), F.lit(False)))
@@ -91,12 +69,13 @@ def with_blocks_per_row(df: DataFrame, addr_col: str, blocks: DataFrame, prefix:
         for n in sorted(lengths[fam], reverse=True):
             tag = f"{prefix}b{fam}_{n}"
             part = keyed.where((F.col("_family") == fam) & (F.col("_len") == n)).select(
-                F.col("_key").alias(f"{tag}_key"), F.struct(*columns).alias(tag))
+                F.col("_key").alias(f"{tag}_key"), F.struct(*[f"_block.{c}" for c in columns]).alias(tag))
             cond = (F.col(f"{ip}.family") == fam) & (F.expr(f"substring({ip}.bits, 1, {n})") == F.col(f"{tag}_key"))
-            out = out.join(F.broadcast(part), cond, "left").drop(f"{tag}_key")
+            out = out.join(broadcast_if_small(part), cond, "left").drop(f"{tag}_key")
             found.append(tag)
-    block = F.coalesce(*[F.col(t) for t in found]) if found else F.lit(None)
-    out = out.withColumn(f"{prefix}block", block).drop(*found, ip)
+    if not found:
+        return out.select("*", *[F.lit(None).cast(blocks.schema[c].dataType).alias(prefix + c) for c in columns]).drop(ip)
+    out = out.withColumn(f"{prefix}block", F.coalesce(*[F.col(t) for t in found])).drop(*found, ip)
     return out.select("*", *[F.col(f"{prefix}block")[c].alias(prefix + c) for c in columns]).drop(f"{prefix}block")
 
 
@@ -108,7 +87,7 @@ def address_facts(addresses: DataFrame, addr_col: str, blocks: DataFrame) -> Dat
     length that occurs among the blocks (at most 33 + 129 lengths, read from the
     dictionary); the most specific block wins should blocks ever overlap.
     """
-    keyed, lengths, _ = _keyed_blocks(blocks)
+    keyed, lengths = _keyed_blocks(blocks)
     distinct = addresses.select(addr_col).where(F.col(addr_col).isNotNull()).distinct()
     parsed = with_address(distinct, addr_col, "_ip").withColumn(
         "_private", F.coalesce(is_private(F.col("_ip")), F.lit(False)))
@@ -118,7 +97,7 @@ def address_facts(addresses: DataFrame, addr_col: str, blocks: DataFrame) -> Dat
         addr_col, F.col("_ip.family").alias("_family"), F.explode(by_family).alias("_len"),
         F.col("_ip.bits").alias("_bits"),
     ).where(F.col("_len") >= 0).withColumn("_key", F.expr("substring(_bits, 1, _len)")).drop("_bits")
-    best = F.max_by(F.struct(*BLOCK_COLUMNS), F.struct(F.col("_len"), -F.col("block_id")))
+    best = F.max_by("_block", "_len")
     found = cand.join(keyed, ["_family", "_len", "_key"]).groupBy(addr_col).agg(best.alias("_b"))
     out = parsed.select(addr_col, "_private").join(found, addr_col, "left")
     return out.select(addr_col, "_private", *[F.col("_b")[c].alias(c) for c in BLOCK_COLUMNS])
@@ -138,37 +117,38 @@ def _group_count(pattern: str) -> int:
 
 
 AGENT_KINDS = ["browser", "os", "device"]
+AGENT_COLUMNS = ["browser", "browser_major", "os", "os_major", "device"]
 
 
-def agent_rule_columns(rules: DataFrame, agent: Column) -> dict[str, Column]:
-    """Per kind, the winning rule's name ('Other' if none) and group 1 (the major version).
+def with_agents(df: DataFrame, agent_col: str, rules: DataFrame, columns: list[str] = AGENT_COLUMNS) -> DataFrame:
+    """Add ``columns``: browser, os and device of each row's agent, with major versions.
 
-    The rule table is a fixed dictionary; it becomes one ordered
-    chain of regular-expression tests per kind, evaluated inside the JVM.
+    The first matching rule of a kind gives the name ('Other' if none matches)
+    and its group 1 the major version; all are null for a null agent.  The rule
+    table is a fixed dictionary and becomes one ordered chain of tests per kind,
+    so rows are neither shuffled nor joined.
     """
-    rows = rules.select("rule_id", "priority", "kind", "pattern", "name").collect()
-    rows = sorted(rows, key=lambda r: (r["priority"], r["rule_id"]))
-    out: dict[str, Column] = {}
-    for kind in AGENT_KINDS:
-        name: Column = F.lit("Other")
-        major: Column = F.lit(None).cast("string")
-        for r in reversed([r for r in rows if r["kind"] == kind]):
-            hit = agent.rlike(r["pattern"])
-            name = F.when(hit, F.lit(r["name"])).otherwise(name)
-            grp = F.regexp_extract(agent, r["pattern"], 1) if _group_count(r["pattern"]) >= 1 else F.lit(None)
-            major = F.when(hit, grp.cast("string")).otherwise(major)
-        out[kind] = name
-        out[kind + "_major"] = major
-    return out
+    rows = sorted(rules.select("rule_id", "priority", "kind", "pattern", "name").collect(),
+                  key=lambda r: (r["priority"], r["rule_id"]))
+    agent = F.col(agent_col)
+    kinds = [k for k in AGENT_KINDS if k in columns or f"{k}_major" in columns]
+
+    def found(name: str | None, major: Column) -> Column:
+        return F.struct(F.lit(name).cast("string").alias("name"), major.cast("string").alias("major"))
+
+    out = df
+    for kind in kinds:
+        rule = F.when(agent.isNull(), found(None, F.lit(None)))
+        for r in rows:
+            if r["kind"] == kind:
+                major = F.regexp_extract(agent, r["pattern"], 1) if _group_count(r["pattern"]) else F.lit(None)
+                rule = rule.when(agent.rlike(r["pattern"]), found(r["name"], major))
+        out = out.withColumn(f"_{kind}", rule.otherwise(found("Other", F.lit(None))))
+    fields = [F.col(f"_{c.removesuffix('_major')}")["major" if c.endswith("_major") else "name"].alias(c) for c in columns]
+    return fence(out).select("*", *fields).drop(*[f"_{k}" for k in kinds])
 
 
 def user_agents(agents: DataFrame, agent_col: str, rules: DataFrame) -> DataFrame:
     """One row per distinct non-null agent: browser, os and device with major versions."""
     distinct = agents.select(agent_col).where(F.col(agent_col).isNotNull()).distinct()
-    c = agent_rule_columns(rules, F.col(agent_col))
-    return distinct.select(
-        agent_col,
-        c["browser"].alias("browser"), c["browser_major"].alias("browser_major"),
-        c["os"].alias("os"), c["os_major"].alias("os_major"),
-        c["device"].alias("device"),
-    )
+    return with_agents(distinct, agent_col, rules)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plover.functions.text import place_words
+from plover.operators.plan import join_resolved
 from plover.operators.ranking import broadcast_if_small
 
 MAX_PHRASE_WORDS = 3
@@ -54,7 +55,7 @@ def resolve_countries(df: DataFrame, loc_col: str, places: DataFrame) -> DataFra
 def location_country(df: DataFrame, loc_col: str, places: DataFrame, out_col: str = "country") -> DataFrame:
     """``df`` with ``out_col``: the resolved country of ``loc_col``, '' when none."""
     resolved = resolve_countries(df, loc_col, places).withColumnRenamed("country", "_resolved")
-    return df.join(resolved, loc_col, "left").withColumn(out_col, F.coalesce("_resolved", F.lit(""))).drop(
+    return join_resolved(df, resolved, loc_col).withColumn(out_col, F.coalesce("_resolved", F.lit(""))).drop(
         "_resolved"
     )
 
@@ -91,7 +92,7 @@ def place_context(df: DataFrame, loc_col: str, places: DataFrame) -> DataFrame:
         F.col("regions").alias("_regions"),
         F.col("cities").alias("_cities"),
     )
-    out = df.join(ctx, loc_col, "left")
+    out = join_resolved(df, ctx, loc_col)
     return (
         out.withColumn("countries", F.coalesce("_countries", empty))
         .withColumn("regions", F.coalesce("_regions", empty))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 # Dictionaries up to this size are broadcast; larger ones are joined by shuffle.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-BROADCAST_MAX_ROWS = 2_000_000
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
@@ -28,20 +27,15 @@ def estimated_bytes(df: DataFrame) -> int | None:
     return None if size >= (1 << 62) else size
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES,
-                       max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast when its size is known to be small.
 
     Used for lookup dictionaries.  The size comes from the plan's statistics
-    (file sizes, no job); only when those are unknown are the rows counted.
-    Beyond the bound the DataFrame is returned unmarked and Spark (with AQE)
-    picks a shuffle join instead.
+    (file sizes, no job).  When it is unknown or beyond the bound the DataFrame is
+    returned unmarked, and Spark (with AQE) picks the join from actual sizes.
     """
     size = estimated_bytes(df)
-    if size is not None:
-        return F.broadcast(df) if size <= max_bytes else df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if size is not None and size <= max_bytes else df
 
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int, rank_col: str = "rank") -> DataFrame:

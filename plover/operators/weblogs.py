@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plover.functions.logtime import log_time
 from plover.functions.utc import utc_date
-from plover.operators.lookups import user_agents, with_blocks_per_row
+from plover.operators.lookups import AGENT_COLUMNS, with_agents, with_blocks_per_row
 from plover.operators.ranking import nested_top_n, top_n, top_n_per_group
 
 _T = r"[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}"
@@ -79,7 +81,11 @@ def parse_lines(lines: DataFrame, msg_col: str = "message") -> DataFrame:
 
 def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(parsed lines, quarantine rows with host, source, offset and reason)."""
-    p = parse_lines(lines)
+    return split_parsed(parse_lines(lines))
+
+
+def split_parsed(p: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same from the output of ``parse_lines``, which a job that uses both parts stores first."""
     good = p.where(F.col("_pattern").isNotNull()).drop("_pattern")
     reason = F.when(F.col("message").isNull() | (F.trim("message") == ""), F.lit("empty_line")).otherwise(
         F.lit("no_pattern_match"))
@@ -96,27 +102,41 @@ EVENT_COLUMNS = [
 LINE_KEY = ["host", "source", "offset"]
 
 
-def first_reads(parsed: DataFrame) -> DataFrame:
-    """One row per (host, source, offset): the earliest read of each shipped line."""
-    cols = parsed.columns
-    first = F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(F.col("read_ts"), F.col("message")))
-    return parsed.groupBy(*LINE_KEY).agg(first.alias("_f")).select(*[F.col("_f")[c].alias(c) for c in cols])
+def first_reads(parsed: DataFrame, columns: Sequence[str] = PARSED_COLUMNS) -> DataFrame:
+    """``columns`` of the earliest read of each shipped line (host, source, offset)."""
+    carried = [c for c in columns if c not in LINE_KEY]
+    first = parsed.groupBy(*LINE_KEY).agg(F.min(F.struct("read_ts", *carried)).alias("_f"))
+    return first.select(*LINE_KEY, *[F.col("_f")[c].alias(c) for c in carried])
+
 
+PLACE_COLUMNS = ["country", "city", "latitude", "longitude"]
 
-def enrich(parsed: DataFrame, rules: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Parsed lines (one read each) to events with time, agent and client place."""
-    agents = user_agents(parsed, "agent", rules)
-    ev = parsed.withColumn("event_ts", log_time(F.col("raw_time"))).join(agents, "agent", "left")
-    place = ["country", "city", "latitude", "longitude"]
-    ev = with_blocks_per_row(ev, "remote_ip", blocks, "_geo_", place)
-    ev = ev.select("*", *[F.when(~F.col("_geo_private"), F.col(f"_geo_{c}")).alias(c) for c in place])
-    return ev.select(*EVENT_COLUMNS)
+
+def enrich(parsed: DataFrame, rules: DataFrame, blocks: DataFrame,
+           columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+    """Parsed lines to events, one per shipped line, with the wanted ``columns``.
+
+    Only fields and lookups that these columns need are carried and done.
+    """
+    agent = [c for c in columns if c in AGENT_COLUMNS]
+    place = [c for c in columns if c in PLACE_COLUMNS]
+    fields = {c for c in columns if c in PARSED_COLUMNS}
+    fields |= {f for f, used in (("agent", agent), ("remote_ip", place), ("raw_time", "event_ts" in columns)) if used}
+    ev = first_reads(parsed, [c for c in PARSED_COLUMNS if c in fields])
+    if "event_ts" in columns:
+        ev = ev.withColumn("event_ts", log_time(F.col("raw_time")))
+    if agent:
+        ev = with_agents(ev, "agent", rules, agent)
+    if place:
+        ev = with_blocks_per_row(ev, "remote_ip", blocks, "_geo_", place)
+        ev = ev.select("*", *[F.when(~F.col("_geo_private"), F.col(f"_geo_{c}")).alias(c) for c in place])
+    return ev.select(*columns)
 
 
 def enrich_lines(lines: DataFrame, rules: DataFrame, blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Raw shipped lines to (events, quarantine)."""
     good, bad = split_lines(lines)
-    return enrich(first_reads(good), rules, blocks), bad
+    return enrich(good, rules, blocks), bad
 
 
 def route(ev: DataFrame) -> Column:

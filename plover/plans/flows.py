@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,11 +52,11 @@ def as_label(spark: SparkSession, root: str) -> DataFrame:
         "flow_id", "src_as", "dst_as")
 
 
-def flow_events(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched flow events, one per flow record."""
+def flow_events(spark: SparkSession, root: str, columns: Sequence[str] = flows.ENRICHED_COLUMNS) -> DataFrame:
+    """Flow events, one per flow record, enriched as far as ``columns`` need it."""
     return flows.enrich(
         _flows(spark, root), tables.read_table(spark, root, "ip_blocks"),
-        tables.read_table(spark, root, "service_ports"), _codes(spark, root),
+        tables.read_table(spark, root, "service_ports"), _codes(spark, root), columns,
     )
 
 
@@ -70,11 +72,12 @@ def write_flow_events(ev: DataFrame, path: str) -> None:
 
 
 def terms_top_n(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return flows.top_by_sum(flow_events(spark, root), "dst_port_name", n).select("rank", "dst_port_name", "bytes", "flows")
+    return flows.top_by_sum(flow_events(spark, root, ["dst_port_name", "bytes"]), "dst_port_name", n).select("rank", "dst_port_name", "bytes", "flows")
 
 
 def metrics_table(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    ev = flow_events(spark, root).where(F.col("src_addr").isNotNull() & F.col("dst_addr").isNotNull())
+    ev = flow_events(spark, root, ["src_addr", "dst_addr", "bytes", "packets"]).where(
+        F.col("src_addr").isNotNull() & F.col("dst_addr").isNotNull())
     pairs = ev.groupBy("src_addr", "dst_addr").agg(
         F.sum(F.coalesce("bytes", F.lit(0))).alias("bytes"),
         F.sum(F.coalesce("packets", F.lit(0))).alias("packets"),
@@ -89,18 +92,23 @@ def metrics_table(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 
 def rate_series(spark: SparkSession, root: str) -> DataFrame:
-    norm = flows.with_protocol_name(flow_normalize(spark, root), _codes(spark, root))
-    return flows.rate_series(norm)
+    return flows.rate_series(flow_events(spark, root, ["event_ts", "protocol_name", "bytes"]))
+
+
+def flow_service_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes per second of the 10 busiest destination services, hour by hour."""
+    return flows.rate_series(flow_events(spark, root, ["event_ts", "dst_port_name", "bytes"]), "dst_port_name")
 
 
 def flow_top_talkers(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     extra = {"packets": F.sum(F.coalesce("packets", F.lit(0))), "destinations": F.count_distinct("dst_addr")}
-    return flows.top_by_sum(flow_events(spark, root), "src_addr", n, extra).select(
+    return flows.top_by_sum(
+        flow_events(spark, root, ["src_addr", "dst_addr", "bytes", "packets"]), "src_addr", n, extra).select(
         "rank", "src_addr", "bytes", "packets", "flows", "destinations")
 
 
 def flow_as_traffic(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    ev = flow_events(spark, root)
+    ev = flow_events(spark, root, ["src_as", "dst_as", "bytes"])
     sides = []
     for side in ("src", "dst"):
         t = flows.top_by_sum(ev, f"{side}_as", n).select(
@@ -110,7 +118,9 @@ def flow_as_traffic(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
 
 
 def flow_country_traffic(spark: SparkSession, root: str) -> DataFrame:
-    ev = flow_events(spark, root).where(F.col("geo_country").isNotNull())
+    ev = flow_events(
+        spark, root, ["src_addr", "dst_addr", "src_locality", "geo_country", "bytes", "packets"],
+    ).where(F.col("geo_country").isNotNull())
     external = F.when(F.col("src_locality") == "public", F.col("src_addr")).otherwise(F.col("dst_addr"))
     return ev.groupBy("geo_country").agg(
         F.sum(F.coalesce("bytes", F.lit(0))).alias("bytes"),
@@ -121,19 +131,21 @@ def flow_country_traffic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flow_locality_bytes(spark: SparkSession, root: str) -> DataFrame:
-    ev = flow_events(spark, root).where(F.col("event_ts").isNotNull())
+    ev = flow_events(spark, root, ["event_ts", "flow_locality", "bytes"]).where(F.col("event_ts").isNotNull())
     return ev.groupBy(utc_date(F.col("event_ts")).alias("day"), "flow_locality").agg(
         F.sum(F.coalesce("bytes", F.lit(0))).alias("bytes"), F.count(F.lit(1)).alias("flows"))
 
 
 def flow_tcp_flags_top(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    ev = flow_events(spark, root).where((F.col("protocol") == 6) & F.col("tcp_flags_label").isNotNull())
+    ev = flow_events(spark, root, ["protocol", "tcp_flags_label", "bytes"]).where(
+        (F.col("protocol") == 6) & F.col("tcp_flags_label").isNotNull())
     g = ev.groupBy("tcp_flags_label").agg(F.count(F.lit(1)).alias("flows"), F.sum(F.coalesce("bytes", F.lit(0))).alias("bytes"))
     return top_n(g, [F.col("flows").desc(), F.col("tcp_flags_label")], n).select("rank", "tcp_flags_label", "flows", "bytes")
 
 
 def flow_unique_sources_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    ev = flow_events(spark, root).where(F.col("event_ts").isNotNull() & F.col("src_addr").isNotNull())
+    ev = flow_events(spark, root, ["event_ts", "src_addr"]).where(
+        F.col("event_ts").isNotNull() & F.col("src_addr").isNotNull())
     return ev.groupBy(utc_date(F.col("event_ts")).alias("day")).agg(
         F.approx_count_distinct("src_addr", rsd).cast("double").alias("sources_est"),
         F.count(F.lit(1)).alias("flows"))

@@ -25,8 +25,9 @@ from plover.sinks.channel import channel_publish
 from plover.sinks.quarantine import write_quarantine
 
 
-def _topic(spark: SparkSession, root: str) -> DataFrame:
-    return tables.read_table(spark, root, "tweet_messages", spread=True)
+def _topic(spark: SparkSession, root: str, parsed: bool = True) -> DataFrame:
+    """Messages of the tweet topic; those to be parsed are spread over all cores first."""
+    return tables.read_table(spark, root, "tweet_messages", spread=parsed)
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +219,7 @@ def entity_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def blob_convert(spark: SparkSession, root: str) -> DataFrame:
-    topic = _topic(spark, root)
+    topic = _topic(spark, root, parsed=False)
     return topic.select(
         "partition", "offset",
         F.octet_length("value").cast("int").alias("n_bytes"),
@@ -228,7 +229,7 @@ def blob_convert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def time_histogram(spark: SparkSession, root: str, interval: str = "1 hour") -> DataFrame:
-    topic = _topic(spark, root)
+    topic = _topic(spark, root, parsed=False)
     return (
         topic.groupBy(F.window("timestamp", interval).start.alias("bucket_start"))
         .agg(F.count(F.lit(1)).alias("messages"))
@@ -237,7 +238,7 @@ def time_histogram(spark: SparkSession, root: str, interval: str = "1 hour") ->
 
 def time_range_filter(spark: SparkSession, root: str, start: str = "2026-03-08 00:00:00",
                       end: str = "2026-03-09 00:00:00") -> DataFrame:
-    topic = _topic(spark, root)
+    topic = _topic(spark, root, parsed=False)
     ts = F.col("timestamp")
     return topic.where((ts >= utc_instant(start)) & (ts < utc_instant(end))).select(
         "partition", "offset", "timestamp", "value"

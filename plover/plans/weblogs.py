@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def parsed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def access_log_parse(spark: SparkSession, root: str) -> DataFrame:
     """Lines split into fields; lines matching neither pattern go to a quarantine."""
-    good, bad = weblogs.split_lines(_lines(spark, root))
+    good, bad = weblogs.split_parsed(tables.stored(weblogs.parse_lines(_lines(spark, root))))
     write_quarantine(bad, tables.new_run_dir(spark, "access_log_parse"))
     return good.select("host", "source", "offset", "read_ts", *weblogs.PARSED_COLUMNS)
 
@@ -52,18 +54,17 @@ def ip_geo_lookup(spark: SparkSession, root: str) -> DataFrame:
     return g.withColumnRenamed("remote_ip", "ip").select("ip", *lookups.BLOCK_COLUMNS)
 
 
-def web_events(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched web events, one per shipped line that parses."""
-    ev, _ = weblogs.enrich_lines(_lines(spark, root), _rules(spark, root), _blocks(spark, root))
-    return ev
+def web_events(spark: SparkSession, root: str, columns: Sequence[str] = weblogs.EVENT_COLUMNS) -> DataFrame:
+    """Web events, one per shipped line that parses, enriched as far as ``columns`` need it."""
+    return weblogs.enrich(parsed_lines(spark, root), _rules(spark, root), _blocks(spark, root), columns)
 
 
 def access_log_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Enriched events written per UTC day; unparsable lines quarantined."""
     run = tables.new_run_dir(spark, "access_log_enrich")
-    ev, bad = weblogs.enrich_lines(_lines(spark, root), _rules(spark, root), _blocks(spark, root))
+    good, bad = weblogs.split_parsed(tables.stored(weblogs.parse_lines(_lines(spark, root))))
     write_quarantine(bad, f"{run}/quarantine")
-    write_events_by_day(ev, f"{run}/events")
+    write_events_by_day(weblogs.enrich(good, _rules(spark, root), _blocks(spark, root)), f"{run}/events")
     return spark.read.parquet(f"{run}/events").select(*weblogs.EVENT_COLUMNS)
 
 
@@ -73,24 +74,25 @@ def write_events_by_day(ev: DataFrame, path: str) -> None:
 
 
 def conditional_route(spark: SparkSession, root: str) -> DataFrame:
-    ev = web_events(spark, root)
+    ev = web_events(spark, root, [*weblogs.LINE_KEY, "method", "url", "response_code", "browser"])
     return ev.select("host", "source", "offset", weblogs.route(ev).alias("route"))
 
 
 def latest_records(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
-    return weblogs.latest_events(web_events(spark, root), n)
+    return weblogs.latest_events(
+        web_events(spark, root, [*weblogs.LINE_KEY, "event_ts", "remote_ip", "method", "url", "response_code"]), n)
 
 
 def nested_terms(spark: SparkSession, root: str) -> DataFrame:
-    return weblogs.codes_of_top_urls(web_events(spark, root))
+    return weblogs.codes_of_top_urls(web_events(spark, root, ["url", "response_code"]))
 
 
 def time_histogram_by_term(spark: SparkSession, root: str) -> DataFrame:
-    return weblogs.codes_over_time(web_events(spark, root))
+    return weblogs.codes_over_time(web_events(spark, root, ["event_ts", "response_code"]))
 
 
 def geo_grid(spark: SparkSession, root: str, precision: int = 3) -> DataFrame:
-    ev = web_events(spark, root).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    ev = web_events(spark, root, ["remote_ip", "latitude", "longitude"]).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return with_geohash(ev, "latitude", "longitude", precision, "cell").groupBy("cell").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("remote_ip").alias("distinct_ips"))
 
@@ -110,36 +112,36 @@ def web_documents(ev: DataFrame) -> DataFrame:
 def index_sink_daily(spark: SparkSession, root: str) -> DataFrame:
     """Write events to per-day indexes twice; documents are replaced by id."""
     run = tables.new_run_dir(spark, "index_sink_daily")
-    docs = web_documents(web_events(spark, root))
+    docs = tables.stored(web_documents(web_events(spark, root)))
     index.write_index(docs, f"{run}/index")
     index.write_index(docs, f"{run}/index")
     return index.read_index(spark, f"{run}/index").select("index_name", "doc_id", "document")
 
 
 def web_browser_share(spark: SparkSession, root: str) -> DataFrame:
-    return weblogs.share_by_visitors(web_events(spark, root), "browser", "browser_major")
+    return weblogs.share_by_visitors(web_events(spark, root, ["remote_ip", "browser", "browser_major"]), "browser", "browser_major")
 
 
 def web_os_share(spark: SparkSession, root: str) -> DataFrame:
-    return weblogs.share_by_visitors(web_events(spark, root), "os", "os_major")
+    return weblogs.share_by_visitors(web_events(spark, root, ["remote_ip", "os", "os_major"]), "os", "os_major")
 
 
 def distinct_count_exact(spark: SparkSession, root: str) -> DataFrame:
-    return weblogs.daily_visitors(web_events(spark, root), exact=True)
+    return weblogs.daily_visitors(web_events(spark, root, ["event_ts", "remote_ip"]), exact=True)
 
 
 def distinct_count_approx(spark: SparkSession, root: str) -> DataFrame:
-    return weblogs.daily_visitors(web_events(spark, root), exact=False)
+    return weblogs.daily_visitors(web_events(spark, root, ["event_ts", "remote_ip"]), exact=False)
 
 
 def multi_index_union(spark: SparkSession, root: str) -> DataFrame:
     """Web events and flow events as one collection, duplicates kept, with each row's source."""
     from plover.plans.flows import flow_events
 
-    web = web_events(spark, root).select(
+    web = web_events(spark, root, ["event_ts", "remote_ip", "body_bytes", "country", "response_code"]).select(
         F.lit("weblogs").alias("source"), "event_ts", F.col("remote_ip").alias("address"),
         F.col("body_bytes").alias("bytes"), "country", "response_code")
-    fl = flow_events(spark, root).select(
+    fl = flow_events(spark, root, ["event_ts", "src_addr", "bytes", "geo_country", "protocol"]).select(
         F.lit("flows").alias("source"), "event_ts", F.col("src_addr").alias("address"), "bytes",
         F.col("geo_country").alias("country"), "protocol")
     return web.unionByName(fl, allowMissingColumns=True).select(
@@ -150,7 +152,7 @@ def web_device_share(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Devices by distinct visitors: the top ``n`` device names, with events."""
     from plover.operators.ranking import top_n
 
-    ev = web_events(spark, root).where(F.col("device").isNotNull())
+    ev = web_events(spark, root, ["remote_ip", "device"]).where(F.col("device").isNotNull())
     g = ev.groupBy("device").agg(F.count_distinct("remote_ip").alias("ips"), F.count(F.lit(1)).alias("events"))
     return top_n(g, [F.col("ips").desc(), F.col("device")], n).select("rank", "device", "ips", "events")
 

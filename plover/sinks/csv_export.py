@@ -39,27 +39,18 @@ def export_line(df: DataFrame) -> Column:
 
 
 def positions(df: DataFrame, order: str) -> DataFrame:
-    """``df`` with ``_pos``, the 1-based position of each row in ``order`` (unique values).
+    """``df`` with ``_pos``, the 1-based position of each row by ``order``, a column of unique integers.
 
-    Rows are cut into ranges of ``order`` at literal boundaries taken from
-    approximate quantiles, each range is counted (a small aggregate) and
-    numbered within itself, so no task ever holds more than about one range.
+    Rows are numbered within ranges of ``order``, which hold at most
+    ROWS_PER_RANGE rows as values are unique; the rows before each range come
+    from a small table with one row per range.
     """
-    total = df.count()
-    n = max(1, -(-total // ROWS_PER_RANGE))
-    bounds = df.approxQuantile(order, [i / n for i in range(1, n)], 0.0001) if n > 1 else []
-    rng = F.lit(0)
-    for b in sorted(set(bounds)):
-        rng = rng + (F.col(order) > F.lit(b)).cast("int")
-    ranged = df.withColumn("_range", rng)
-    sizes = sorted((r["_range"], r["count"]) for r in ranged.groupBy("_range").count().collect())
-    offsets, acc = [], 0
-    for rid, cnt in sizes:
-        offsets += [F.lit(rid), F.lit(acc)]
-        acc += cnt
-    offset = F.create_map(*offsets)[F.col("_range")]
+    ranged = df.withColumn("_range", F.floor(F.col(order) / ROWS_PER_RANGE))
+    before = F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")
+    starts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).select("_range", before.alias("_before"))
     local = F.row_number().over(Window.partitionBy("_range").orderBy(order))
-    return ranged.withColumn("_pos", offset + local).drop("_range")
+    return ranged.withColumn("_local", local).join(starts, "_range").withColumn(
+        "_pos", F.col("_before") + F.col("_local")).drop("_range", "_before", "_local")
 
 
 def export_lines(log: DataFrame, max_rows: int = 100_000) -> DataFrame:
