@@ -26,8 +26,8 @@ NORMALIZED_COLUMNS = [
 PORT_PROTOCOLS = [6, 17, 132, 33]
 
 
-def normalize(flows: DataFrame) -> DataFrame:
-    """Map v5 and v9 records onto one flow schema (see module docs of the fields)."""
+def normalize(flows: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+    """Map v5 and v9 records onto one flow schema, followed by the record's own ``kept`` columns."""
     v5 = F.col("version") == 5
     ipv = F.col("ip_protocol_version")
     has4 = F.col("ipv4_src_addr").isNotNull() | F.col("ipv4_dst_addr").isNotNull()
@@ -69,6 +69,7 @@ def normalize(flows: DataFrame) -> DataFrame:
         first("in_dst_mac", "out_dst_mac").alias("dst_mac"),
         first("src_vlan", "dst_vlan").alias("vlan"),
         tags.alias("tags"),
+        *kept,
     )
 
 
@@ -165,9 +166,10 @@ def enrich(flows: DataFrame, blocks: DataFrame, services: DataFrame, codes: Data
            columns: Sequence[str] = ENRICHED_COLUMNS) -> DataFrame:
     """Raw flow records to flow events, one per record, with the wanted ``columns``.
 
-    Only the lookups that these columns need are done.
+    Columns of the record itself are among those to choose from.  Only the
+    lookups that the columns need are done.
     """
-    ev = normalize(flows)
+    ev = normalize(flows, [c for c in columns if c in flows.columns and c not in NORMALIZED_COLUMNS])
     ends = [e for e in ("src", "dst") if f"{e}_port_name" in columns]
     if ends or "protocol_name" in columns:
         ev = with_protocol_name(ev, codes)

@@ -29,15 +29,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
-def join_resolved(df: DataFrame, resolved: DataFrame, key: str, salts: int = 16) -> DataFrame:
-    """Left-join ``resolved``, one row per non-empty value of ``key``, to rows among which values repeat heavily.
+def join_resolved(df: DataFrame, resolved: DataFrame, key: str, salts: int = 16,
+                  blank_matches: bool = False) -> DataFrame:
+    """Left-join ``resolved``, one row per value of ``key``, to rows among which values repeat heavily.
 
     Rows of one value are spread over ``salts`` tasks by a hash of their other
-    columns, each with its own copy of the resolved row.  Rows with a null or
-    empty value match nothing and spread over all tasks.
+    columns, each with its own copy of the resolved row.  Rows with a null value,
+    and unless ``blank_matches`` also those with an empty one, match nothing and
+    spread over all tasks.
     """
     plain = [f.name for f in df.schema if f.dataType.typeName() not in ("map", "variant")]
     h = F.xxhash64(*plain)
-    salt = F.when(F.col(key) != "", F.pmod(h, F.lit(salts))).otherwise(-1 - F.pmod(h, F.lit(1 << 40)))
+    known = F.col(key).isNotNull() if blank_matches else F.col(key) != ""
+    salt = F.when(known, F.pmod(h, F.lit(salts))).otherwise(-1 - F.pmod(h, F.lit(1 << 40)))
     copies = resolved.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
     return df.withColumn("_salt", salt).join(copies, [key, "_salt"], "left").drop("_salt")

@@ -178,3 +178,62 @@ def legacy_hashtag_tokens(table: DataFrame, clean: bool = False) -> DataFrame:
     if clean:
         exploded = exploded.select(_py2_unescape(F.col("_piece")).alias("_piece"))
     return exploded.groupBy(F.col("_piece").alias("token")).agg(F.count(F.lit(1)).alias("count"))
+
+
+def hashtag_pairs(table: DataFrame, tags_col: str = "hashtags") -> DataFrame:
+    """In how many tweets each pair of different tags occurs together; ``tag_a`` sorts before ``tag_b``.
+
+    Pairs are formed within one tweet's list, which a tweet's length bounds.
+    """
+    tags = F.array_sort(F.array_distinct(F.filter(tags_col, lambda t: t.isNotNull() & (t != ""))))
+    firsts = table.select(tags.alias("_tags")).where(F.size("_tags") > 1).select(
+        "_tags", F.posexplode("_tags").alias("_i", "tag_a"))
+    pairs = firsts.select("tag_a", F.explode(F.slice("_tags", F.col("_i") + 2, F.size("_tags"))).alias("tag_b"))
+    return pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("tweets"))
+
+
+def hourly_countries(good: DataFrame) -> DataFrame:
+    """Messages and distinct tweets per hour and country of decoded messages; blank countries are left out.
+
+    Messages are first counted per tweet, so a tweet sent over and over reaches
+    the second count as one row.
+    """
+    per_tweet = (
+        good.where(T.has_content("normalized_location"))
+        .groupBy(F.window("timestamp", "1 hour").start.alias("hour_start"), F.col("normalized_location").alias("country"),
+                 "unit_id")
+        .agg(F.count(F.lit(1)).alias("_sent"))
+    )
+    return per_tweet.groupBy("hour_start", "country").agg(
+        F.count(F.lit(1)).alias("tweets"), F.sum("_sent").alias("messages"))
+
+
+# Columns of the tweet file and those of the tweet table that hold them.
+_AUDITED = {"gender": "gender", "text": "tweet_text", "tweet_count": "tweet_count", "tweet_location": "tweet_location",
+            "user_timezone": "user_timezone"}
+
+
+def load_audit(records: DataFrame, table: DataFrame) -> DataFrame:
+    """Compare the last file line of each tweet id with its stored row: (unit_id, status, differing).
+
+    status is 'missing' (only in the file), 'extra' (only in the table), 'same'
+    or 'differs'; differing names the file columns whose values differ.  Null
+    and '' are equal; counts compare as numbers.
+    """
+    lines = latest_by_key(records.where(F.col("_unit_id") != ""), "_unit_id", ["row_no"]).withColumn(
+        "tweet_count", T.parse_integer("tweet_count"))
+    file = lines.select(F.col("_unit_id").alias("unit_id"), F.struct(*_AUDITED).alias("_file"))
+    stored = table.select("unit_id", F.struct(*_AUDITED.values()).alias("_stored"))
+
+    def value(side: str, column: str) -> Column:
+        v = F.col(side)[column]
+        return v if column == "tweet_count" else F.coalesce(v, F.lit(""))
+
+    differs = [F.when(~value("_file", f).eqNullSafe(value("_stored", t)), F.lit(f)) for f, t in _AUDITED.items()]
+    both = F.col("_file").isNotNull() & F.col("_stored").isNotNull()
+    out = file.join(stored, "unit_id", "full").select(
+        "unit_id", "_file", "_stored",
+        F.when(both, F.array_compact(F.array(*differs))).otherwise(F.array().cast("array<string>")).alias("differing"))
+    status = F.when(F.col("_stored").isNull(), "missing").when(F.col("_file").isNull(), "extra").when(
+        F.size("differing") > 0, "differs").otherwise("same")
+    return out.select("unit_id", status.alias("status"), "differing")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover import tables
-from plover.functions.utc import utc_date
+from plover.functions.utc import utc_date, utc_text
 from plover.operators import flows
 from plover.operators.ranking import top_n
+from plover.sinks import index
 
 
 def _flows(spark: SparkSession, root: str) -> DataFrame:
@@ -71,6 +72,58 @@ def write_flow_events(ev: DataFrame, path: str) -> None:
     ev.withColumn("day", utc_date(F.col("event_ts"))).write.mode("overwrite").partitionBy("day").parquet(path)
 
 
+_NETFLOW_FIELDS = [
+    *[c for c in flows.NORMALIZED_COLUMNS if c not in ("flow_id", "event_ts", "tags")],
+    "first_switched", "last_switched", "tcp_flag_tags", "protocol_name", "tcp_flags_label", "src_port_name",
+    "dst_port_name", "src_locality", "dst_locality", "flow_locality",
+]
+
+
+def flow_documents(ev: DataFrame) -> DataFrame:
+    """Nested search documents of flow events: one index per UTC day of receipt, the flow's id as id.
+
+    Null fields, empty lists and empty objects are left out.
+    """
+    def field(c: str) -> Column:
+        kind = ev.schema[c].dataType.typeName()
+        if kind == "timestamp":
+            return utc_text(F.col(c), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+        return F.when(F.size(c) > 0, F.col(c)) if kind == "array" else F.col(c)
+
+    def fields(**named: Column) -> Column:
+        """An object, or null when all of its fields are."""
+        return F.when(F.coalesce(*[c.cast("string") for c in named.values()]).isNotNull(),
+                      F.struct(*[c.alias(k) for k, c in named.items()]))
+
+    src_pub, dst_pub = F.col("src_locality") == "public", F.col("dst_locality") == "public"
+    document = F.struct(
+        field("received_ts").alias("@timestamp"),
+        F.col("exporter").alias("host"),
+        field("tags").alias("tags"),
+        F.struct(*[field(c).alias(c) for c in _NETFLOW_FIELDS]).alias("netflow"),
+        fields(autonomous_system=F.col("src_as")).alias("geoip_src"),
+        fields(autonomous_system=F.col("dst_as")).alias("geoip_dst"),
+        fields(country_name=F.col("geo_country"), city_name=F.col("geo_city"),
+               location=fields(lat=F.col("geo_latitude"), lon=F.col("geo_longitude")),
+               autonomous_system=F.when(src_pub, F.col("src_as")).when(dst_pub, F.col("dst_as"))).alias("geoip"),
+    )
+    return ev.select(
+        F.concat(F.lit("netflow-"), utc_text(F.col("received_ts"), "yyyy.MM.dd")).alias("index_name"),
+        F.col("flow_id").cast("string").alias("doc_id"),
+        F.to_json(document).alias("document"),
+    )
+
+
+def flow_documents_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Write nested flow documents to per-day indexes, replacing those with the same id."""
+    path = f"{tables.new_run_dir(spark, 'flow_documents_daily')}/index"
+    ev = flow_events(spark, root, [
+        "flow_id", "received_ts", "exporter", "tags", *_NETFLOW_FIELDS, "src_as", "dst_as", "geo_country", "geo_city",
+        "geo_latitude", "geo_longitude"])
+    index.write_index(flow_documents(ev), path)
+    return index.read_index(spark, path).select("index_name", "doc_id", "document")
+
+
 def terms_top_n(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return flows.top_by_sum(flow_events(spark, root, ["dst_port_name", "bytes"]), "dst_port_name", n).select("rank", "dst_port_name", "bytes", "flows")
 

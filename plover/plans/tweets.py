@@ -195,6 +195,22 @@ def hashtag_daily_top(spark: SparkSession, root: str) -> DataFrame:
     return tweets.daily_top_hashtags(good.select("timestamp", "hashtags"))
 
 
+def hashtag_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Tags used together, with the number of stored tweets that hold both."""
+    return tweets.hashtag_pairs(tweet_table(spark, root))
+
+
+def tweet_hourly_countries(spark: SparkSession, root: str) -> DataFrame:
+    """Tweets and messages per hour of broker time and country."""
+    good, _ = messages.split(_topic(spark, root))
+    return tweets.hourly_countries(good)
+
+
+def tweet_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Tweets of the file that the table lacks or holds with other values, and those only the table has."""
+    return tweets.load_audit(_records(spark, root), tweet_table(spark, root))
+
+
 def field_match(spark: SparkSession, root: str, terms: tuple[str, ...] = ("breaking", "katen")) -> DataFrame:
     """Stored tweets whose text has a whole word equal to one of ``terms``."""
     table = tweet_table(spark, root)
