@@ -14,6 +14,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 import xxhash
@@ -21,73 +22,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-_CHUNK = re.compile(" *[^ ]+| +")
+#: Runs from space to space, and the same cut between letters and other characters.
+_RUNS = re.compile(" *[^ ]+| +")
+_LETTERS_APART = re.compile(r" *[^\W\d_²³¹]+| *(?:[^\w ]+|[\d_²³¹]+)+| +")
 
 
 class Pieces:
     """Encoder and decoder for a BPE model with byte fallback and a space put before the text.
 
     No piece of such a model holds a space after another character, so runs
-    from space to space are encoded on their own; at most ``most`` of them are
-    remembered.
+    from space to space are encoded on their own, and cut between letters and
+    other characters if no piece of the model holds both.  At most ``most`` runs
+    are remembered.
     """
 
-    def __init__(self, path: str, dropout: float = 0.0, seed: int = 0, most: int = 500_000):
+    def __init__(self, path: str, dropout: float = 0.0, seed: int = 0, most: int = 1_000_000):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         ids = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         names = {i: model.id_to_piece(i) for i in ids}
         self.bytes = {int(names[i][3:5], 16): i for i in ids if model.is_byte(i)}
-        self.merges = {names[i].replace(SPACE, " "): (-model.get_score(i), i) for i in ids if not model.is_byte(i)}
-        self.spelt = {i: bytes([b]) for b, i in self.bytes.items()} | {i: p.encode() for p, (_, i) in self.merges.items()}
+        self.ids = {names[i].replace(SPACE, " "): i for i in ids if not model.is_byte(i)}
+        self.costs = {p: -model.get_score(i) for p, i in self.ids.items()}
+        self.spelt = {i: bytes([b]) for b, i in self.bytes.items()} | {i: p.encode() for p, i in self.ids.items()}
+        self.runs = _LETTERS_APART if all(_LETTERS_APART.fullmatch(p) for p in self.ids) else _RUNS
         self.seed, self.limit, self.most = seed, round(dropout * (1 << 32)), most
-        self.known: dict[tuple[int, str], bytes] = {}
+        self.known: dict[int, dict[str, bytes]] = {}
 
     def _merge(self, chunk: str, variant: int) -> bytes:
-        """Ids of a chunk; every merge that becomes possible joins the agenda once."""
-        n, merges = len(chunk), self.merges
-        after, before, stop = list(range(1, n + 1)), list(range(-1, n - 1)), list(range(1, n + 1))
-        agenda: list[tuple[float, int, int]] = []
-
-        def offer(a: int) -> None:
-            b = after[a] if a >= 0 else n
-            if b < n and (found := merges.get(chunk[a : stop[b]])):
-                heapq.heappush(agenda, (found[0], a, stop[b]))
-
-        for a in range(n - 1):
-            offer(a)
+        """Ids of a chunk; every merge that becomes possible joins the agenda."""
+        n, cost = len(chunk), self.costs.get
+        # A symbol's end by its start (0: taken in by another one), and the start of the symbol before it.
+        stop, before = [*range(1, n + 1), -1], list(range(-1, n))
+        agenda = [(c, a, a + 2) for a in range(n - 1) if (c := cost(chunk[a : a + 2])) is not None]
+        heapq.heapify(agenda)
         while agenda:
             _, a, end = heapq.heappop(agenda)
-            b = after[a] if stop[a] else n  # 0 marks what another merge has taken in
-            if b >= n or stop[b] != end:
+            b = stop[a]
+            if not b or stop[b] != end:
                 continue
             if self.limit and xxhash.xxh32_intdigest(f"{variant}:{a}:{end}:{chunk}", self.seed) < self.limit:
                 continue
-            after[a], stop[a], stop[b] = after[b], end, 0
-            if after[b] < n:
-                before[after[b]] = a
-            offer(a)
-            offer(before[a])
+            stop[a], stop[b], before[end] = end, 0, a
+            if end < n and (c := cost(chunk[a : stop[end]])) is not None:
+                heapq.heappush(agenda, (c, a, stop[end]))
+            if a and (c := cost(chunk[before[a] : end])) is not None:
+                heapq.heappush(agenda, (c, before[a], end))
         ids, a = array("i"), 0
         while a < n:
             piece = chunk[a : stop[a]]
-            found = merges.get(piece)
-            ids.extend([found[1]] if found else [self.bytes[x] for x in piece.encode("utf-8", "replace")])
-            a = after[a]
+            found = self.ids.get(piece)
+            ids.extend([self.bytes[x] for x in piece.encode("utf-8", "replace")] if found is None else [found])
+            a = stop[a]
         return ids.tobytes()
 
     def encode(self, text: str | None, variant: int = 0) -> array:
         """Ids of a whole text; a null text has none.  ``variant`` gives other segmentations under the same seed."""
-        out, known = array("i"), self.known
+        out = array("i")
         if text:
-            if len(known) > self.most:
-                known.clear()
-            parts = []
-            for chunk in _CHUNK.findall(" " + text):
-                ids = known.get((variant, chunk))
-                if ids is None:
-                    ids = known[variant, chunk] = self._merge(chunk, variant)
-                parts.append(ids)
-            out.frombytes(b"".join(parts))
+            if sum(map(len, self.known.values())) > self.most:
+                self.known.clear()
+            known = self.known.setdefault(variant, {})
+            chunks = self.runs.findall(" " + text)
+            for chunk in set(chunks).difference(known):
+                known[chunk] = self._merge(chunk, variant)
+            out.frombytes(b"".join(map(known.__getitem__, chunks)))
         return out
 
     def decode(self, ids) -> str:
@@ -112,7 +110,7 @@ def segment(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 1, va
         for batch in batches:
             ids = [None if t is None else pieces.encode(t, v) for t, v in zip(batch["text"], batch["variant"])]
             same = [None if t is None else pieces.decode(i) == t for t, i in zip(batch["text"], ids)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": ids, "restored": pd.array(same, "boolean")})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": [None if i is None else np.frombuffer(i, np.int32) for i in ids], "restored": pd.array(same, "boolean")})
 
     variant = F.pmod(F.xxhash64("doc_id"), F.lit(variants)).cast("int").alias("variant")
     return docs.select(F.col("doc_id").cast("long"), "text", variant).mapInPandas(encoded, "doc_id long, ids array<int>, restored boolean")
