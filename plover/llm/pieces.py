@@ -27,6 +27,22 @@ _RUNS = re.compile(" *[^ ]+| +")
 _LETTERS_APART = re.compile(r" *[^\W\d_²³¹]+| *(?:[^\w ]+|[\d_²³¹]+)+| +")
 
 
+#: Where a text may be cut between runs, and the characters that are cut into runs at a time.
+_CUT = re.compile("(?<! ) ")
+_SPAN = 500_000
+#: Documents whose ids are handed back at a time.
+_ROWS = 500
+
+
+def _spans(text: str) -> Iterator[str]:
+    """A text in parts of about ``_SPAN`` characters, so that a very long one is never all runs at once."""
+    start = 0
+    while cut := _CUT.search(text, start + _SPAN):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 class Pieces:
     """Encoder and decoder for a BPE model with byte fallback and a space put before the text.
 
@@ -36,7 +52,7 @@ class Pieces:
     are remembered.
     """
 
-    def __init__(self, path: str, dropout: float = 0.0, seed: int = 0, most: int = 1_000_000):
+    def __init__(self, path: str, dropout: float = 0.0, seed: int = 0, most: int = 600_000):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         ids = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         names = {i: model.id_to_piece(i) for i in ids}
@@ -78,11 +94,11 @@ class Pieces:
     def encode(self, text: str | None, variant: int = 0) -> array:
         """Ids of a whole text; a null text has none.  ``variant`` gives other segmentations under the same seed."""
         out = array("i")
-        if text:
+        for span in _spans(" " + text) if text else ():
             if sum(map(len, self.known.values())) > self.most:
                 self.known.clear()
             known = self.known.setdefault(variant, {})
-            chunks = self.runs.findall(" " + text)
+            chunks = self.runs.findall(span)
             for chunk in set(chunks).difference(known):
                 known[chunk] = self._merge(chunk, variant)
             out.frombytes(b"".join(map(known.__getitem__, chunks)))
@@ -107,10 +123,10 @@ def segment(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 1, va
     """
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = _pieces(model, dropout, seed)
-        for batch in batches:
+        for batch in (b[i : i + _ROWS] for b in batches for i in range(0, len(b), _ROWS)):
             ids = [None if t is None else pieces.encode(t, v) for t, v in zip(batch["text"], batch["variant"])]
             same = [None if t is None else pieces.decode(i) == t for t, i in zip(batch["text"], ids)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": [None if i is None else np.frombuffer(i, np.int32) for i in ids], "restored": pd.array(same, "boolean")})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64").array, "ids": [None if i is None else np.frombuffer(i, np.int32) for i in ids], "restored": pd.array(same, "boolean")})
 
     variant = F.pmod(F.xxhash64("doc_id"), F.lit(variants)).cast("int").alias("variant")
     return docs.select(F.col("doc_id").cast("long"), "text", variant).mapInPandas(encoded, "doc_id long, ids array<int>, restored boolean")

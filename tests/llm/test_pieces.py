@@ -31,6 +31,13 @@ def test_dropout_varies_by_seed_and_decodes_losslessly():
     assert Pieces(MODEL, 1.0).encode("abc").tolist() == [sentencepiece.SentencePieceProcessor(model_file=MODEL).piece_to_id(p) for p in "▁abc"]
 
 
+def test_long_texts_are_cut_between_runs(monkeypatch):
+    text = "a  bc   d, e " * 40
+    whole = Pieces(MODEL).encode(text)
+    monkeypatch.setattr("plover.llm.pieces._SPAN", 7)
+    assert Pieces(MODEL).encode(text) == whole
+
+
 def test_documents(spark):
     docs = spark.createDataFrame([(i, t, [1]) for i, t in enumerate(TEXTS)] + [(None, "x", [1]), (99, None, [1]), (2, TEXTS[2], [1])], "doc_id long, text string, ids array<int>")
     rows = segment(docs, MODEL).collect()
