@@ -1,18 +1,21 @@
 """Subword pieces with seeded merge-dropout, and back to text.
 
 Characters are merged as the vocabulary ranks their pieces, best first.  With
-dropout, a keyed hash of each candidate merge decides whether it is skipped, so
-one seed always gives the same segmentation and other seeds give others; all of
-them decode to the text.
+dropout, each candidate merge of each occurrence of a word is skipped or not by
+a draw of its own, keyed by seed, document and place.  So one seed always gives
+the same segmentation, a word that comes again is cut anew, and all
+segmentations decode to the text.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -32,6 +35,8 @@ _CUT = re.compile("(?<! ) ")
 _SPAN = 500_000
 #: Documents whose ids are handed back at a time.
 _ROWS = 500
+#: Skipped merges up to which a run's ids are remembered.
+_SKIPS = 3
 
 
 def _spans(text: str) -> Iterator[str]:
@@ -43,13 +48,22 @@ def _spans(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+def _uniform(keys: np.ndarray, draw: int) -> np.ndarray:
+    """The draw of that number for each key, above 0 and up to 1 (SplitMix64)."""
+    x = keys + np.uint64((draw + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)).astype(np.float64) * 2.0**-53 + 2.0**-54
+
+
 class Pieces:
     """Encoder and decoder for a BPE model with byte fallback and a space put before the text.
 
     No piece of such a model holds a space after another character, so runs
     from space to space are encoded on their own, and cut between letters and
-    other characters if no piece of the model holds both.  At most ``most`` runs
-    are remembered.
+    other characters if no piece of the model holds both.  What is remembered, for
+    at most ``most`` runs, is the outcome of given skips; the skips themselves are
+    drawn for each occurrence.
     """
 
     def __init__(self, path: str, dropout: float = 0.0, seed: int = 0, most: int = 600_000):
@@ -61,11 +75,18 @@ class Pieces:
         self.costs = {p: -model.get_score(i) for p, i in self.ids.items()}
         self.spelt = {i: bytes([b]) for b, i in self.bytes.items()} | {i: p.encode() for p, i in self.ids.items()}
         self.runs = _LETTERS_APART if all(_LETTERS_APART.fullmatch(p) for p in self.ids) else _RUNS
-        self.seed, self.limit, self.most = seed, round(dropout * (1 << 32)), most
-        self.known: dict[int, dict[str, bytes]] = {}
-
-    def _merge(self, chunk: str, variant: int) -> bytes:
-        """Ids of a chunk; every merge that becomes possible joins the agenda."""
+        self.seed, self.dropout, self.most = seed, dropout, most
+        # Merges until the next skipped one are log(uniform) times this.
+        self.stretch = 1 / math.log1p(-dropout) if 0 < dropout < 1 else 0.0
+        self.known: dict[str | tuple, bytes] = {}
+        self.tried: dict[str | tuple, int] = {}
+
+    def _merge(self, chunk: str, skips: Iterator[int]) -> tuple[bytes, int]:
+        """Ids of a chunk, and how many merges were possible; ``skips`` numbers those left out, in order.
+
+        Every merge that becomes possible joins the agenda.
+        """
+        tried, skip = 0, next(skips, -1)
         n, cost = len(chunk), self.costs.get
         # A symbol's end by its start (0: taken in by another one), and the start of the symbol before it.
         stop, before = [*range(1, n + 1), -1], list(range(-1, n))
@@ -76,7 +97,9 @@ class Pieces:
             b = stop[a]
             if not b or stop[b] != end:
                 continue
-            if self.limit and xxhash.xxh32_intdigest(f"{variant}:{a}:{end}:{chunk}", self.seed) < self.limit:
+            tried += 1
+            if tried - 1 == skip:
+                skip = next(skips, -1)
                 continue
             stop[a], stop[b], before[end] = end, 0, a
             if end < n and (c := cost(chunk[a : stop[end]])) is not None:
@@ -89,19 +112,57 @@ class Pieces:
             found = self.ids.get(piece)
             ids.extend([self.bytes[x] for x in piece.encode("utf-8", "replace")] if found is None else [found])
             a = stop[a]
-        return ids.tobytes()
-
-    def encode(self, text: str | None, variant: int = 0) -> array:
-        """Ids of a whole text; a null text has none.  ``variant`` gives other segmentations under the same seed."""
-        out = array("i")
+        return ids.tobytes(), tried
+
+    def _gaps(self, keys: np.ndarray, draw: int) -> np.ndarray:
+        """How many merges are made before the next skipped one."""
+        return np.floor(np.log(_uniform(keys, draw)) * self.stretch).astype(np.int64)
+
+    def _skips(self, key: np.ndarray) -> Iterator[int]:
+        """Numbers of all skipped merges of one occurrence, without end."""
+        at = -1
+        for draw in count():
+            at += 1 + int(self._gaps(key, draw)[0])
+            yield at
+
+    def _vary(self, chunks: list[str], parts: list[bytes], keys: np.ndarray) -> None:
+        """Replace the ids of those chunks in which merges are skipped."""
+        rows, states = np.arange(len(chunks)), chunks
+        skip = self._gaps(keys, 0)
+        for draw in range(1, _SKIPS + 2):
+            hit = np.flatnonzero(skip < np.fromiter(map(self.tried.__getitem__, states), np.int64, len(states)))
+            rows, skip = rows[hit], skip[hit]
+            if not len(rows):
+                return
+            if draw > _SKIPS:
+                break
+            before = [states[i] for i in hit.tolist()]
+            states = [(s, k) if type(s) is str else (*s, k) for s, k in zip(before, skip.tolist())]
+            for state in set(states).difference(self.known):
+                self.known[state], self.tried[state] = self._merge(state[0], iter(state[1:]))
+            for row, ids in zip(rows.tolist(), map(self.known.__getitem__, states)):
+                parts[row] = ids
+            skip = skip + 1 + self._gaps(keys[rows], draw)
+        for row in rows.tolist():
+            parts[row] = self._merge(chunks[row], self._skips(keys[row : row + 1]))[0]
+
+    def encode(self, text: str | None, key: int = 0) -> array:
+        """Ids of a whole text; a null text has none.  Each ``key`` gives other segmentations under the same seed."""
+        out, done = array("i"), 0
+        start = xxhash.xxh64_intdigest(f"{key}", self.seed)
         for span in _spans(" " + text) if text else ():
-            if sum(map(len, self.known.values())) > self.most:
+            if len(self.known) > self.most:
                 self.known.clear()
-            known = self.known.setdefault(variant, {})
+                self.tried.clear()
             chunks = self.runs.findall(span)
-            for chunk in set(chunks).difference(known):
-                known[chunk] = self._merge(chunk, variant)
-            out.frombytes(b"".join(map(known.__getitem__, chunks)))
+            for chunk in set(chunks).difference(self.known):
+                self.known[chunk], self.tried[chunk] = self._merge(chunk, iter(()))
+            parts = list(map(self.known.__getitem__, chunks))
+            if self.dropout:
+                places = np.arange(done, done + len(chunks), dtype=np.uint64)
+                self._vary(chunks, parts, np.uint64(start) ^ places * np.uint64(0xD6E8FEB86659FD93))
+            out.frombytes(b"".join(parts))
+            done += len(chunks)
         return out
 
     def decode(self, ids) -> str:
@@ -114,19 +175,18 @@ def _pieces(path: str, dropout: float, seed: int) -> Pieces:
     return Pieces(path, dropout, seed)
 
 
-def segment(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 1, variants: int = 2) -> DataFrame:
+def segment(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 1) -> DataFrame:
     """doc_id, ids of the whole text, and restored: whether they decode to it, for every row of ``docs``.
 
-    Documents are spread over ``variants`` segmentations by a hash of their id.
+    Segmentations differ from document to document, by a hash of id and text.
     A null text has null ids, an empty one none.  Other columns of ``docs`` are
     neither read nor returned.
     """
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = _pieces(model, dropout, seed)
         for batch in (b[i : i + _ROWS] for b in batches for i in range(0, len(b), _ROWS)):
-            ids = [None if t is None else pieces.encode(t, v) for t, v in zip(batch["text"], batch["variant"])]
+            ids = [None if t is None else pieces.encode(t, k) for t, k in zip(batch["text"], batch["key"])]
             same = [None if t is None else pieces.decode(i) == t for t, i in zip(batch["text"], ids)]
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64").array, "ids": [None if i is None else np.frombuffer(i, np.int32) for i in ids], "restored": pd.array(same, "boolean")})
 
-    variant = F.pmod(F.xxhash64("doc_id"), F.lit(variants)).cast("int").alias("variant")
-    return docs.select(F.col("doc_id").cast("long"), "text", variant).mapInPandas(encoded, "doc_id long, ids array<int>, restored boolean")
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("key")).mapInPandas(encoded, "doc_id long, ids array<int>, restored boolean")

@@ -31,6 +31,24 @@ def test_dropout_varies_by_seed_and_decodes_losslessly():
     assert Pieces(MODEL, 1.0).encode("abc").tolist() == [sentencepiece.SentencePieceProcessor(model_file=MODEL).piece_to_id(p) for p in "▁abc"]
 
 
+def test_each_occurrence_is_cut_anew():
+    word = " internationalization"
+    own, plain = Pieces(MODEL, 0.1, 1), Pieces(MODEL)
+    ids = own.encode((word * 4000)[1:], 7)
+    words, now = [], []
+    for i in ids:
+        if own.spelt[i].startswith(b" ") and now:
+            words.append(tuple(now))
+            now = []
+        now.append(i)
+    words.append(tuple(now))
+    assert len(words) == 4000 and len(set(words)) > 20
+    # " of" comes whole if both its merges are made, or the first is skipped and the two others are made.
+    short = Pieces(MODEL, 0.1, 1).encode("of " * 20_000, 3).tolist()
+    assert abs(short.count(plain.encode("of")[0]) / 20_000 - 0.891) < 0.01
+    assert len({tuple(own.encode(word * 3, key)) for key in range(8)}) > 2
+
+
 def test_long_texts_are_cut_between_runs(monkeypatch):
     text = "a  bc   d, e " * 40
     whole = Pieces(MODEL).encode(text)
