@@ -51,7 +51,7 @@ def _fingerprints(docs: DataFrame, width: int) -> DataFrame:
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, width) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", simhash("text").alias("fp"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), simhash("text").alias("fp"))
 
 
 def close_pairs(values: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,6 +115,17 @@ def _then_end(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
     yield None
 
 
+def _grouped(docs: DataFrame, width: int, most_bits: int) -> DataFrame:
+    """doc_id, text_hash and fp of every row, and first: the least doc_id (nulls last) and text_hash of its component."""
+    prints = stored(_fingerprints(docs, width))
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    distinct = prints.groupBy("fp").agg(F.min(key).alias("least"))
+    roots = components(links(distinct.select("fp"), most_bits))
+    rooted = distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
+    named = rooted.groupBy("root").agg(F.min("least").alias("first"))
+    return prints.join(rooted.join(named, "root").select("fp", "first"), "fp")
+
+
 def near_duplicates(docs: DataFrame, width: int = 4, most_bits: int = 4) -> DataFrame:
     """doc_id, fingerprint (16 hexadecimal digits) and component_id of every row of ``docs``.
 
@@ -123,20 +134,20 @@ def near_duplicates(docs: DataFrame, width: int = 4, most_bits: int = 4) -> Data
     fingerprint 0.  Rows without a doc_id take part, but name no component.
     Other columns of ``docs`` are neither read nor returned.
     """
-    prints = stored(_fingerprints(docs, width))
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("least"))
-    roots = components(links(distinct.select("fp"), most_bits))
-    rooted = distinct.join(roots, distinct["fp"] == roots["node"], "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
-    named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    by_print = rooted.join(named, "root").select("fp", "component_id")
-    return prints.join(by_print, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    return _grouped(docs, width, most_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 4, most_bits: int = 4) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each component, all columns.
+    """``docs`` with exactly one row of each component, all columns.
 
-    Rows that share a doc_id count as one document; rows without one stay.
+    It is the row with the smallest doc_id, nulls last, and then the smallest
+    hash of its text; of rows with the same id and text, any one.
     """
-    copies = near_duplicates(docs, width, most_bits).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    first = (F.col("first.text_hash") == F.col("text_hash")) & F.col("first.doc_id").eqNullSafe(F.col("doc_id"))
+    rows = _grouped(docs, width, most_bits).groupBy("doc_id", "text_hash", first.alias("first")).agg(F.count("*").alias("n"))
+    taken = stored(rows.where("NOT first OR n > 1").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "first"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.xxhash64("text"))
+    single = docs.join(taken, same, "left_anti")
+    repeated = docs.join(taken.where("first"), same, "left_semi").withColumn("hash", F.xxhash64("text")).dropDuplicates(["doc_id", "hash"])
+    return single.select(*docs.columns).unionByName(repeated.select(*docs.columns))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from plover.llm import simhash
+from plover.llm import repeats, simhash
 
 
 def plain_print(text):
@@ -56,6 +56,15 @@ def test_one_document_of_each_component_stays(spark, texts):
     assert {r.doc_id for r in left.collect()} == kept | {None}
 
 
+def test_repeated_rows_and_copies_without_id_leave_one_text(spark):
+    rng = np.random.default_rng(8)
+    one, two, three, four = (" ".join(f"w{i}" for i in rng.integers(0, 5000, 150)) for _ in range(4))
+    rows = [(1, one), (1, one), (None, one), (2, two), (3, two), (3, three), (None, four), (None, four)]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == sorted([(1, one), (2, two), (3, three), (0, four)])
+    assert sorted(r.text for r in repeats.remove_repeats(left).collect()) == sorted([one, two, three, four])
+
+
 def test_large_bucket_in_parts_links_the_same(spark, monkeypatch):
     rng = np.random.default_rng(5)
     centre = 0x1234_5678_9ABC_DEF0
