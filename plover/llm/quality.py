@@ -1,11 +1,10 @@
 """Quality rules whose cutoffs keep good documents with a stated certainty.
 
-Each rule rejects documents in which something happens too often per word.  Its
-cutoff comes from labelled documents: among a fixed grid, the strictest one for
-which an exact binomial test shows that it rejects no more than a given share of
-good documents, separately for each language.  The level of the tests is
-divided by their number, so all cutoffs hold together.  Everything is built from
-Spark expressions.
+Each rule rejects documents in which something happens too often per word.  The
+cutoffs of all rules are lowered together, step by step, as long as an exact
+binomial test on labelled documents shows that they reject no more than a given
+share of good ones, separately for each language.  Everything is built from Spark
+expressions.
 """
 
 from __future__ import annotations
@@ -23,6 +22,8 @@ _SYMBOLS = "#*$%&|<>"
 #: What each rule counts per word; levels of a share are half powers of two, from 2 ** -10 on.
 RULES = {"symbols": "n_symbols", "copied lines": "n_dup_lines", "repeated words": "n_repeat_words", "exclamations": "n_exclamations", "letters": "word_chars"}
 LEVELS = 32
+#: Half powers of two between the usual letters per word and too many.
+_LONGER = 3
 
 
 def _count(text: Column, characters: str) -> Column:
@@ -100,36 +101,51 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.when(k < n * p, F.exp(at_k) * total).otherwise(1.0)
 
 
+def _strictness(typical: Column) -> Column:
+    """The loosest step at which a measured document is rejected, 0 for none.
+
+    Step t rejects what reaches level t in any rule.  Every text has letters, so
+    their rule starts ``_LONGER`` levels above the ``typical`` one of the language.
+    """
+    levels = {r: _level(c) for r, c in RULES.items()}
+    letters = levels.pop("letters")
+    return F.greatest(*levels.values(), F.when(letters >= typical + _LONGER, letters).otherwise(0))
+
+
 def cutoffs(good: DataFrame, risk: float = 0.05, error: float = 0.05) -> DataFrame:
-    """lang, rule and the least rejected level, from measured documents that are labelled good.
+    """lang and the strictest safe step, from the steps (lang, step) that reject documents labelled good.
 
     With probability 1 - ``error``, all rules together reject at most the share
-    ``risk`` of a language's good documents.  A rule without a safe cutoff is left out.
+    ``risk`` of good documents in every language.  Steps are tested from the
+    loosest on, up to the first that fails, so only the number of languages
+    divides the level of a test.  A language without a safe step is left out.
     """
-    levels = good.select("lang", F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), _level(c).alias("level")) for r, c in RULES.items()))).alias("x"))
-    seen = levels.groupBy("lang", "x.rule", "x.level").agg(F.count("*").alias("n"))
-    by_rule = seen.groupBy("lang", "rule").agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("level", "n"))).alias("at"))
-    grid = by_rule.select("lang", "rule", "n", "at", F.explode(F.sequence(F.lit(1), F.lit(LEVELS))).alias("level"))
-    above = F.sum(F.coalesce(F.try_element_at("at", F.col("level")), F.lit(0))).over(Window.partitionBy("lang", "rule").orderBy(F.desc("level")))
-    tests = good.select("lang").distinct().count() * len(RULES) * LEVELS
-    safe = grid.withColumn("rejected", above).where(binomial_tail(F.col("rejected"), F.col("n"), risk / len(RULES)) <= error / max(tests, 1))
-    return safe.groupBy("lang", "rule").agg(F.min("level").alias("level"))
+    seen = good.groupBy("lang", "step").agg(F.count("*").alias("n"))
+    by_lang = seen.groupBy("lang").agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("step", "n"))).alias("at"))
+    grid = by_lang.select("lang", "n", "at", F.explode(F.sequence(F.lit(1), F.lit(LEVELS))).alias("step"))
+    above = F.sum(F.coalesce(F.try_element_at("at", F.col("step")), F.lit(0))).over(Window.partitionBy("lang").orderBy(F.desc("step")))
+    level = error / max(by_lang.count(), 1)
+    # The share rejected only grows from step to step, so no step after a failed one passes.
+    return grid.withColumn("rejected", above).where(binomial_tail(F.col("rejected"), F.col("n"), risk) <= level).groupBy("lang").agg(F.min("step").alias("cutoff"))
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Counts and verdict of every row of ``docs``: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept.
 
     Texts of under 10 words or with over a fifth of repeated words fail at once;
-    the others are kept unless a rule's level reaches its cutoff.  ``labels``
+    the others are kept unless a rule's level reaches their language's cutoff.  ``labels``
     names good documents by quality 1; without enough of them, no rule rejects.
     Repeated rows are judged alike; columns other than doc_id, text and lang are ignored.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     measured = stored(measures(docs).withColumn("base_failed", failed))
-    good = measured.where("NOT base_failed").join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-    limits = cutoffs(good).groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("rule", "level"))).alias("limits"))
-    over = F.lit(False)
-    for rule, count in RULES.items():
-        over = over | F.coalesce(_level(count) >= F.try_element_at("limits", F.lit(rule)), F.lit(False))
-    return measured.join(limits, "lang", "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", (~F.col("base_failed") & ~over).alias("kept"))
+    known = labels.where("quality = 1").select("doc_id").distinct()
+    passed = measured.where("NOT base_failed")
+    # Documents that are not tested say what is typical, so the steps don't depend on those that are.
+    typical = passed.join(known, "doc_id", "left_anti").groupBy("lang").agg(F.median(_level(RULES["letters"])).alias("typical"))
+    step = _strictness(F.col("typical")).alias("step")
+    good = passed.join(known, "doc_id", "left_semi").join(F.broadcast(typical), "lang", "left").select("lang", step)
+    limits = typical.join(cutoffs(good), "lang", "full")
+    return measured.join(F.broadcast(limits), "lang", "left").select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & F.coalesce(step < F.col("cutoff"), F.lit(True))).alias("kept"))

@@ -52,6 +52,18 @@ def test_counts_and_verdicts(spark, docs):
     assert not any(rows[i].kept for i in range(11, len(texts), 6))
 
 
+def test_rare_languages_are_filtered(spark):
+    rng = random.Random(2)
+    rows, labels = [], []
+    for i in range(480):
+        some = ["".join(rng.choice("abcde") for _ in range(rng.randrange(3, 8))) for _ in range(40)]
+        lang, bad = ("en", "de", "fr", "es")[i % 4], i % 24 >= 20
+        rows.append((i, " | ".join(some) if bad else " ".join(some), lang))
+        labels.append((i, int(not bad)))
+    out = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string"), spark.createDataFrame(labels, "doc_id long, quality int"))
+    assert {r.doc_id for r in out.where("kept").collect()} == {i for i, good in labels if good}
+
+
 def test_binomial_tail_is_exact(spark):
     cases = [(0, 100), (3, 900), (9, 1000), (0, 1), (40, 5000), (12, 1000)]
     df = spark.createDataFrame(cases, "k long, n long").select("k", "n", quality.binomial_tail(F.col("k"), F.col("n"), 0.01).alias("p"))
