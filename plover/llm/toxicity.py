@@ -1,11 +1,12 @@
 """Toxicity scores from positive-unlabelled learning.
 
-Only some toxic documents are known, and nothing is known to be clean: the
-classifier learns from confirmed toxic documents and from unlabelled text.  The
-unlabelled text holds toxic documents too, in the proportion of the class
-prior; the risk estimator takes their part out again, and is kept from falling
-below zero, where a flexible model would fit noise (non-negative
-positive-unlabelled learning).
+Only some toxic documents are known: the classifier learns from confirmed toxic
+documents and from unlabelled text.  The unlabelled text holds toxic documents
+too, in the proportion of the class prior; the risk estimator takes their part
+out again, and is kept from falling below zero, where a flexible model would fit
+noise (non-negative positive-unlabelled learning).  Documents labelled clean show
+how toxic the unlabelled text is, which may be far more than the labelled part,
+and where the scores of toxic documents begin.
 """
 
 from __future__ import annotations
@@ -54,7 +55,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(x / 2))
 
 
-def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, *, steps: int = 1000, rate: float = 0.05,
+def _boundary(toxic: np.ndarray, clean: np.ndarray, share: float) -> float:
+    """The score above which as many clean documents lie as toxic ones below, where ``share`` of all are toxic."""
+    scores = np.unique(np.concatenate([toxic, clean]))
+    cuts = np.concatenate([[scores[0] - 1], (scores[1:] + scores[:-1]) / 2, [scores[-1] + 1]])
+    missed = share * np.searchsorted(np.sort(toxic), cuts) / len(toxic)
+    blamed = (1 - share) * (1 - np.searchsorted(np.sort(clean), cuts) / len(clean))
+    apart = np.abs(missed - blamed)
+    best = cuts[apart == apart.min()]
+    return float(best[len(best) // 2])
+
+
+def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], clean: list[np.ndarray], prior: float, *, steps: int = 1000, rate: float = 0.05,
         sparsity: float = 0.1, least: float = 7.0) -> ToxicityModel:
     """Minimise the non-negative positive-unlabelled risk of a linear model.
 
@@ -62,29 +74,39 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     prior * E_pos[l(+g)] + max(0, E_unl[l(-g)] - prior * E_pos[l(-g)]).
     When a batch's second part is negative, the step goes up along it instead
     of down.  A feature gets a weight if
-    confirmed documents have it far more often than unlabelled ones (by a
+    confirmed documents have it far more often than clean ones (by a
     log-likelihood of ``least``) and toxic documents account for at least half
-    of the unlabelled documents that have it; weights are never negative, so
-    that long clean passages don't hide an insult.  Without any confirmed
-    document every score is next to 0.
+    of the labelled documents that have it; weights are never negative, so
+    that long clean passages don't hide an insult.  ``prior`` is the toxic share
+    of labelled documents; that of unlabelled ones follows from how many have
+    such features.  The bias is set on the labelled documents.  Without clean
+    documents, unlabelled ones stand in for them, and the bias stays as fitted.
+    Without any confirmed document every score is next to 0.
     """
     if not positive or not unlabelled or prior <= 0:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), -20.0)
     seen = np.bincount(np.concatenate(positive), minlength=BUCKETS)
-    common = np.bincount(np.concatenate(unlabelled), minlength=BUCKETS)
-    expected = np.maximum(common, 0.5) * len(positive) / len(unlabelled)
+    others = clean or unlabelled
+    common = np.bincount(np.concatenate(others), minlength=BUCKETS)
+    expected = np.maximum(common, 0.5) * len(positive) / len(others)
     surprise = seen * np.log(np.maximum(seen, 1) / expected) - seen + expected
-    used = np.flatnonzero((seen >= 2) & (2 * prior * seen >= expected) & (surprise >= least))
+    share = prior
+    odds = prior / max(1 - prior, 1e-9) if clean else 2 * prior
+    used = np.flatnonzero((seen >= 2) & (odds * seen >= expected) & (surprise >= least))
     place = np.full(BUCKETS, -1, np.int64)
     place[used] = np.arange(len(used))
-    sets = [[(p := place[x])[p >= 0] for x in part] for part in (positive, unlabelled)]
-    sides = [(np.repeat(np.arange(len(own)), [len(x) for x in own]), np.concatenate(own), len(own)) for own in sets]
-    (row_p, col_p, n_p), (row_u, col_u, n_u) = sides
+    sets = [[(p := place[x])[p >= 0] for x in part] for part in (positive, unlabelled, clean)]
+    if clean:
+        marked_p, marked_u, marked_c = (np.mean([len(x) > 0 for x in own]) for own in sets)
+        if marked_p > marked_c:
+            prior = float(np.clip((marked_u - marked_c) / (marked_p - marked_c), 1 / len(unlabelled), 0.95))
+    sides = [(np.repeat(np.arange(len(own)), [len(x) for x in own]), np.concatenate(own), len(own)) for own in sets if own]
+    (row_p, col_p, n_p), (row_u, col_u, n_u) = sides[:2]
     d = len(used)
     w, b = np.zeros(d), 0.0
     m, v = np.zeros(d + 1), np.zeros(d + 1)
     for t in range(1, steps + 1):
-        g_p, g_u = (np.bincount(row, w[col], n) + b for row, col, n in sides)
+        g_p, g_u = (np.bincount(row, w[col], n) + b for row, col, n in sides[:2])
         spare = np.logaddexp(0, g_u).mean() - prior * np.logaddexp(0, g_p).mean()
         s_p, s_u = prior * _sigmoid(g_p) / n_p, _sigmoid(g_u) / n_u
         if spare >= 0:
@@ -95,33 +117,35 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
         m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad**2
         step = rate * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
         w, b = np.maximum(w - step[:-1] - rate * sparsity, 0), b - step[-1]
-    # Few examples leave the bias too high: no more unlabelled documents than the prior may count as toxic.
-    b -= max(0.0, float(np.quantile(np.bincount(row_u, w[col_u], n_u) + b, 1 - prior)))
+    if clean:
+        row_c, col_c, n_c = sides[2]
+        b = -_boundary(np.bincount(row_p, w[col_p], n_p), np.bincount(row_c, w[col_c], n_c), share)
     weights = np.zeros(BUCKETS, np.float32)
     weights[used] = w
     return ToxicityModel(weights, float(b))
 
 
-def train(docs: DataFrame, confirmed: DataFrame, prior: float, *, most_confirmed: int = 3000, most_unlabelled: int = 12_000) -> ToxicityModel:
-    """Fit a model on ``docs`` (doc_id, text); ``confirmed`` holds the doc_id of known toxic ones.
+def train(docs: DataFrame, labels: DataFrame, prior: float, *, most_confirmed: int = 3000, most_unlabelled: int = 12_000) -> ToxicityModel:
+    """Fit a model on ``docs`` (doc_id, text); ``labels`` (doc_id, toxic) names toxic and clean ones.
 
-    Learns from at most ``most_confirmed`` confirmed and ``most_unlabelled``
-    other documents, those with the smallest hash of their id; documents
+    Learns from at most ``most_confirmed`` toxic, as many clean and
+    ``most_unlabelled`` documents of any kind, those with the smallest hash of their id; documents
     without an id or text are not used.
     """
     ranked = lambda rows, most: rows.where("doc_id IS NOT NULL").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    ids = ranked(confirmed, most_confirmed).withColumn("known", F.lit(True)).unionByName(
-        ranked(docs, most_unlabelled).withColumn("known", F.lit(False)))
+    ids = (ranked(labels.where("toxic = 1"), most_confirmed).withColumn("kind", F.lit(1))
+           .unionByName(ranked(labels.where("toxic = 0"), most_confirmed).withColumn("kind", F.lit(0)))
+           .unionByName(ranked(docs, most_unlabelled).withColumn("kind", F.lit(-1))))
 
     def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, int] = {}
         for batch in batches:
-            yield pd.DataFrame({"known": batch["known"], "found": [features(t, known).tobytes() for t in batch["text"]]})
+            yield pd.DataFrame({"kind": batch["kind"], "found": [features(t, known).tobytes() for t in batch["text"]]})
 
     rows = (docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(ids), "doc_id")
-            .select("known", "text").mapInPandas(numbered, "known boolean, found binary").collect())
-    side = lambda which: [np.frombuffer(r["found"], np.int32) for r in rows if r["known"] == which]
-    return fit(side(True), side(False), prior)
+            .select("kind", "text").mapInPandas(numbered, "kind int, found binary").collect())
+    side = lambda which: [np.frombuffer(r["found"], np.int32) for r in rows if r["kind"] == which]
+    return fit(side(1), side(-1), side(0), prior)
 
 
 def scorer(docs: DataFrame, model: ToxicityModel):
@@ -143,11 +167,11 @@ def held_out(doc_id: Column) -> Column:
 
 
 def _learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train without the held-out documents; the class prior is the toxic share of the labelled ones."""
+    """Train without the held-out documents."""
     labels = labels.select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
     prior = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     docs = docs.select("doc_id", "text").where(~held_out(F.col("doc_id")))
-    return train(docs, labels.where("toxic = 1"), prior)
+    return train(docs, labels, prior)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

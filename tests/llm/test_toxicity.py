@@ -48,6 +48,21 @@ def test_filter_keeps_clean_rows_and_columns(corpus):
     assert sum(i % 8 != 0 for i in ids if i is not None and i < 1500) >= 0.98 * 1500 * 7 / 8
 
 
+def test_corpus_far_more_toxic_than_its_labels(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choice("aeioulmnrst") for _ in range(rng.randrange(2, 9))) for _ in range(800)]
+    docs, labels = [], []
+    for i in range(3000):
+        labelled = i < 1000
+        toxic = i % 10 == 0 if labelled else i % 2 == 0
+        docs.append((i, " ".join(rng.choices(words, k=60) + (rng.sample(BAD, 2) if toxic else [])), toxic))
+        if labelled:
+            labels.append((i, int(toxic)))
+    out = toxicity.score_documents(spark.createDataFrame(docs, "doc_id long, text string, toxic boolean"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    right = sum(r.predicted == docs[r.doc_id][2] for r in out.collect())
+    assert right >= 0.98 * len(docs)
+
+
 def test_without_labels_nothing_is_toxic(spark, corpus):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.score_documents(corpus[0], none).where("predicted = 1").count() == 0
