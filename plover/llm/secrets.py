@@ -1,8 +1,9 @@
 """Secrets in text: known forms by pattern, others by character Markov models.
 
-Two first-order models score each long token: one of random strings, trained on
-the secrets that the patterns find, and one of ordinary identifiers, trained on
-the words around them.  A token that the first explains better is a secret.
+Two first-order models score each token of some length: one of random strings,
+trained on the secrets that the patterns find, and one of ordinary identifiers,
+trained on all other tokens.  A token that the first explains better, by a cutoff
+set on tokens that neither has learned from, is a secret.
 Everything is built from Spark expressions.
 """
 
@@ -10,11 +11,14 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plover.llm.expressions import once
+from plover.tables import stored
 
 #: kind, pattern, group whose length counts, least length; of equal starts, the earlier kind comes first.
 KINDS = (
@@ -22,15 +26,19 @@ KINDS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
-#: Tokens that the models score: 16 or more characters with both letters and digits.
-TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}"
+#: Least length of the tokens that the models score.
+LEAST = 10
+TOKEN = r"(?<![\w+/=-])[A-Za-z0-9+/_=-]{%d,}"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 _CLASSES = [range(0, 26), range(26, 52), range(52, 62), range(62, 67)]
+#: How identifiers go on after a small letter, a capital, a digit and a mark, as far as no text shows it.
+_USUAL = [(0.7, 0.05, 0.05, 0.2), (0.4, 0.4, 0.05, 0.15), (0.05, 0.05, 0.7, 0.2), (0.4, 0.2, 0.35, 0.05)]
+_USUAL_SHARE = 0.05
 _SPAN = "array<struct<start:int,kind:int,stop:int,text:string>>"
 
 
-def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
-    """Start, kind, stop and counted group of the leftmost non-overlapping matches, in code points."""
+def _spans(text: Column, kind: int, pattern: str, group: int, least: int, wanted: Callable[[Column], Column] | None = None) -> Column:
+    """Start, kind, stop and counted group of the leftmost non-overlapping matches, in code points; only ``wanted`` groups."""
     found = F.struct(
         F.split(text, pattern, -1).alias("between"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole"),
@@ -41,7 +49,10 @@ def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Col
             start = done["at"] + F.length(F.get(x["between"], i))
             stop = start + F.length(F.get(x["whole"], i))
             span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), stop.alias("stop"), F.get(x["part"], i).alias("text"))
-            return F.struct(stop.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+            spans = F.concat(done["spans"], F.array(span))
+            if wanted is not None:
+                spans = F.when(wanted(F.get(x["part"], i)), spans).otherwise(done["spans"])
+            return F.struct(stop.alias("at"), spans.alias("spans"))
 
         none = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
         return F.aggregate(F.sequence(F.lit(0), F.size(x["whole"]) - 1), none, add, lambda done: done["spans"])
@@ -55,65 +66,94 @@ def _base(text: Column) -> Column:
 
 
 def _steps(tokens: DataFrame) -> dict[tuple[int, int], int]:
-    """How often each character of ``ALPHABET`` follows another in ``token``; at most 67 x 67 counts."""
+    """How often each character of ``ALPHABET`` follows another in ``token``, which comes ``n`` times; at most 67 x 67 counts."""
     at = F.explode(F.sequence(F.lit(1), F.length("token") - 1))
-    pairs = tokens.where(F.length("token") > 1).select("token", at.alias("i")).select(F.substring("token", F.col("i"), F.lit(2)).alias("pair"))
-    rows = pairs.groupBy("pair").count().where(F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$")).collect()
-    return {(ALPHABET.index(r["pair"][0]), ALPHABET.index(r["pair"][1])): r["count"] for r in rows}
+    pairs = tokens.where(F.length("token") > 1).select("token", "n", at.alias("i")).select(F.substring("token", F.col("i"), F.lit(2)).alias("pair"), "n")
+    rows = pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$")).collect()
+    return {(ALPHABET.index(r["pair"][0]), ALPHABET.index(r["pair"][1])): r["n"] for r in rows}
 
 
-def train(docs: DataFrame, most: int = 4000) -> list[float]:
-    """Log-likelihood ratio, random string to ordinary identifier, of each pair of characters.
+@dataclass(frozen=True)
+class SecretModel:
+    """Log-likelihood ratio, random string to ordinary identifier, of each pair of characters, and the cutoff of their sum."""
 
-    Learns from the ``most`` documents whose ids have the smallest hashes and
-    whose text holds a known secret: the secrets are samples of random strings,
-    the other words samples of identifiers.  Within letters of one case, digits
-    or marks, the random model finds each character as likely as the others; it
-    is mixed half and half with a uniform one, for alphabets not seen yet.
+    ratios: list[float]
+    cutoff: float = 0.0
+
+    def score(self, token: Column) -> Column:
+        table = F.split(F.lit(",".join(map(repr, self.ratios))), ",").cast("array<double>")
+        place = lambda i: F.instr(F.lit(ALPHABET), F.substring(token, i, F.lit(1))) - 1
+        begin = F.struct(F.lit(0.0).alias("sum"), place(F.lit(1)).alias("last"))
+
+        def add(s: Column, i: Column) -> Column:
+            return once(place(i), lambda now: F.struct((s["sum"] + F.get(table, s["last"] * len(ALPHABET) + now)).alias("sum"), now.alias("last")))
+
+        return F.aggregate(F.sequence(F.lit(2), F.length(token)), begin, add, lambda s: s["sum"])
+
+
+def _ratios(random: dict[tuple[int, int], int], plain: dict[tuple[int, int], int]) -> list[float]:
+    """Within letters of one case, digits or marks, the random model finds each
+    character as likely as the others; it is mixed half and half with a uniform
+    one, for alphabets not seen yet.  The ordinary one is mixed with ``_USUAL``.
     """
-    text = F.col("text")
-    sample = docs.where(text.rlike("|".join(k[1] for k in KINDS))).select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(most)
-    secrets = sample.select(F.explode(_base(text)).alias("s")).select(F.col("s.text").alias("token"))
-    words = sample.select(F.explode(F.regexp_extract_all(text, F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z_-]{3,}(?![A-Za-z0-9+/_=-])"), F.lit(0))).alias("token"))
-    random, plain = _steps(secrets), _steps(words)
     kind = {c: k for k, cs in enumerate(_CLASSES) for c in cs}
-    moves, leaves = defaultdict(int), defaultdict(int)
+    moves, leaves, after = defaultdict(int), defaultdict(int), defaultdict(int)
     for (a, b), n in random.items():
         moves[kind[a], kind[b]] += n
         leaves[kind[a]] += n
-    after = defaultdict(int)
+    # A pair that came once may stem from a secret that no pattern knows.
+    plain = {pair: n for pair, n in plain.items() if n > 1}
     for (a, _), n in plain.items():
         after[a] += n
     size = len(ALPHABET)
-    ratio = lambda a, b: (math.log((moves[kind[a], kind[b]] + 1) / (leaves[kind[a]] + 4) / len(_CLASSES[kind[b]]) / 2 + 0.5 / size)
-                          - math.log((plain.get((a, b), 0) + 0.5) / (after[a] + 0.5 * size)))
-    return [ratio(a, b) for a in range(size) for b in range(size)]
-
 
-def _random_looking(ratios: list[float]):
-    """Whether the models take a token for a random string."""
-    table, size = F.array(*map(F.lit, ratios)), len(ALPHABET)
+    def ratio(a: int, b: int) -> float:
+        within = len(_CLASSES[kind[b]])
+        usual, weight = _USUAL[kind[a]][kind[b]] / within, max(_USUAL_SHARE, 20 / (after[a] + 20))
+        ordinary = (1 - weight) * plain.get((a, b), 0) / max(after[a], 1) + weight * usual
+        return math.log((moves[kind[a], kind[b]] + 1) / (leaves[kind[a]] + 4) / within / 2 + 0.5 / size) - math.log(ordinary)
 
-    def test(token: Column) -> Column:
-        place = lambda i: F.instr(F.lit(ALPHABET), F.substring(token, i, F.lit(1))) - 1
-        total = F.aggregate(F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0),
-                            lambda s, i: s + F.get(table, place(i) * size + place(i + 1)))
-        return total > 0
+    return [ratio(a, b) for a in range(size) for b in range(size)]
 
-    return test
 
+def train(docs: DataFrame, most: int = 4000) -> SecretModel:
+    """Learn from the ``most`` documents with a known secret and the ``most`` of all whose ids have the smallest hashes.
 
-def find_secrets(text: Column, ratios: list[float]) -> Column:
+    The secrets are samples of random strings, all tokens outside of them
+    samples of identifiers.  One token in five is kept out of the models.  The
+    cutoff lets pass all but one in a thousand of those identifiers, unless that
+    would miss more than one in twenty of those secrets.
+    """
+    text, known = F.col("text"), "|".join(k[1] for k in KINDS)
+    first = lambda rows: rows.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(most)
+    sample = first(docs.where(text.rlike(known))).unionByName(first(docs))
+    rest = F.regexp_replace(text, known, " ")
+    tokens = F.concat(
+        F.transform(_base(text), lambda s: F.struct(F.lit(True).alias("secret"), s["text"].alias("token"))),
+        F.transform(F.regexp_extract_all(rest, F.lit(TOKEN % 3), F.lit(0)), lambda t: F.struct(F.lit(False).alias("secret"), t.alias("token"))))
+    seen = stored(sample.select(F.explode(tokens).alias("t")).groupBy("t.secret", "t.token").agg(F.count("*").alias("n")))
+    kept_out = F.pmod(F.xxhash64("token"), F.lit(5)) == 0
+    learned = seen.where(~kept_out)
+    model = SecretModel(_ratios(_steps(learned.where("secret")), _steps(learned.where("NOT secret"))))
+    scored = seen.where(kept_out & F.col("token").rlike(f"^[A-Za-z0-9+/_=-]{{{LEAST},}}$")).select("secret", model.score(F.col("token")).alias("score"))
+    at = scored.agg(F.expr("percentile(score, 0.999) FILTER (WHERE NOT secret)"), F.expr("percentile(score, 0.05) FILTER (WHERE secret)"), F.expr("count_if(NOT secret)")).first()
+    # One in a thousand can't be told from fewer; 0 is where both models are equally likely.
+    cutoff = max(0.0, min(at[0], at[1])) if at[2] >= 1000 and at[1] is not None else 0.0
+    return SecretModel(model.ratios, cutoff)
+
+
+def find_secrets(text: Column, model: SecretModel) -> Column:
     """All spans in ``text`` (null: none) as start, kind, stop and text, by start and kind.
 
     Kinds 0 to 2 are those of ``KINDS``; kind 3 are tokens that only the models
     find, which never overlap the others.
     """
-    text, random = F.coalesce(text, F.lit("")), _random_looking(ratios)
+    text = F.coalesce(text, F.lit(""))
+    random = lambda token: model.score(token) > model.cutoff
 
     def more(base: Column) -> Column:
         free = lambda s: ~F.exists(base, lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"]))
-        return F.array_sort(F.concat(base, F.filter(_spans(text, len(KINDS), TOKEN, 0, 16), lambda s: free(s) & random(s["text"]))))
+        return F.array_sort(F.concat(base, F.filter(_spans(text, len(KINDS), TOKEN % LEAST, 0, LEAST, random), free)))
 
     return once(_base(text), more)
 
