@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.llm import packing, pieces, quality, repeats, resampling, search, secrets, simhash, tokenfiles, toxicity
+from plover.llm import packing, pieces, quality, repeats, resampling, search, secrets, simhash, tokenfiles, toxicity, whitening
 from plover.llm.tokens import tokenizer_path
 from plover.tables import new_run_dir, read_table
 
@@ -63,3 +63,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def resembling_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents drawn for their likeness to good ones."""
     return resampling.resample_by_labels(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors in terms of their 16 strongest components, fitted to the distinct vectors."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", whitening.fixed_point(F.col("embedding")).alias("vector"))
+    return whitening.whiten(vectors)
