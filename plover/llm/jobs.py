@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.llm import packing, pieces, quality, repeats, resampling, search, secrets, simhash, tokenfiles, toxicity, whitening
+from plover.llm import (
+    minhash, packing, pieces, quality, repeats, resampling, search, secrets, simhash, tokenfiles, toxicity, whitening,
+)
 from plover.llm.tokens import tokenizer_path
 from plover.tables import new_run_dir, read_table
 
@@ -69,3 +71,8 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """All vectors in terms of their 16 strongest components, fitted to the distinct vectors."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", whitening.fixed_point(F.col("embedding")).alias("vector"))
     return whitening.whiten(vectors)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate component of each document by the Jaccard similarity of its shingles."""
+    return minhash.near_duplicates(read_table(spark, folder, "documents"), width=3, percent=85)
