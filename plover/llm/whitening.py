@@ -8,6 +8,7 @@ components and sends them back to all tasks.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import ceil, sqrt
 
 import numpy as np
 import pandas as pd
@@ -28,19 +29,29 @@ def fixed_point(vector: Column, scale: int = 64, zero: int = 1_000_000) -> Colum
 
 
 def _summed(vectors: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """Sum of ``part`` (an array of any shape) over blocks of all ``vectors``; each task adds up its own first."""
+    """Sum of ``part`` (an array of any shape) over blocks of all ``vectors``.
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = None
-        for batch in batches:
-            if len(batch):
-                own = part(np.stack(batch["vector"].to_numpy()))
-                total = own if total is None else total + own
-        if total is not None:
-            yield pd.DataFrame({"place": np.arange(total.size), "value": total.ravel()})
+    Each task hands on one array; these are added up in two steps, so that no
+    task gets more than about the square root of their number.
+    """
 
-    rows = vectors.select("vector").mapInPandas(partial, f"place long, value {kind}").groupBy("place").agg(F.sum("value").alias("value"))
-    return rows.toPandas().sort_values("place")["value"].to_numpy()
+    def added(column: str, part: Callable[[np.ndarray], np.ndarray]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = None
+            for batch in batches:
+                if len(batch):
+                    own = part(np.stack(batch[column].to_numpy())).ravel()
+                    total = own if total is None else total + own
+            if total is not None:
+                yield pd.DataFrame({"total": [total]})
+
+        return add
+
+    again = added("total", lambda totals: totals.sum(axis=0))
+    totals = vectors.select("vector").mapInPandas(added("vector", part), f"total array<{kind}>")
+    for tasks in (ceil(sqrt(vectors.rdd.getNumPartitions())), 1):
+        totals = totals.repartition(tasks).mapInPandas(again, totals.schema)
+    return np.array(totals.first()["total"])
 
 
 def whiten(vectors: DataFrame, most: int = 16) -> DataFrame:
