@@ -18,7 +18,7 @@ from plover.functions import blob
 from plover.functions import records as R
 from plover.functions import text as T
 from plover.functions.utc import utc_instant, utc_text
-from plover.operators import messages, places, tweets
+from plover.operators import influence, messages, places, tweets
 from plover.operators import keyed
 from plover.sinks import index, snapshots
 from plover.sinks.channel import channel_publish
@@ -380,6 +380,11 @@ def channel_to_index(spark: SparkSession, root: str, client_factory: Callable[[]
     return index.read_index(spark, f"{run}/index").select("doc_id", "parsed", "event_ts", "document")
 
 
+def mention_influence(spark: SparkSession, root: str) -> DataFrame:
+    """Users ranked by who mentions them in the tweet file."""
+    return influence.influence(influence.mention_pairs(tables.read_table(spark, root, "tweet_records")))
+
+
 # --- reference SQL (DuckDB, over the tables as views) --------------------------------------
 # Each constant states what the query of the same name returns, written
 # independently of the DataFrame code, and is compared with it in the tests.

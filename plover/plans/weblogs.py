@@ -11,7 +11,7 @@ from plover import tables
 from plover.functions.geo import with_geohash
 from plover.functions.logtime import log_time
 from plover.functions.utc import utc_date, utc_text
-from plover.operators import lookups, weblogs
+from plover.operators import lookups, sessions, weblogs
 from plover.sinks import index
 from plover.sinks.quarantine import write_quarantine
 
@@ -157,6 +157,12 @@ def web_device_share(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return top_n(g, [F.col("ips").desc(), F.col("device")], n).select("rank", "device", "ips", "events")
 
 
+def web_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of each client address: duration, pages, entry and exit page."""
+    columns = [*weblogs.LINE_KEY, "event_ts", "remote_ip", "url", "body_bytes"]
+    return sessions.web_sessions(web_events(spark, root, columns))
+
+
 # --- reference SQL (DuckDB, over the tables as views) --------------------------------------
 
 _A = weblogs._A_WRAPPED

@@ -1,94 +1,65 @@
-"""Reading tweet CSV files: quoted, multi-line, any line ending, and typed.
-
-Spark's CSV reader handles one line-ending style per file, while the tweet
-file mixes LF, CRLF and CR and keeps quoted newlines.  ``read_quoted_csv``
-therefore reads each file whole (a multi-line CSV file cannot be split anyway;
-parallelism comes from many files) and tokenizes it in the executors with
-Python's C-implemented ``csv`` module through ``mapInPandas``.  Everything
-after tokenizing (typing, validation, quarantine) is plain Spark.
+"""Reading tweet CSV files: bound by header or by position, and typed.
+
+``plover.sources.quoted`` parses the records, many tasks to a file.  Everything
+after that (typing, validation, quarantine) is plain Spark.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-from collections.abc import Iterator, Sequence
-from itertools import batched
+import re
+from collections.abc import Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.functions import records as R
 from plover.functions.text import parse_integer
-
-RECORD_SCHEMA = "path string, record bigint, line_no bigint, line string, fields array<string>"
-#: Records that the tokenizer hands over at a time.
-BATCH_RECORDS = 5000
+from plover.sources.quoted import read_csv_records
 
 REASON_FIELD_COUNT = "wrong_field_count"
+REASON_TOO_SHORT = "too_few_fields"
 
 
-def _tokenize(encoding: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                lines: list[str | None] = []
-                source = io.TextIOWrapper(io.BytesIO(content), encoding, errors="replace", newline="")
-                reader = csv.reader(_noted(source, lines), quoting=csv.QUOTE_NOTNULL)
-                for some in batched(_numbered(reader, lines), BATCH_RECORDS):
-                    out = pd.DataFrame(some, columns=["record", "line_no", "line", "fields"])
-                    out.insert(0, "path", path)
-                    yield out
-    return run
+def _quarantined(records: DataFrame, reason: str) -> DataFrame:
+    return records.select("path", "line_no", "line", F.lit(reason).alias("reason"), F.size("fields").alias("n_fields"))
 
 
-def _noted(source: Iterator[str], lines: list[str | None]) -> Iterator[str]:
-    """The lines of ``source``, noted in ``lines``; None stands for asking beyond the last one."""
-    for line in source:
-        lines.append(line)
-        yield line
-    lines.append(None)
+def bind_fields(records: DataFrame, columns: Sequence[str], header: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(rows, quarantine): records bound to ``columns`` by position.
 
+    With ``header`` the first record of each file is skipped.  Records whose
+    field count differs from ``columns`` go to the quarantine with a reason.
+    """
+    recs = records.where("line_no > 1") if header else records
+    ok = F.size("fields") == len(columns)
+    rows = recs.where(ok).select("path", "line_no", "line", *[F.col("fields")[i].alias(c) for i, c in enumerate(columns)])
+    return rows, _quarantined(recs.where(~ok), REASON_FIELD_COUNT)
 
-def _numbered(reader, lines: list[str | None]) -> Iterator[tuple[int, int, str, list]]:
-    """Records with their number, the number of their first line (from 1) and their raw text.
 
-    An unclosed quote takes in the rest of the file; that record has no fields.
-    """
-    csv.field_size_limit(2**31 - 1)
-    first = 1
-    for k, fields in enumerate(reader):
-        unclosed = lines[-1] is None
-        yield k, first, "".join(x for x in lines if x is not None).rstrip("\r\n"), [] if unclosed else fields
-        first = reader.line_num + 1
-        lines.clear()
-
-
-def read_csv_records(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
-    """One row per CSV record of every file below ``path``: (path, record, line_no, line, fields).
-
-    Unquoted empty fields are null, quoted empty fields are ''.  Records are
-    numbered from 0 within each file; a header, if any, is record 0.  ``line_no``
-    counts physical lines from 1, and ``line`` is the record as it stands in the
-    file.
+def pick_fields(records: DataFrame, positions: Mapping[str, int], header: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(rows, quarantine): the fields at ``positions``, counted from 0, of records of any width, as text.
+
+    Records that end before the last of these go to the quarantine with a
+    reason; further fields don't matter.  Empty fields keep what the reader
+    gives: null, or '' if quoted.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInPandas(_tokenize(encoding), RECORD_SCHEMA)
+    recs = records.where("line_no > 1") if header else records
+    ok = F.size("fields") > max(positions.values())
+    rows = recs.where(ok).select(*[F.col("fields")[i].alias(c) for c, i in positions.items()])
+    return rows, _quarantined(recs.where(~ok), REASON_TOO_SHORT)
 
 
-def bind_fields(records: DataFrame, columns: Sequence[str], header: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(rows, quarantine): records bound to ``columns`` by position.
+#: Where the wide raw tweet file has the fields that tweets are made from.
+WIDE_FILE_POSITIONS = {"_unit_id": 0, "gender": 5, "text": 19, "tweet_count": 21, "tweet_location": 24, "user_timezone": 25}
 
-    With ``header`` the first record of each file is skipped.  Records whose
-    field count differs from ``columns`` go to the quarantine with a reason.
+
+def read_wide_tweet_csv(spark: SparkSession, path: str, positions: Mapping[str, int] = WIDE_FILE_POSITIONS) -> tuple[DataFrame, DataFrame]:
+    """The used fields of the wide raw tweet file (Latin-1, with a header), and its quarantine of short lines.
+
+    An empty field is '', quoted or not.
     """
-    recs = records.where(F.col("record") > 0) if header else records
-    ok = F.size("fields") == len(columns)
-    rows = recs.where(ok).select("path", "record", "line_no", "line", *[F.col("fields")[i].alias(c) for i, c in enumerate(columns)])
-    bad = recs.where(~ok).select("path", "record", "line_no", "line", F.lit(REASON_FIELD_COUNT).alias("reason"),
-                                 F.size("fields").alias("n_fields"))
-    return rows, bad
+    rows, short = pick_fields(read_csv_records(spark, path), positions)
+    return rows.fillna(""), short
 
 
 TWEET_FILE_COLUMNS = [
@@ -103,47 +74,30 @@ def read_tweet_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
     return bind_fields(read_csv_records(spark, path, encoding), columns, header=True)
 
 
-CLEANED_FIELDS = 27
-# 1-based positions of the fields the cleaned wide file carries.
-CLEANED_POSITIONS = {"_unit_id": 1, "row_no": 2, "gender": 6, "text": 20, "tweet_count": 22, "tweet_location": 27}
+#: Where the cleaned wide file has its fields, counted from 0; it has 27.
+CLEANED_POSITIONS = {"row_no": 1, "_unit_id": 0, "gender": 5, "text": 19, "tweet_count": 21, "tweet_location": 26}
 
 
 def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
     """The 27-field cleaned tweet file (UTF-8, spreadsheet quoting, no header).
 
-    Fields are taken by position; empty fields, quoted or not, are null, and
-    field 22 is read as a 64-bit count.
+    Fields are taken by position; empty fields, quoted or not, are null, as are
+    fields that a line lacks.  The tweet count is read as a 64-bit number.
     """
-    schema = ", ".join(f"f{i} string" for i in range(1, CLEANED_FIELDS + 1))
-    raw = (
-        spark.read.schema(schema).option("header", False).option("multiLine", True).option("escape", '"')
-        .option("encoding", "UTF-8").option("lineSep", "\n").option("mode", "PERMISSIVE").csv(path)
-    )
-    p = CLEANED_POSITIONS
-
-    def f(name: str):
-        c = F.col(f"f{p[name]}")
-        return F.when(c != "", c)
-
-    return raw.select(
-        f("row_no").try_cast("bigint").alias("row_no"),
-        f("_unit_id").alias("_unit_id"),
-        f("gender").alias("gender"),
-        f("text").alias("text"),
-        parse_integer(f("tweet_count")).alias("tweet_count"),
-        f("tweet_location").alias("tweet_location"),
-    )
+    records = read_csv_records(spark, path, "UTF-8")
+    fields = records.select(*[F.nullif(F.get("fields", F.lit(i)), F.lit("")).alias(c) for c, i in CLEANED_POSITIONS.items()])
+    return fields.withColumns({"row_no": F.col("row_no").try_cast("bigint"), "tweet_count": parse_integer("tweet_count")})
 
 
 def read_delimited(spark: SparkSession, path: str, columns: Sequence[str] = ("name", "text", "hashtags", "tweet_count"),
                    sep: str = "\t") -> DataFrame:
-    """Typed tab-separated text with no quoting: one row per LF-terminated line.
+    """Typed text separated by ``sep``, taken literally, with no quoting: one row per LF-terminated line.
 
     Missing fields are null, extra fields dropped, empty fields null; the last
     column is a 32-bit integer count (null when not an integer in range).
     """
     lines = spark.read.option("lineSep", "\n").text(path)
-    parts = F.split(F.col("value"), sep, -1)
+    parts = F.split(F.col("value"), re.escape(sep), -1)
 
     def field(i: int):
         c = F.try_element_at(parts, F.lit(i + 1))
@@ -169,7 +123,7 @@ def typed_import(rows: DataFrame, reject_limit: int | None = None, malformed: Da
 
     created_txt = blank("tweet_created")
     coord_txt = blank("tweet_coord")
-    where = ["path", "record", "line_no", "line"]
+    where = ["path", "line_no", "line"]
     typed = rows.select(
         *where,
         parse_integer(blank("row_no")).alias("row_no"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plover.operators.keyed import aggregate_upsert, latest_by_key
 from plover.sinks import index, snapshots
 from plover.sources import csv as csvsrc
+from plover.sources import quoted
 from plover.tables import new_run_dir
 
 
@@ -154,12 +155,12 @@ def test_csv_export_reads_back_to_the_log(spark, sf001, monkeypatch):
 def test_unclosed_quote_quarantines_the_rest_with_its_line(spark):
     folder = new_run_dir(spark, "test_quote").replace("file:", "")
     _write(f"{folder}/a.csv", ("a,b\r\n1,\"x\ny\"\n2,z\n3,\"open" + " and long" * 30_000 + "\n4,w\n").encode())
-    rows, bad = csvsrc.bind_fields(csvsrc.read_csv_records(spark, folder), ["a", "b"])
+    rows, bad = csvsrc.bind_fields(quoted.read_csv_records(spark, folder), ["a", "b"])
     got = {r["a"]: (r["line_no"], r["b"], r["line"]) for r in rows.collect()}
     assert got["1"] == (2, "x\ny", '1,"x\ny"') and got["2"] == (4, "z", "2,z")
     assert set(got) == {"1", "2"}
     assert [(r["line_no"], r["line"][-4:]) for r in bad.collect()] == [(5, "\n4,w")]
-    rows, bad = csvsrc.bind_fields(csvsrc.read_csv_records(spark, folder), ["a", "b", "c"])
+    rows, bad = csvsrc.bind_fields(quoted.read_csv_records(spark, folder), ["a", "b", "c"])
     assert rows.count() == 0 and sorted(r["line_no"] for r in bad.collect()) == [2, 4, 5]
 
 
@@ -169,3 +170,19 @@ def test_cleaned_csv_keeps_carriage_returns_in_quotes(spark):
     fields[0], fields[1], fields[19] = "7", "1", '"one\rtwo"'
     _write(f"{folder}/a.csv", (",".join(fields) + "\n").encode())
     assert csvsrc.read_cleaned_csv(spark, folder).first()["text"] == "one\rtwo"
+
+
+def test_fields_by_position_from_lines_of_uneven_width(spark):
+    folder = new_run_dir(spark, "test_wide").replace("file:", "")
+    _write(f"{folder}/a.csv", b'h0,h1,h2\n1,x,"",4\n2,y\n3,"a\nb",c\n\n')
+    records = quoted.read_csv_records(spark, folder)
+    rows, short = csvsrc.pick_fields(records, {"third": 2, "first": 0})
+    assert rows.columns == ["third", "first"]
+    assert sorted(map(tuple, rows.collect())) == [("", "1"), ("c", "3")]
+    assert sorted((r.line_no, r.n_fields, r.reason) for r in short.collect()) == [(3, 2, "too_few_fields"), (6, 0, "too_few_fields")]
+
+
+def test_separator_is_taken_literally(spark):
+    folder = new_run_dir(spark, "test_pipe").replace("file:", "")
+    _write(f"{folder}/a.txt", b"n.1|some text||17\n")
+    assert tuple(csvsrc.read_delimited(spark, folder, sep="|").first()) == ("n.1", "some text", None, 17)
