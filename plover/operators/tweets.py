@@ -71,6 +71,44 @@ def country_totals(table: DataFrame) -> DataFrame:
     )
 
 
+AGGREGATE_SCHEMA = "target string, agg_key string, rows bigint, counted bigint, amount decimal(38,0)"
+
+
+def aggregate_changes(before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """What tag counts and country totals change by when ``before`` is replaced by ``after`` in the tweet table.
+
+    ``rows`` counts tags, or tweets of a country; ``amount`` sums the ``counted``
+    tweet counts that are not null.
+    """
+    def entries(table: DataFrame, sign: int) -> DataFrame:
+        tags = F.transform(F.filter("hashtags", lambda t: t.isNotNull() & (t != "")), lambda t: F.struct(
+            F.lit("hashtagcount").alias("target"), t.alias("agg_key"), F.lit(None).cast("bigint").alias("tweet_count")))
+        country = F.array(F.struct(F.lit("tweetcount").alias("target"), F.col("normalized_location").alias("agg_key"), "tweet_count"))
+        none = F.array().cast("array<struct<target: string, agg_key: string, tweet_count: bigint>>")
+        both = F.concat(F.coalesce(tags, none), F.when(T.has_content("normalized_location"), country).otherwise(none))
+        return table.select(F.inline(both)).withColumn("sign", F.lit(sign))
+
+    changes = entries(after, 1) if before is None else entries(after, 1).union(entries(before, -1))
+    summed = changes.groupBy("target", "agg_key").agg(
+        F.sum("sign").alias("rows"), F.sum(F.when(F.col("tweet_count").isNotNull(), F.col("sign")).otherwise(0)).alias("counted"),
+        F.coalesce(F.sum(F.col("tweet_count").cast("decimal(20,0)") * F.col("sign")), F.lit(0)).cast("decimal(38,0)").alias("amount"))
+    return summed.where("rows <> 0 OR counted <> 0 OR amount <> 0")
+
+
+def summed_aggregates(changes: DataFrame) -> DataFrame:
+    """One row per target and key; keys whose tweets have all gone keep a row of zeros."""
+    return changes.groupBy("target", "agg_key").agg(
+        F.sum("rows").alias("rows"), F.sum("counted").alias("counted"), F.sum("amount").cast("decimal(38,0)").alias("amount"))
+
+
+def current_aggregates(summed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(tag counts, country totals) as ``hashtag_counts`` and ``country_totals`` give them."""
+    there = summed.where("rows > 0")
+    total = F.when(F.col("counted") > 0, F.col("amount").try_cast("bigint")).alias("tweet_count")
+    return (there.where("target = 'hashtagcount'").select(F.col("agg_key").alias("hashtag"), F.col("rows").alias("count")),
+            there.where("target = 'tweetcount'").select(F.col("agg_key").alias("tweet_location"), total))
+
+
 def location_totals(records: DataFrame) -> DataFrame:
     """Sum of parsed tweet_count per raw tweet_location, null and '' kept as groups."""
     return records.groupBy("tweet_location").agg(F.try_sum(T.parse_integer("tweet_count")).alias("tweet_count"))

@@ -9,7 +9,7 @@ to, so its cost follows the batch, not the table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,29 @@ def read_buckets(spark: SparkSession, root: str, below: int | None = None,
     return spark.read.parquet(*paths.values())
 
 
+def changed_buckets(spark: SparkSession, root: str, version: int) -> tuple[DataFrame | None, DataFrame | None]:
+    """(before, after): the rows of the buckets that ``version`` has written; None if there are none."""
+    written = {b: path for b, path in bucket_paths(spark, root, below=version + 1).items() if path.startswith(f"{version_path(root, version)}/")}
+    after = spark.read.parquet(*written.values()) if written else None
+    return (read_buckets(spark, root, below=version, only=list(written)) if written else None), after
+
+
+def fold_buckets(rows: DataFrame, root: str, version: int, key: str, fold: Callable[[DataFrame], DataFrame],
+                 buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write version ``version`` of the buckets that ``rows`` fall into: ``fold`` of their stored and new rows.
+
+    ``fold`` must keep at least one row for every stored ``key``, as a bucket
+    without rows leaves no folder to replace the stored one.
+    """
+    spark = rows.sparkSession
+    cols = rows.columns
+    touched = [r["bucket"] for r in rows.select(bucket_of(F.col(key), buckets).alias("bucket")).distinct().collect()]
+    current = read_buckets(spark, root, below=version, only=touched) if touched else None
+    merged = rows if current is None else current.select(*cols).unionByName(rows)
+    out = fold(merged).select(*cols).withColumn("bucket", bucket_of(F.col(key), buckets))
+    out.write.mode("overwrite").partitionBy("bucket").parquet(version_path(root, version))
+
+
 def upsert_buckets(rows: DataFrame, root: str, version: int, key: str, order: Sequence[str],
                    buckets: int = DEFAULT_BUCKETS) -> None:
     """Fold ``rows`` into the table as version ``version``, rewriting only touched buckets.
@@ -58,13 +81,4 @@ def upsert_buckets(rows: DataFrame, root: str, version: int, key: str, order: Se
     Per key the row with the greatest ``order`` wins whole, whether it is new or
     already stored.
     """
-    spark = rows.sparkSession
-    cols = rows.columns
-    new = rows.withColumn("bucket", bucket_of(F.col(key), buckets))
-    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
-    current = read_buckets(spark, root, below=version, only=touched) if touched else None
-    merged = new.drop("bucket")
-    if current is not None:
-        merged = current.select(*cols).unionByName(merged.select(*cols))
-    out = latest_by_key(merged, key, order).select(*cols).withColumn("bucket", bucket_of(F.col(key), buckets))
-    out.write.mode("overwrite").partitionBy("bucket").parquet(version_path(root, version))
+    fold_buckets(rows, root, version, key, lambda merged: latest_by_key(merged, key, order), buckets)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plover.operators import messages, tweets
 from plover.sinks import snapshots
-from plover.streaming import jobs, sources
+from plover.streaming import fanout, jobs, sources
 from plover.tables import new_run_dir
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -161,3 +161,54 @@ def test_access_log_stream_survives_a_first_batch_of_junk(spark, sf001):
         q.stop()
     events = spark.read.parquet(f"{run}/out/events").collect()
     assert [(r["remote_ip"], r["batch"]) for r in events] == [("10.0.0.1", 1)]
+
+
+def test_aggregates_follow_each_batch_and_survive_replays(spark, monkeypatch):
+    run = new_run_dir(spark, "test_refresh_replay")
+    seen = []
+    for i in range(len(BATCHES)):
+        _land(spark, f"{run}/source", i, BATCHES[i])
+        q = jobs.start_refresh_aggregates(sources.topic_stream(spark, f"{run}/source"), f"{run}/store", f"{run}/cp")
+        q.processAllAvailable()
+        q.stop()
+        table = tweets.tweet_table(spark.createDataFrame([r for b in BATCHES[: i + 1] for r in b], sources.TOPIC_SCHEMA))
+        current = {name: sorted(map(tuple, snapshots.read_snapshot(spark, f"{run}/store/{name}").collect())) for name in ("hashtagcount", "tweetcount")}
+        assert current["hashtagcount"] == sorted(map(tuple, tweets.hashtag_counts(table).collect()))
+        assert current["tweetcount"] == sorted(map(tuple, tweets.country_totals(table).collect()))
+        seen.append(current)
+    # A second query without the checkpoint replays the messages as other batches; versions that exist stay.
+    q = jobs.start_refresh_aggregates(sources.topic_stream(spark, f"{run}/source"), f"{run}/store", f"{run}/cp-lost")
+    q.processAllAvailable()
+    q.stop()
+    assert sorted(map(tuple, snapshots.read_snapshot(spark, f"{run}/store/hashtagcount").collect())) == seen[-1]["hashtagcount"]
+
+
+def test_consumers_of_one_topic_keep_their_own_pace(spark):
+    run = new_run_dir(spark, "test_fanout")
+    read = lambda: sources.topic_stream(spark, f"{run}/source")
+    for i, sinks in enumerate([fanout.SINKS, ["table", "relay"], ["relay"]]):
+        _land(spark, f"{run}/source", i, BATCHES[i])
+        for q in fanout.start_fanout(read, f"{run}/out", sinks).values():
+            q.processAllAvailable()
+            q.stop()
+    sent = [r for b in BATCHES for r in b]
+    rows = fanout.read_fanout(spark, f"{run}/out").collect()
+    assert sorted(bytes(r.value or b"") for r in rows if r.sink == "relay") == sorted(bytes(r[1] or b"") for r in sent)
+    assert sorted((r.partition, r.offset) for r in rows if r.sink == "index") == [(0, 0), (1, 0)]
+    for q in fanout.start_fanout(read, f"{run}/out").values():
+        q.processAllAvailable()
+        q.stop()
+    rows = fanout.read_fanout(spark, f"{run}/out").collect()
+    assert sum(r.sink == "relay" for r in rows) == len(sent)
+    assert sorted((r.partition, r.offset) for r in rows if r.sink == "index") == sorted((r[3], r[4]) for r in sent)
+    want = [(r.unit_id, r.source_partition, r.source_offset) for r in tweets.tweet_table(_all_messages(spark)).collect()]
+    assert sorted((r.unit_id, r.partition, r.offset) for r in rows if r.sink == "table") == sorted(want)
+
+
+def test_broker_options_name_the_starting_point():
+    options = lambda start: sources.broker_options("b1:9092,b2:9092", "tweets", start)
+    assert options("latest") == {
+        "kafka.bootstrap.servers": "b1:9092,b2:9092", "subscribe": "tweets", "failOnDataLoss": "true", "startingOffsets": "latest"}
+    assert json.loads(options({0: 17, 3: -2})["startingOffsets"]) == {"tweets": {"0": 17, "3": -2}}
+    assert options(dt.datetime(2026, 3, 1))["startingTimestamp"] == "1772323200000"
+    assert "startingOffsets" not in options(dt.datetime(2026, 3, 1))
