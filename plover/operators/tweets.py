@@ -208,6 +208,33 @@ def _py2_unescape(piece: Column) -> Column:
     return F.array_join(F.transform(units, unit), "")
 
 
+_LEGACY_ELEMENT = r"(?:u'[^'\\]*+(?:\\.[^'\\]*+)*+'|None)"
+REASON_NOT_A_LIST = "hashtags_not_a_list"
+
+
+def legacy_list(text: Column) -> Column:
+    """The tag list that ``legacy_list_text`` wrote as text; null for None and for what is no such list."""
+    whole = text.rlike(rf"(?s)\A\[(?:{_LEGACY_ELEMENT}(?:, {_LEGACY_ELEMENT})*+)?\]\z")
+    elements = F.regexp_extract_all(text, F.lit(f"(?s){_LEGACY_ELEMENT}"), 0)
+    return F.when(whole, F.transform(elements, lambda e: F.when(e != "None", _py2_unescape(e))))
+
+
+def typed_from_legacy(old: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, quarantine) of the old tweet table, whose columns are all text, in today's types.
+
+    Tag lists are parsed from list text, counts become integers, and the text
+    None is null.  The old table has no time zones.  Rows whose tags are no list
+    go to the quarantine with a reason.
+    """
+    listed = old.withColumn("_tags", legacy_list(F.col("hashtags")))
+    ok = F.col("_tags").isNotNull() | F.coalesce(F.col("hashtags") == "None", F.lit(True))
+    rows = listed.where(ok).select(
+        "unit_id", "gender", F.nullif("tweet_text", F.lit("None")).alias("tweet_text"), F.col("_tags").alias("hashtags"),
+        T.parse_integer("tweet_count").alias("tweet_count"), "tweet_location", "normalized_location",
+        F.lit(None).cast("string").alias("user_timezone"))
+    return rows, listed.where(~ok).drop("_tags").withColumn("reason", F.lit(REASON_NOT_A_LIST))
+
+
 def legacy_hashtag_tokens(table: DataFrame, clean: bool = False) -> DataFrame:
     """Tag counts as the legacy job computed them from list text split on commas."""
     txt = legacy_list_text(F.col("hashtags"))

@@ -20,7 +20,7 @@ from plover.functions import text as T
 from plover.functions.utc import utc_instant, utc_text
 from plover.operators import influence, messages, places, tweets
 from plover.operators import keyed
-from plover.sinks import index, snapshots
+from plover.sinks import index, lifecycle, snapshots
 from plover.sinks.channel import channel_publish
 from plover.sinks.quarantine import write_quarantine
 
@@ -380,6 +380,18 @@ def channel_to_index(spark: SparkSession, root: str, client_factory: Callable[[]
     return index.read_index(spark, f"{run}/index").select("doc_id", "parsed", "event_ts", "document")
 
 
+def migrate_legacy_table(spark: SparkSession, table: str, quarantine: str, drop_old: bool = False) -> DataFrame:
+    """Replace the old all-text tweet table stored at ``table`` by a typed one, and return that.
+
+    Rows whose tags are no list go to ``quarantine``.  The old table stays
+    readable as an earlier version unless ``drop_old`` is set.
+    """
+    rows, bad = tweets.typed_from_legacy(snapshots.read_snapshot(spark, table))
+    write_quarantine(bad, quarantine)
+    lifecycle.replace_table(rows, table, drop_old)
+    return snapshots.read_snapshot(spark, table)
+
+
 def mention_influence(spark: SparkSession, root: str) -> DataFrame:
     """Users ranked by who mentions them in the tweet file."""
     return influence.influence(influence.mention_pairs(tables.read_table(spark, root, "tweet_records")))

@@ -1,4 +1,4 @@
-"""Creating, truncating and altering versioned tables."""
+"""Creating, truncating, altering and dropping versioned tables."""
 
 from __future__ import annotations
 
@@ -44,3 +44,22 @@ def alter_table(spark: SparkSession, root: str, **changes) -> int:
     if current is None:
         raise ValueError(f"no table at {root}")
     return snapshots.write_snapshot(alter_columns(current, **changes), root)
+
+
+def drop_table(spark: SparkSession, root: str) -> None:
+    """Hide the table at ``root`` from readers (a no-op if there is none); it can be created anew."""
+    last = snapshots.latest_version(spark, root)
+    if last is not None:
+        snapshots.drop_versions(spark, root, last)
+
+
+def replace_table(table: DataFrame, root: str, drop_old: bool = False) -> int:
+    """Publish ``table`` as the new content of the table at ``root``, with any columns.
+
+    Readers see the old table until the new one is complete.  Older versions
+    stay readable unless ``drop_old`` is set.
+    """
+    version = snapshots.write_snapshot(table, root)
+    if drop_old and version > 0:
+        snapshots.drop_versions(table.sparkSession, root, version - 1)
+    return version
