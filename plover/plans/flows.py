@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plover import tables
 from plover.functions.utc import utc_date, utc_text
-from plover.operators import flows
+from plover.operators import flows, nested
 from plover.operators.ranking import top_n
 from plover.sinks import index
 
@@ -210,6 +210,26 @@ def ordered_limit(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     return top_n(norm, order, n).select("rank", "flow_id", "bytes", "packets", "src_addr", "dst_addr")
 
 
+#: How raw flow events are brought into the collector's form.
+FLOW_EDITS = [
+    nested.rename("netflow.in_bytes", "netflow.bytes"),
+    nested.rename("netflow.out_bytes", "netflow.bytes"),
+    nested.rename("netflow.src_tos", "qos.tos"),
+    nested.replace("netflow.version", lambda old: F.concat(F.lit("Netflow v"), old)),
+    nested.add("host", "collector"),
+    nested.convert("netflow.protocol", "string"),
+    nested.remove("netflow.flow_seq_num"),
+]
+
+
+def field_mutate(spark: SparkSession, root: str, edits: Sequence[nested.Edit] = FLOW_EDITS) -> DataFrame:
+    """Flow records as nested events, after ``edits``."""
+    records = tables.read_table(spark, root, "flow_records")
+    own = [c for c in records.columns if c not in ("flow_id", "exporter", "received_ts", "first_switched", "last_switched")]
+    events = records.select("flow_id", F.struct(F.col("exporter").alias("host"), F.struct(*own).alias("netflow")).alias("event"))
+    return events.select("flow_id", nested.edited_events(events, "event", edits).alias("event"))
+
+
 # --- reference SQL (DuckDB, over the tables as views) --------------------------------------
 
 FLOW_NORMALIZE_SQL = """
