@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plover.llm.suffixes import suffix_array
@@ -179,7 +179,7 @@ def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _cut_contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
-        for row, text, wanted in zip(batch["row"], batch["text"], batch["wanted"]):
+        for row, text, wanted in zip(batch["_row"], batch["text"], batch["_wanted"]):
             data = _bytes(text)
             out += [(row, w["at"], w["anchor"], w["open"], w["many"], min(w["at"], _REACH), data[max(w["at"] - _REACH, 0) : w["at"] + SPAN]) for w in wanted]
         yield pd.DataFrame(out, columns=["row", "at", "anchor", "open", "many", "before", "bytes"])
@@ -196,25 +196,23 @@ def _counted(contexts: DataFrame) -> DataFrame:
     return strings.where("open").join(twice, "string").select("row", "start", (F.col("start") + SPAN).alias("stop"))
 
 
-def _row_key() -> Column:
-    """Rows equal in id and text share their spans."""
-    return F.xxhash64("doc_id", "text").alias("row")
+def repeated_spans(texts: DataFrame) -> DataFrame:
+    """row, start and stop of byte spans that repeated strings of ``SPAN`` bytes cover, for ``texts`` (_row, text).
 
-
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """row (a hash of doc_id and text), start and stop of byte spans that repeated strings of ``SPAN`` bytes cover."""
-    texts = docs.select(_row_key(), "text")
-    found = stored(texts.mapInPandas(_anchor_rows, "row long, at long, anchor long, context long"))
+    Texts are shuffled by _row, with all columns that ``texts`` has: Spark uses
+    that shuffle again if they are joined to the spans in the same job.
+    """
+    found = stored(texts.select(F.col("_row").alias("row"), "text").mapInPandas(_anchor_rows, "row long, at long, anchor long, context long"))
     contexts = found.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(F.struct("row", "at")).alias("one"))
-    totals = contexts.groupBy("anchor").agg(F.sum("n").alias("total"), F.count("*").alias("distinct"), F.min("n").alias("least"))
-    totals = totals.where("total > 1")
-    whole = contexts.where("n > 1").select("anchor", "context")
+    # Counting "one" keeps its column, so that both uses of the contexts share a shuffle.
+    totals = contexts.groupBy("anchor").agg(F.sum("n").alias("total"), F.count("one").alias("distinct"), F.min("n").alias("least"))
+    repeating = stored(contexts.join(totals.where("total > 1"), "anchor"))
+    whole = repeating.where("n > 1").select("anchor", "context")
     equal = found.join(whole, ["anchor", "context"]).select("row", F.greatest(F.col("at") - _REACH, F.lit(0)).alias("start"), (F.col("at") + SPAN).alias("stop"))
-    unequal = contexts.join(totals.where("least = 1").select("anchor", "distinct"), "anchor").select(
-        "one.row", F.struct(F.col("one.at").alias("at"), "anchor", (F.col("n") == 1).alias("open"), (F.col("distinct") > MOST).alias("many")).alias("w"))
-    wanted = unequal.groupBy("row").agg(F.collect_list("w").alias("wanted"))
-    cut = stored(texts.join(wanted, "row").mapInPandas(
-        _cut_contexts, "row long, at long, anchor long, open boolean, many boolean, before int, bytes binary"))
+    unequal = repeating.where("least = 1").select("one.row", F.struct(
+        F.col("one.at").alias("at"), "anchor", (F.col("n") == 1).alias("open"), (F.col("distinct") > MOST).alias("many")).alias("w"))
+    wanted = unequal.groupBy(F.col("row").alias("_row")).agg(F.collect_list("w").alias("_wanted"))
+    cut = texts.join(wanted, "_row").mapInPandas(_cut_contexts, "row long, at long, anchor long, open boolean, many boolean, before int, bytes binary")
     few = cut.where("NOT many").repartition("anchor").sortWithinPartitions("anchor")
     return equal.union(few.mapInPandas(_compared, "row long, start long, stop long")).union(_counted(cut.where("many")))
 
@@ -236,9 +234,13 @@ def _rest(data: bytes, runs: np.ndarray) -> bytes:
 
 
 def _with_spans(docs: DataFrame) -> DataFrame:
-    """``docs`` with _row and _spans, the repeated spans of each row's text (null for none)."""
-    by_row = repeated_spans(docs).groupBy("row").agg(F.collect_set(F.struct("start", "stop")).alias("_spans"))
-    return docs.withColumn("_row", _row_key()).join(by_row.withColumnRenamed("row", "_row"), "_row", "left")
+    """``docs`` with _row and _spans, the repeated spans of each row's text (null for none).
+
+    Rows equal in id and text share their spans.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    by_row = repeated_spans(rows).groupBy(F.col("row").alias("_row")).agg(F.collect_set(F.struct("start", "stop")).alias("_spans"))
+    return rows.join(by_row, "_row", "left")
 
 
 def removal_report(docs: DataFrame) -> DataFrame:
