@@ -203,14 +203,14 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     that shuffle again if they are joined to the spans in the same job.
     """
     found = stored(texts.select(F.col("_row").alias("row"), "text").mapInPandas(_anchor_rows, "row long, at long, anchor long, context long"))
-    contexts = found.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(F.struct("row", "at")).alias("one"))
-    # Counting "one" keeps its column, so that both uses of the contexts share a shuffle.
-    totals = contexts.groupBy("anchor").agg(F.sum("n").alias("total"), F.count("one").alias("distinct"), F.min("n").alias("least"))
+    contexts = found.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min("row").alias("row"), F.min_by("at", "row").alias("at"))
+    # Counting row and at keeps these columns, so that both uses of the contexts share a shuffle.
+    totals = contexts.groupBy("anchor").agg(F.sum("n").alias("total"), F.expr("count(row, at)").alias("distinct"), F.min("n").alias("least"))
     repeating = stored(contexts.join(totals.where("total > 1"), "anchor"))
     whole = repeating.where("n > 1").select("anchor", "context")
     equal = found.join(whole, ["anchor", "context"]).select("row", F.greatest(F.col("at") - _REACH, F.lit(0)).alias("start"), (F.col("at") + SPAN).alias("stop"))
-    unequal = repeating.where("least = 1").select("one.row", F.struct(
-        F.col("one.at").alias("at"), "anchor", (F.col("n") == 1).alias("open"), (F.col("distinct") > MOST).alias("many")).alias("w"))
+    unequal = repeating.where("least = 1").select("row", F.struct(
+        "at", "anchor", (F.col("n") == 1).alias("open"), (F.col("distinct") > MOST).alias("many")).alias("w"))
     wanted = unequal.groupBy(F.col("row").alias("_row")).agg(F.collect_list("w").alias("_wanted"))
     cut = texts.join(wanted, "_row").mapInPandas(_cut_contexts, "row long, at long, anchor long, open boolean, many boolean, before int, bytes binary")
     few = cut.where("NOT many").repartition("anchor").sortWithinPartitions("anchor")
