@@ -104,6 +104,12 @@ def classify(df: DataFrame, value_col: str = "value") -> DataFrame:
 
 _WORK_COLS = ["_text", "_obj"]
 
+#: The wire fields as ``classify`` decodes them.
+DECODED_COLUMNS = [
+    "unit_id", "gender", "tweet_text", "hashtags", "tweet_count_text", "tweet_count_long",
+    "tweet_location", "normalized_location", "user_timezone",
+]
+
 
 def quarantine_flags(messages: DataFrame) -> DataFrame:
     """One row per message: partition, offset, good and reason."""
@@ -115,7 +121,11 @@ def quarantine_flags(messages: DataFrame) -> DataFrame:
 
 def split(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good, bad) messages; bad rows keep partition, offset, timestamp and reason."""
-    c = classify(messages)
+    return split_classified(classify(messages))
+
+
+def split_classified(c: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same from the output of ``classify``, which a job that uses both parts stores first."""
     good = c.where(F.col("reason").isNull()).drop(*_WORK_COLS, "reason")
     bad = c.where(F.col("reason").isNotNull()).select("partition", "offset", "timestamp", "reason")
     return good, bad

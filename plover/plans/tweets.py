@@ -145,7 +145,8 @@ def store_tweets(topic: DataFrame, store: str) -> DataFrame:
     version; the one being read is never overwritten.
     """
     spark = topic.sparkSession
-    good, bad = messages.split(topic)
+    parsed = messages.classify(topic).select("partition", "offset", "timestamp", *messages.DECODED_COLUMNS, "reason")
+    good, bad = messages.split_classified(tables.stored(parsed))
     write_quarantine(bad, f"{store}/quarantine")
     table = keyed.latest_by_key(messages.stored_rows(good), "unit_id", tweets.TWEET_VERSION).select(
         *messages.TWEET_TABLE_COLUMNS
