@@ -3,7 +3,7 @@
 Two first-order models score each token of some length: one of random strings,
 trained on the secrets that the patterns find, and one of ordinary identifiers,
 trained on all other tokens.  A token that the first explains better, by a cutoff
-set on tokens that neither has learned from, is a secret.
+set on secrets that neither has learned from, is a secret.
 Everything is built from Spark expressions.
 """
 
@@ -33,7 +33,9 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 _CLASSES = [range(0, 26), range(26, 52), range(52, 62), range(62, 67)]
 #: How identifiers go on after a small letter, a capital, a digit and a mark, as far as no text shows it.
 _USUAL = [(0.7, 0.05, 0.05, 0.2), (0.4, 0.4, 0.05, 0.15), (0.05, 0.05, 0.7, 0.2), (0.4, 0.2, 0.35, 0.05)]
-_USUAL_SHARE = 0.05
+_USUAL_SHARE = 0.2
+#: Scores from here on count as equal when the cutoff is set.
+_HIGHEST = 10.0
 _SPAN = "array<struct<start:int,kind:int,stop:int,text:string>>"
 
 
@@ -75,7 +77,7 @@ def _steps(tokens: DataFrame) -> dict[tuple[int, int], int]:
 
 @dataclass(frozen=True)
 class SecretModel:
-    """Log-likelihood ratio, random string to ordinary identifier, of each pair of characters, and the cutoff of their sum."""
+    """Log-likelihood ratio, random string to ordinary identifier, of each pair of characters, and the cutoff of their mean."""
 
     ratios: list[float]
     cutoff: float = 0.0
@@ -88,13 +90,14 @@ class SecretModel:
         def add(s: Column, i: Column) -> Column:
             return once(place(i), lambda now: F.struct((s["sum"] + F.get(table, s["last"] * len(ALPHABET) + now)).alias("sum"), now.alias("last")))
 
-        return F.aggregate(F.sequence(F.lit(2), F.length(token)), begin, add, lambda s: s["sum"])
+        return F.aggregate(F.sequence(F.lit(2), F.length(token)), begin, add, lambda s: s["sum"] / (F.length(token) - 1))
 
 
 def _ratios(random: dict[tuple[int, int], int], plain: dict[tuple[int, int], int]) -> list[float]:
     """Within letters of one case, digits or marks, the random model finds each
     character as likely as the others; it is mixed half and half with a uniform
-    one, for alphabets not seen yet.  The ordinary one is mixed with ``_USUAL``.
+    one, for alphabets not seen yet.  The ordinary one is mixed with ``_USUAL``,
+    where letters follow each other as they do in either case.
     """
     kind = {c: k for k, cs in enumerate(_CLASSES) for c in cs}
     moves, leaves, after = defaultdict(int), defaultdict(int), defaultdict(int)
@@ -103,43 +106,57 @@ def _ratios(random: dict[tuple[int, int], int], plain: dict[tuple[int, int], int
         leaves[kind[a]] += n
     # A pair that came once may stem from a secret that no pattern knows.
     plain = {pair: n for pair, n in plain.items() if n > 1}
-    for (a, _), n in plain.items():
+    letters, letter_after = defaultdict(int), defaultdict(int)
+    for (a, b), n in plain.items():
         after[a] += n
+        if kind[a] < 2 and kind[b] < 2:
+            letters[a % 26, b % 26] += n
+            letter_after[a % 26] += n
     size = len(ALPHABET)
 
     def ratio(a: int, b: int) -> float:
-        within = len(_CLASSES[kind[b]])
-        usual, weight = _USUAL[kind[a]][kind[b]] / within, max(_USUAL_SHARE, 20 / (after[a] + 20))
+        within = 1 / len(_CLASSES[kind[b]])
+        same = (letters[a % 26, b % 26] + 1) / (letter_after[a % 26] + 26) if kind[a] < 2 and kind[b] < 2 else within
+        usual, weight = _USUAL[kind[a]][kind[b]] * (same + within) / 2, max(_USUAL_SHARE, 20 / (after[a] + 20))
         ordinary = (1 - weight) * plain.get((a, b), 0) / max(after[a], 1) + weight * usual
-        return math.log((moves[kind[a], kind[b]] + 1) / (leaves[kind[a]] + 4) / within / 2 + 0.5 / size) - math.log(ordinary)
+        return math.log((moves[kind[a], kind[b]] + 1) / (leaves[kind[a]] + 4) * within / 2 + 0.5 / size) - math.log(ordinary)
 
     return [ratio(a, b) for a in range(size) for b in range(size)]
 
 
-def train(docs: DataFrame, most: int = 4000) -> SecretModel:
-    """Learn from the ``most`` documents with a known secret and the ``most`` of all whose ids have the smallest hashes.
+def _cutoff(scores: DataFrame) -> float:
+    """Half of what at least 19 of 20 known secrets score; never below 0, where both models are equally likely.
 
-    The secrets are samples of random strings, all tokens outside of them
-    samples of identifiers.  One token in five is kept out of the models.  The
-    cutoff lets pass all but one in a thousand of those identifiers, unless that
-    would miss more than one in twenty of those secrets.
+    ``scores`` (score) is counted in steps of a hundredth, all from ``_HIGHEST`` on together.
+    """
+    step = F.floor(F.least(F.greatest("score", F.lit(0.0)), F.lit(_HIGHEST)) * 100)
+    counts = scores.groupBy(step.alias("step")).agg(F.count("*").alias("n")).orderBy("step").collect()
+    missed, allowed = 0, sum(r["n"] for r in counts) / 20
+    for r in counts:
+        missed += r["n"]
+        if missed > allowed:
+            return r["step"] / 200
+    return 0.0
+
+
+def train(docs: DataFrame) -> SecretModel:
+    """Learn from the whole texts of all documents.
+
+    What the patterns find are samples of random strings, all tokens outside of
+    that samples of identifiers.  One token in five is kept out of the models, and
+    secrets among those set the cutoff.  Only counts of character pairs and scores leave Spark.
     """
     text, known = F.col("text"), "|".join(k[1] for k in KINDS)
-    first = lambda rows: rows.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(most)
-    sample = first(docs.where(text.rlike(known))).unionByName(first(docs))
     rest = F.regexp_replace(text, known, " ")
     tokens = F.concat(
         F.transform(_base(text), lambda s: F.struct(F.lit(True).alias("secret"), s["text"].alias("token"))),
         F.transform(F.regexp_extract_all(rest, F.lit(TOKEN % 3), F.lit(0)), lambda t: F.struct(F.lit(False).alias("secret"), t.alias("token"))))
-    seen = stored(sample.select(F.explode(tokens).alias("t")).groupBy("t.secret", "t.token").agg(F.count("*").alias("n")))
+    seen = stored(docs.select(F.explode(tokens).alias("t")).groupBy("t.secret", "t.token").agg(F.count("*").alias("n")))
     kept_out = F.pmod(F.xxhash64("token"), F.lit(5)) == 0
     learned = seen.where(~kept_out)
     model = SecretModel(_ratios(_steps(learned.where("secret")), _steps(learned.where("NOT secret"))))
-    scored = seen.where(kept_out & F.col("token").rlike(f"^[A-Za-z0-9+/_=-]{{{LEAST},}}$")).select("secret", model.score(F.col("token")).alias("score"))
-    at = scored.agg(F.expr("percentile(score, 0.999) FILTER (WHERE NOT secret)"), F.expr("percentile(score, 0.05) FILTER (WHERE secret)"), F.expr("count_if(NOT secret)")).first()
-    # One in a thousand can't be told from fewer; 0 is where both models are equally likely.
-    cutoff = max(0.0, min(at[0], at[1])) if at[2] >= 1000 and at[1] is not None else 0.0
-    return SecretModel(model.ratios, cutoff)
+    scored = seen.where(F.col("secret") & kept_out & F.col("token").rlike(f"^[A-Za-z0-9+/_=-]{{{LEAST},}}$")).select(model.score(F.col("token")).alias("score"))
+    return SecretModel(model.ratios, _cutoff(scored))
 
 
 def find_secrets(text: Column, model: SecretModel) -> Column:
