@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plover import tables
 from plover.functions.utc import utc_date, utc_text
-from plover.operators import flows, nested
+from plover.operators import bandwidth, flows, nested
 from plover.operators.ranking import top_n
 from plover.sinks import index
 
@@ -124,6 +124,12 @@ def flow_documents_daily(spark: SparkSession, root: str) -> DataFrame:
     return index.read_index(spark, path).select("index_name", "doc_id", "document")
 
 
+def flow_bandwidth_billing(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, 95th percentile and peak of each exporter's five-minute load, in bits per second."""
+    sent = flows.normalize(_flows(spark, root), ["exporter", "first_switched", "last_switched"])
+    return bandwidth.billable(sent.select("exporter", "first_switched", "last_switched", "bytes"))
+
+
 def terms_top_n(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return flows.top_by_sum(flow_events(spark, root, ["dst_port_name", "bytes"]), "dst_port_name", n).select("rank", "dst_port_name", "bytes", "flows")
 

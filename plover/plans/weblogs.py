@@ -163,6 +163,17 @@ def web_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sessions.web_sessions(web_events(spark, root, columns))
 
 
+def web_page_paths(spark: SparkSession, root: str) -> DataFrame:
+    """How visitors move through the site: each page and the page after it within a visit."""
+    columns = [*weblogs.LINE_KEY, "event_ts", "remote_ip", "url"]
+    return sessions.page_moves(tables.stored(web_events(spark, root, columns)))
+
+
+def web_crawler_pace(spark: SparkSession, root: str) -> DataFrame:
+    """The most different pages that each client address requested within ten minutes, which tells crawlers from people."""
+    return sessions.busiest_spans(tables.stored(web_events(spark, root, ["event_ts", "remote_ip", "url"])))
+
+
 # --- reference SQL (DuckDB, over the tables as views) --------------------------------------
 
 _A = weblogs._A_WRAPPED
