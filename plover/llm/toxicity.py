@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plover.tables import stored
+
 BUCKETS = 1 << 20
 STEMS = (4, 7)
 _MARKS = ".,;:!?\"'()[]"
@@ -66,88 +68,157 @@ def _boundary(toxic: np.ndarray, clean: np.ndarray, share: float) -> float:
     return float(best[len(best) // 2])
 
 
-def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], clean: list[np.ndarray], prior: float, *, steps: int = 1000, rate: float = 0.05,
-        sparsity: float = 0.1, least: float = 7.0) -> ToxicityModel:
-    """Minimise the non-negative positive-unlabelled risk of a linear model.
+def _numbers(texts: DataFrame, used: np.ndarray | None = None) -> DataFrame:
+    """``found``, the features of each row's text, beside its other columns; with ``used``, the places in it of those that it lists."""
+    kept = [c for c in texts.columns if c != "text"]
+
+    def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known: dict[str, int] = {}
+        place = None
+        if used is not None:
+            place = np.full(BUCKETS, -1, np.int32)
+            place[used] = np.arange(len(used), dtype=np.int32)
+        for batch in batches:
+            found = [features(t, known) for t in batch["text"]]
+            if place is not None:
+                found = [np.sort(x[x >= 0]) for x in (place[f] for f in found)]
+            yield batch[kept].assign(found=found)
+
+    schema = ", ".join([*(f"{c} {texts.schema[c].dataType.simpleString()}" for c in kept), "found array<int>"])
+    return texts.mapInPandas(numbered, schema)
+
+
+def _informative(seen: np.ndarray, n_seen: int, common: np.ndarray, n_common: int, odds: float, least: float) -> np.ndarray:
+    """Features that ``n_seen`` confirmed documents have far more often than ``n_common`` others (by a
+    log-likelihood of ``least``), and that toxic documents account for at least half of."""
+    expected = np.maximum(common, 0.5) * n_seen / n_common
+    surprise = seen * np.log(np.maximum(seen, 1) / expected) - seen + expected
+    return np.flatnonzero((seen >= 2) & (odds * seen >= expected) & (surprise >= least))
+
+
+def _scores(found: list[np.ndarray], w: np.ndarray, b: float) -> np.ndarray:
+    rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
+    return np.bincount(rows, w[np.concatenate(found).astype(np.int64)], len(found)) + b
+
+
+def _unlabelled_slopes(patterns: DataFrame, w: np.ndarray, b: float) -> np.ndarray:
+    """One pass over all unlabelled documents: sums of the loss's slope and of a bound on its curvature, by feature, then bias, then the loss.
+
+    Every document's part is rounded to a multiple of 2**-20, so the sums don't depend on their order.
+    """
+    d = len(w)
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((2, d + 2))
+        for batch in batches:
+            found, n = list(batch["found"]), batch["n"].to_numpy(np.float64)
+            g = _scores(found, w, b)
+            size = np.array([len(x) for x in found])
+            bend = np.where(np.abs(g) < 1e-6, 0.25, np.tanh(g / 2) / np.where(g == 0, 1, 2 * g)) * (size + 1)
+            cols = np.concatenate(found).astype(np.int64)
+            for k, part in enumerate((_sigmoid(g), bend)):
+                part = np.round(part * 2**20) * n
+                sums[k, :d] += np.bincount(cols, np.repeat(part, size), d)
+                sums[k, d] += part.sum()
+            sums[0, d + 1] += (np.round(np.logaddexp(0, g) * 2**20) * n).sum()
+        used = np.flatnonzero(sums.any(axis=0))
+        yield pd.DataFrame({"place": used, "slope": sums[0, used], "bend": sums[1, used]})
+
+    out = np.zeros((2, d + 2))
+    for r in patterns.mapInPandas(summed, "place long, slope double, bend double").groupBy("place").agg(F.sum("slope"), F.sum("bend")).collect():
+        out[:, r[0]] = r[1], r[2]
+    return out / 2**20
+
+
+def fit(positive: list[np.ndarray], patterns: DataFrame, total: int, d: int, prior: float, *, passes: int = 15, shrink: float = 0.15) -> tuple[np.ndarray, float]:
+    """Weights and bias that minimise the non-negative positive-unlabelled risk of a linear model over ``d`` features.
 
     With the logistic loss l, the risk is
     prior * E_pos[l(+g)] + max(0, E_unl[l(-g)] - prior * E_pos[l(-g)]).
-    When a batch's second part is negative, the step goes up along it instead
-    of down.  A feature gets a weight if
-    confirmed documents have it far more often than clean ones (by a
-    log-likelihood of ``least``) and toxic documents account for at least half
-    of the labelled documents that have it; weights are never negative, so
-    that long clean passages don't hide an insult.  ``prior`` is the toxic share
-    of labelled documents; that of unlabelled ones follows from how many have
-    such features.  The bias is set on the labelled documents.  Without clean
-    documents, unlabelled ones stand in for them, and the bias stays as fitted.
-    Without any confirmed document every score is next to 0.
+    When the second part is negative, the step goes up along it instead of down.
+    ``patterns`` (found, n) counts the ``total`` unlabelled documents by their
+    features; each pass goes over all of them.  Steps follow a bound on the
+    curvature, so there is no rate to choose.  Weights are never negative, so that
+    long clean passages don't hide an insult, and each feature's pull falls by the
+    share ``shrink`` per unit of its weight, which keeps weights finite.
     """
-    if not positive or not unlabelled or prior <= 0:
-        return ToxicityModel(np.zeros(BUCKETS, np.float32), -20.0)
-    seen = np.bincount(np.concatenate(positive), minlength=BUCKETS)
-    others = clean or unlabelled
-    common = np.bincount(np.concatenate(others), minlength=BUCKETS)
-    expected = np.maximum(common, 0.5) * len(positive) / len(others)
-    surprise = seen * np.log(np.maximum(seen, 1) / expected) - seen + expected
-    share = prior
-    odds = prior / max(1 - prior, 1e-9) if clean else 2 * prior
-    used = np.flatnonzero((seen >= 2) & (odds * seen >= expected) & (surprise >= least))
+    w, b = np.zeros(d), float(np.log(prior / (1 - prior)))
+    ahead_w, ahead_b, t = w, b, 1.0
+    cols = np.concatenate(positive).astype(np.int64)
+    rows = np.repeat(np.arange(len(positive)), [len(x) for x in positive])
+    pull = prior * np.append(np.bincount(cols, minlength=d), len(positive)) / len(positive)
+    hold = shrink * np.append(pull[:-1], 0)
+    for _ in range(passes):
+        slope, bend = _unlabelled_slopes(patterns, ahead_w, ahead_b) / total
+        g = _scores(positive, ahead_w, ahead_b)
+        if slope[d + 1] >= prior * np.logaddexp(0, g).mean():
+            grad = slope[:d + 1] - pull  # the slopes of both parts on confirmed documents add up to a constant
+        else:
+            s = prior * _sigmoid(g) / len(g)
+            grad = np.append(np.bincount(cols, s[rows], d), s.sum()) - slope[:d + 1]
+        step = (grad + hold * np.append(ahead_w, 0)) / np.maximum(bend[:d + 1] + hold, 1e-12)
+        new_w, new_b = np.maximum(ahead_w - np.clip(step[:-1], -2, 2), 0), ahead_b - float(np.clip(step[-1], -2, 2))
+        after = (1 + np.sqrt(1 + 4 * t * t)) / 2
+        ahead_w, ahead_b = np.maximum(new_w + (t - 1) / after * (new_w - w), 0), new_b + (t - 1) / after * (new_b - b)
+        w, b, t = new_w, new_b, after
+    return w, b
+
+
+def train(docs: DataFrame, labels: DataFrame, share: float, *, most_labelled: int = 3000, least: float = 7.0) -> ToxicityModel:
+    """Fit a model on ``docs`` (doc_id, text); ``labels`` (doc_id, toxic) names toxic and clean ones, ``share`` of them toxic.
+
+    Learns from at most ``most_labelled`` confirmed toxic and as many clean
+    documents, those with the smallest hash of their id, and from all of ``docs``
+    with a text as unlabelled ones.  Clean documents help to choose the features,
+    show how toxic the unlabelled text is, and set the bias; without any, unlabelled
+    text stands in for them, its toxic share is taken to be ``share``, and the bias
+    stays as fitted.  Without any confirmed document every score is next to 0.
+    """
+    nothing = ToxicityModel(np.zeros(BUCKETS, np.float32), -20.0)
+    first = lambda kind: (labels.where((F.col("toxic") == kind) & F.col("doc_id").isNotNull()).select("doc_id").distinct()
+                          .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled).withColumn("kind", F.lit(kind)))
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL")
+    rows = _numbers(texts.join(F.broadcast(first(1).unionByName(first(0))), "doc_id").select("kind", "text")).collect()
+    positive, clean = ([np.array(r["found"], np.int64) for r in rows if r["kind"] == kind] for kind in (1, 0))
+    if not positive or share <= 0:
+        return nothing
+    count = lambda own: np.bincount(np.concatenate(own), minlength=BUCKETS)
+    seen = count(positive)
+
+    def patterns(used: np.ndarray) -> tuple[DataFrame, int, int]:
+        """Unlabelled documents by their ``used`` features, how many there are, and how many have any."""
+        found = stored(_numbers(texts.select("text"), used).groupBy("found").agg(F.count("*").alias("n")))
+        size = found.agg(F.sum("n"), F.expr("sum(n) FILTER (WHERE size(found) > 0)"), F.count("*")).first()
+        return found.coalesce(1 + size[2] // 50_000), size[0] or 0, size[1] or 0
+
+    if clean:
+        used = _informative(seen, len(positive), count(clean), len(clean), share / max(1 - share, 1e-9), least)
+    else:
+        candidates = np.flatnonzero(seen >= 2)
+        found, total, _ = patterns(candidates)
+        common = np.zeros(BUCKETS)
+        for r in found.select(F.explode("found").alias("place"), "n").groupBy("place").agg(F.sum("n")).collect():
+            common[candidates[r[0]]] = r[1]
+        used = _informative(seen, len(positive), common, total, 2 * share, least)
+    if not len(used):
+        return nothing
     place = np.full(BUCKETS, -1, np.int64)
     place[used] = np.arange(len(used))
-    sets = [[(p := place[x])[p >= 0] for x in part] for part in (positive, unlabelled, clean)]
+    positive, clean = ([x[x >= 0] for x in (place[f] for f in own)] for own in (positive, clean))
+    found, total, marked = patterns(used)
+    prior = share
     if clean:
-        marked_p, marked_u, marked_c = (np.mean([len(x) > 0 for x in own]) for own in sets)
+        marked_p, marked_c = (np.mean([len(x) > 0 for x in own]) for own in (positive, clean))
         if marked_p > marked_c:
-            prior = float(np.clip((marked_u - marked_c) / (marked_p - marked_c), 1 / len(unlabelled), 0.95))
-    sides = [(np.repeat(np.arange(len(own)), [len(x) for x in own]), np.concatenate(own), len(own)) for own in sets if own]
-    (row_p, col_p, n_p), (row_u, col_u, n_u) = sides[:2]
-    d = len(used)
-    w, b = np.zeros(d), 0.0
-    m, v = np.zeros(d + 1), np.zeros(d + 1)
-    for t in range(1, steps + 1):
-        g_p, g_u = (np.bincount(row, w[col], n) + b for row, col, n in sides[:2])
-        spare = np.logaddexp(0, g_u).mean() - prior * np.logaddexp(0, g_p).mean()
-        s_p, s_u = prior * _sigmoid(g_p) / n_p, _sigmoid(g_u) / n_u
-        if spare >= 0:
-            s_p = np.full(n_p, -prior / n_p)  # the slopes of both its parts add up to a constant
-        else:
-            s_u = -s_u
-        grad = np.append(np.bincount(col_p, s_p[row_p], d) + np.bincount(col_u, s_u[row_u], d), s_p.sum() + s_u.sum())
-        m, v = 0.9 * m + 0.1 * grad, 0.999 * v + 0.001 * grad**2
-        step = rate * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
-        w, b = np.maximum(w - step[:-1] - rate * sparsity, 0), b - step[-1]
+            prior = (marked / total - marked_c) / (marked_p - marked_c)
+    w, b = fit(positive, found, total, len(used), float(np.clip(prior, 1 / (total + 1), 0.95)))
     if clean:
-        row_c, col_c, n_c = sides[2]
-        b = -_boundary(np.bincount(row_p, w[col_p], n_p), np.bincount(row_c, w[col_c], n_c), share)
+        b = -_boundary(_scores(positive, w, 0.0), _scores(clean, w, 0.0), share)
     weights = np.zeros(BUCKETS, np.float32)
     weights[used] = w
     return ToxicityModel(weights, float(b))
 
 
-def train(docs: DataFrame, labels: DataFrame, prior: float, *, most_confirmed: int = 3000, most_unlabelled: int = 12_000) -> ToxicityModel:
-    """Fit a model on ``docs`` (doc_id, text); ``labels`` (doc_id, toxic) names toxic and clean ones.
-
-    Learns from at most ``most_confirmed`` toxic, as many clean and
-    ``most_unlabelled`` documents of any kind, those with the smallest hash of their id; documents
-    without an id or text are not used.
-    """
-    ranked = lambda rows, most: rows.where("doc_id IS NOT NULL").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    ids = (ranked(labels.where("toxic = 1"), most_confirmed).withColumn("kind", F.lit(1))
-           .unionByName(ranked(labels.where("toxic = 0"), most_confirmed).withColumn("kind", F.lit(0)))
-           .unionByName(ranked(docs, most_unlabelled).withColumn("kind", F.lit(-1))))
-
-    def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, int] = {}
-        for batch in batches:
-            yield pd.DataFrame({"kind": batch["kind"], "found": [features(t, known).tobytes() for t in batch["text"]]})
-
-    rows = (docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(ids), "doc_id")
-            .select("kind", "text").mapInPandas(numbered, "kind int, found binary").collect())
-    side = lambda which: [np.frombuffer(r["found"], np.int32) for r in rows if r["kind"] == which]
-    return fit(side(1), side(-1), side(0), prior)
-
-
 def scorer(docs: DataFrame, model: ToxicityModel):
     """A function from a text column to its toxicity score; null and empty texts get the score of a text without evidence."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
