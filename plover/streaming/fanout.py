@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plover.operators.plan import spread
 from plover.plans.tweets import channel_documents
 from plover.sinks.buckets import read_buckets
 from plover.streaming.jobs import start_relay, start_tweet_upsert
@@ -26,7 +27,7 @@ def start_index(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         place = F.split("doc_id", ":")
-        docs = channel_documents(batch).withColumns({"partition": place[0].cast("int"), "offset": place[1].cast("bigint")})
+        docs = channel_documents(spread(batch)).withColumns({"partition": place[0].cast("int"), "offset": place[1].cast("bigint")})
         docs.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
     return stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).start()
