@@ -212,3 +212,17 @@ def test_broker_options_name_the_starting_point():
     assert json.loads(options({0: 17, 3: -2})["startingOffsets"]) == {"tweets": {"0": 17, "3": -2}}
     assert options(dt.datetime(2026, 3, 1))["startingTimestamp"] == "1772323200000"
     assert "startingOffsets" not in options(dt.datetime(2026, 3, 1))
+
+
+def test_a_batch_is_parsed_once(spark, monkeypatch):
+    run = new_run_dir(spark, "test_parsed_once")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(value):
+        read.add(1)
+        return value
+
+    monkeypatch.setattr(jobs, "spread", lambda batch: batch.withColumn("value", counted.asNondeterministic()("value")))
+    jobs.upsert_batch(_all_messages(spark), 0, f"{run}/table", f"{run}/quarantine")
+    assert read.value == sum(map(len, BATCHES))
