@@ -9,6 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from plover.operators import messages, tweets
+from plover.operators.plan import spread
 from plover.sinks import snapshots
 from plover.streaming import fanout, jobs, sources
 from plover.tables import new_run_dir
@@ -214,6 +215,20 @@ def test_broker_options_name_the_starting_point():
     assert "startingOffsets" not in options(dt.datetime(2026, 3, 1))
 
 
+def test_one_row_group_cut_into_many_splits_is_spread(spark, tmp_path):
+    spark.range(200_000).coalesce(1).write.parquet(f"{tmp_path}/t")
+    size = sum(f.stat().st_size for f in (tmp_path / "t").glob("*.parquet"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(size // 5))
+    try:
+        df = spark.read.parquet(f"{tmp_path}/t")
+        assert df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        rows = spread(df).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == spark.sparkContext.defaultParallelism and max(r["count"] for r in rows) < 100_000
+
+
 def test_a_batch_is_parsed_once(spark, monkeypatch):
     run = new_run_dir(spark, "test_parsed_once")
     read = spark.sparkContext.accumulator(0)
