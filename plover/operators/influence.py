@@ -30,9 +30,12 @@ def influence(pairs: DataFrame, follow: float = 0.85, error: float = 1e-4) -> Da
     the end.  Only users at the end of such long chains take part in a pass.
 
     It stops once every score is within ``error``, as a fraction, of the exact
-    one.  No sum is below 1, and what is still missing from it is at most
-    q / (1 - q) times its last step if no step exceeds q times the one before,
-    and at most follow / (1 - follow) times all last steps together in any case.
+    one.  If all last steps are between p and q times the ones before, so are all
+    later ones, and what is still missing from a sum is between p / (1 - p) and
+    q / (1 - q) times its last step.  Where mentions mix users well, p and q soon
+    meet, and the middle of these bounds is added instead of further passes.  No
+    sum is below 1, and at most follow / (1 - follow) times all last steps
+    together is missing in any case.
     """
     shares = pairs.groupBy("author").agg((follow / F.count("*")).alias("share"))
     links = stored(pairs.join(shares, "author"))
@@ -42,12 +45,17 @@ def influence(pairs: DataFrame, follow: float = 0.85, error: float = 1e-4) -> Da
         reached = links.join(steps[-1], F.col("author") == F.col("user_name")).select(
             F.col("mentioned").alias("user_name"), (F.col("share") * F.col("step")).alias("step"), F.lit(0.0).alias("before"))
         both = reached.union(steps[-1].select("user_name", F.lit(0.0), "step"))
-        last = stored(both.groupBy("user_name").agg(F.sum("step").alias("step"), F.sum("before").alias("before")).where("step > 0"))
-        growth, most, together = last.agg(F.max(F.col("step") / F.col("before")), F.max("step"), F.sum("step")).first()
-        if most is None:
+        last = stored(both.groupBy("user_name").agg(F.sum("step").alias("step"), F.sum("before").alias("before")))
+        growth = F.col("step") / F.col("before")
+        p, q, most, together = last.agg(F.min(growth), F.max(growth), F.max("step"), F.sum("step")).first()
+        if not most:
             break
-        steps.append(last.select("user_name", "step"))
-        if growth < 1 and most * growth / (1 - growth) <= error or together * follow / (1 - follow) <= error:
+        going_on = last.where("step > 0")
+        if q < 1 and most * (q / (1 - q) - p / (1 - p)) <= error:
+            steps.append(going_on.select("user_name", (F.col("step") * (1 + (p / (1 - p) + q / (1 - q)) / 2)).alias("step")))
+            break
+        steps.append(going_on.select("user_name", "step"))
+        if together * follow / (1 - follow) <= error:
             break
     sums = stored(reduce(DataFrame.union, steps).groupBy("user_name").agg(F.sum("step").alias("score")))
     whole = sums.agg(F.sum("score")).first()[0]

@@ -1,11 +1,14 @@
 """Influence scores against the solution of the linear equations."""
 
+import random
+
 import numpy as np
 import pytest
 
 from plover.functions import text as T
 from plover.operators import influence
 from plover.plans import tweets
+from plover.tables import stored
 
 
 def plain_scores(pairs):
@@ -48,3 +51,14 @@ def test_mentions_of_the_tweet_file(spark, sf001):
 
 def test_no_mentions(spark):
     assert influence.influence(spark.createDataFrame([], "author string, mentioned string")).count() == 0
+
+
+def test_well_mixed_mentions_take_few_passes(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(influence, "stored", lambda df: kept.append(df) or stored(df))
+    # Pairs are made up for the test: a network in which everyone is soon reached from everywhere, with a chain leading in and one out.
+    draw = random.Random(1)
+    pairs = {(f"u{i}", f"u{k}") for i in range(40) for k in draw.sample(range(40), 12) if i != k}
+    pairs |= {("in", "in2"), ("in2", "u1"), ("u3", "out"), ("out", "out2")}
+    check(influence.influence(spark.createDataFrame(sorted(pairs), "author string, mentioned string")), pairs)
+    assert len(kept) < 20
