@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ from plover.tables import stored
 
 #: Pieces of one length are numbered in so many groups, for one length can hold most pieces.
 GROUPS = 64
+#: Documents whose texts a task holds as Python strings at a time.
+ROWS = 256
 
 
 def _patterns(counts: np.ndarray, splits: int = 4) -> np.ndarray:
@@ -119,18 +122,19 @@ def cut(docs: DataFrame, tokenizer: str, size: int = 2048, end: int = 0) -> Data
 
     A document is its whole text's ids and then ``end``; a null text is empty.
     """
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, last = word_tokens(tokenizer), np.array([end], "<u4").tobytes()
-        for batch in batches:
+        for some in (batch[i : i + ROWS] for batch in batches for i in range(0, len(batch), ROWS)):
             rows = []
-            for doc_id, ids in zip(batch["doc_id"], encode(batch["text"])):
+            for doc_id, ids in zip(some["doc_id"].to_pylist(), encode(some["text"].to_pylist())):
                 ids += last
                 rows += [(doc_id, k, k * size, len(part := ids[i : i + 4 * size]) // 4, zlib.crc32(part))
                          for k, i in enumerate(range(0, len(ids), 4 * size))]
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": "Int64"})
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), schema.types)], schema=schema)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         pieces, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 

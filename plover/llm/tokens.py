@@ -40,10 +40,10 @@ class WordTokens:
     For tokenizers that treat text between white space on its own, such as
     ``TOKENIZER_FILE``.  Most of a text's words have been seen before, so their
     ids are looked up; new words are encoded together.  At most ``most`` words
-    are remembered.
+    are remembered, some 200 MB by default; a dict's table doubles at 1.4 million.
     """
 
-    def __init__(self, path: str, most: int = 2_000_000):
+    def __init__(self, path: str, most: int = 1_300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}

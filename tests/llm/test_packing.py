@@ -59,3 +59,17 @@ def test_plan_stays_close_to_the_least_possible(pieces):
 
 def test_empty_table(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), tokenizer_path()).count() == 0
+
+
+def test_few_texts_are_held_at_a_time(spark, monkeypatch):
+    def encoder(path):
+        encode = WordTokens(path)
+
+        def checked(texts):
+            assert len(texts) <= 256
+            return encode(texts)
+        return checked
+
+    monkeypatch.setattr(packing, "word_tokens", encoder)
+    docs = spark.range(1000, numPartitions=1).selectExpr("id AS doc_id", "'some words' AS text")
+    assert packing.cut(docs, tokenizer_path()).count() == 1000
