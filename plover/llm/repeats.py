@@ -273,5 +273,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pd.Series([t if own is None else _rest(data := _bytes(t), _joined(own, len(data))).decode("utf-8", "ignore")
                           for t, own in zip(texts, spans)], dtype="object")
 
-    out = _with_spans(docs).withColumn("text", cut("text", "_spans")).select(*docs.columns)
-    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
+    counted = "n_chars" in docs.columns
+    # The old n_chars isn't needed: left out of one use of the texts only, it would keep Spark from sharing their shuffle.
+    out = _with_spans(docs.drop("n_chars") if counted else docs).withColumn("text", cut("text", "_spans"))
+    if counted:
+        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return out.select(*docs.columns)

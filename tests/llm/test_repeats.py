@@ -67,5 +67,16 @@ def test_removal_keeps_rows_and_columns(spark, texts):
     assert rows[0].text is None and rows[2].text == "short" and rows[8].text == "" and rows[8].n_chars == 0
 
 
+def test_removal_shuffles_texts_once(spark, texts):
+    docs = spark.createDataFrame([(i, t, "en", 1) for i, t in enumerate(texts)], "doc_id long, text string, lang string, n_chars int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = repeats.remove_repeats(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    shuffles = [line for line in plan.splitlines() if "- Exchange hashpartitioning(_row#" in line]
+    assert len(shuffles) == 1, plan
+
+
 def test_empty_table(spark):
     assert repeats.removal_report(spark.createDataFrame([], "doc_id long, text string")).count() == 0
