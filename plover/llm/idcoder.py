@@ -1,10 +1,11 @@
-"""Compact blocks of token ids: a range coder driven by mixed context predictions.
-
-Each id is coded in one step.  Its probability mixes an order-0 model, which
-counts ids by magnitude, with the ids that last followed the previous one and
-the previous two, weighted by how often such predictions have come true in the
-block so far.  Blocks start from nothing and carry a checksum, so each can be
-read alone.  Many blocks are coded side by side, one id of each at a time.
+"""Compact blocks of token ids: a range coder driven by id counts and context predictions.
+
+A block begins with what its ids are coded by: which id mostly follows the
+previous one or the previous two, and how often the other ids come.  An id that
+its context predicts takes the least room, others take room by how often they
+come, and rare ones are spelt out.  Blocks carry checksums and can each be read
+alone.  They are cut into runs, and the runs of many blocks are coded side by
+side, one id of each at a time.
 """
 
 from __future__ import annotations
@@ -14,179 +15,162 @@ import zlib
 
 import numpy as np
 
-#: Ids in a full block; ids are below 2 ** BITS.
-BLOCK, BITS = 2048, 17
-_TOTAL = 24
-_HEAD = struct.Struct("<2sHII")
-_MAGIC = b"TB"
-_SIZES = np.array([1, *(1 << i for i in range(BITS))], np.int64)
-_FLOOR = 64 * _SIZES
-_FIRSTS = np.array([0, *(1 << i for i in range(BITS))], np.int64)
-_MAGNITUDE = np.array([i.bit_length() for i in range(1 << 9)], np.int64)
-
-
-def _magnitude(ids: np.ndarray) -> np.ndarray:
-    return np.where(ids < 512, _MAGNITUDE[ids & 511], 9 + _MAGNITUDE[ids >> 9])
-
-
-class _Model:
-    """Predictions for the next id of each of ``n`` blocks."""
-
-    def __init__(self, n: int):
-        self.row = np.arange(n)
-        self.counts = np.tile(np.minimum(_SIZES, 1 << 13) / 256 + 0.5, (n, 1))
-        self.guess = [np.zeros((n, 1 << 11), np.int64), np.zeros((n, 1 << 12), np.int64)]
-        self.trust = [np.zeros((n, 1 << 11), np.int64), np.zeros((n, 1 << 12), np.int64)]
-        self.hits = np.tile(np.array([0, 1, 2, 4, 6, 7, 7, 7.5]), (2, n, 1))
-        self.tries = np.full((2, n, 8), 8.0)
-        self.last = np.zeros((2, n), np.int64)
-        self.steps = 0
-
-    def next(self, n: int) -> None:
-        """Work out the mix for the first ``n`` blocks."""
-        if self.steps % 32 == 0:
-            share = self.counts / self.counts.sum(axis=1, keepdims=True)
-            self.step = (_FLOOR + share * ((1 << _TOTAL) - _FLOOR.sum())).astype(np.int64) // _SIZES
-            self.start = np.cumsum(self.step * _SIZES, axis=1) - self.step * _SIZES
-        self.steps += 1
-        row, (a, b) = self.row[:n], self.last[:, :n]
-        self.at = [a * 40503 >> 3 & 2047, (a * 40503 + b * 30011) >> 2 & 4095]
-        self.found = [g[row, at] for g, at in zip(self.guess, self.at)]
-        self.level = [t[row, at] for t, at in zip(self.trust, self.at)]
-        p1, p2 = (self.hits[k, row, level] / self.tries[k, row, level] * (level > 0) for k, level in enumerate(self.level))
-        high = (p2 * 0.86 * (1 << _TOTAL)).astype(np.int64)
-        self.extra = [(p1 * 0.86 * ((1 << _TOTAL) - high)).astype(np.int64), high]
-        self.rest = (1 << _TOTAL) - self.extra[0] - self.extra[1]  # a 64th at least, so that every id keeps some width
-
-    def base(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and width of each id in the order-0 part."""
-        n, size = len(ids), _magnitude(ids)
-        row = self.row[:n]
-        step = self.step[row, size]
-        begin = self.start[row, size] + (ids - _FIRSTS[size]) * step
-        low = self.rest * begin >> _TOTAL
-        return low, (self.rest * (begin + step) >> _TOTAL) - low
-
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        low, width = self.base(ids)
-        for guess, extra in zip(self.found, self.extra):
-            low, width = low + extra * (ids > guess), width + extra * (ids == guess)
-        return low, width
-
-    def find(self, value: np.ndarray) -> np.ndarray:
-        """The id in whose interval each value lies."""
-        n = len(value)
-        swap = self.found[0] > self.found[1]
-        a, b = np.where(swap, self.found[1], self.found[0]), np.where(swap, self.found[0], self.found[1])
-        fa, fb = np.where(swap, self.extra[1], self.extra[0]), np.where(swap, self.extra[0], self.extra[1])
-        fa, fb = fa + fb * (a == b), fb * (a != b)
-        (low_a, wide_a), (low_b, wide_b) = self.base(a), self.base(b)
-        past_a = value >= low_a + wide_a + fa
-        is_a = (value >= low_a) & ~past_a
-        after = value - fa * past_a
-        past_b = after >= low_b + wide_b + fb
-        is_b = ~is_a & (after >= low_b) & ~past_b
-        after = after - fb * past_b
-        place = (((after + 1) << _TOTAL) - 1) // self.rest
-        size = np.minimum((self.start[:n] <= place[:, None]).sum(axis=1) - 1, BITS)
-        row = self.row[:n]
-        ids = _FIRSTS[size] + np.minimum((place - self.start[row, size]) // self.step[row, size], _SIZES[size] - 1)
-        return np.where(is_a, a, np.where(is_b, b, ids))
-
-    def learn(self, ids: np.ndarray) -> None:
-        n = len(ids)
-        row = self.row[:n]
-        self.counts[row, _magnitude(ids)] += 1
-        for k in range(2):
-            level, hit = self.level[k], self.found[k] == ids
-            self.hits[k, row, level] += hit
-            self.tries[k, row, level] += 1
-            new = np.where(hit, np.minimum(level + 1, 7), level >> 1)
-            self.guess[k][row, self.at[k]] = np.where(new == 0, ids, self.found[k])
-            self.trust[k][row, self.at[k]] = np.maximum(new, 1)
-        self.last[1, :n] = self.last[0, :n]
-        self.last[0, :n] = ids
-
-
-_TOP, _LEAST, _WORD = np.uint64(1 << 48), np.uint64(1 << 32), np.uint64(16)
-
-
-def _settled(low: np.ndarray, wide: np.ndarray) -> np.ndarray:
-    """Blocks whose first 16 bits are final; a range that gets too narrow is cut so that they are."""
-    same = (low ^ (low + wide)) < _TOP
-    narrow = ~same & (wide < _LEAST)
-    if narrow.any():
-        wide[narrow] = (np.uint64(0) - low[narrow]) & (_LEAST - np.uint64(1))
-    return np.flatnonzero(same | narrow)
+#: Ids in a full block and in a full run; ids are below 2 ** BITS.
+BLOCK, RUN, BITS = 1 << 15, 1 << 10, 19
+#: An id that comes less often is spelt out; so every other one gets some of the 2 ** _TOTAL places (half of ``BLOCK``).
+_OFTEN, _TOTAL = 3, 14
+_PREDICTED, _RARE = -1, -2
+#: Contexts of one id, and as many of two; one and an id fit into 32 bits.
+_HALF = 1 << 13
+_CONTEXTS = 2 * _HALF
+_HEAD = struct.Struct("<2sIIII")
+_MAGIC = b"TC"
+
+
+def _contexts(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers below ``_CONTEXTS`` for the previous id, and for the previous two."""
+    first = one * 0x9E3779B1
+    return first >> 19, (first + two * 0x85EBCA6B >> 19) + _HALF
+
+
+def _predict(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The id that follows each context more often than not (-1: none), and which ids are so predicted."""
+    one, two = np.zeros_like(ids), np.zeros_like(ids)
+    one[1:], two[2:] = ids[:-1], ids[:-2]
+    one[::RUN] = two[::RUN] = two[1::RUN] = 0
+    after, hit = np.full(_CONTEXTS, -1), np.zeros(len(ids), bool)
+    for first, context in zip((0, _HALF), _contexts(one, two)):
+        left = ~hit
+        pairs = np.sort((context << BITS | ids)[left])
+        found, times = np.unique(pairs[_OFTEN:][pairs[_OFTEN:] == pairs[:-_OFTEN]], return_counts=True)
+        where = found >> BITS
+        others = np.searchsorted(pairs, where << BITS | (1 << BITS) - 1, "right") - np.searchsorted(pairs, where << BITS)
+        where = where.astype(np.int64) + first
+        most = 2 * (times + _OFTEN) > others + np.bincount(context[hit], minlength=_CONTEXTS)[where]
+        after[where[most]] = found[most] & (1 << BITS) - 1
+        guess = after.take(context)
+        hit = np.where(guess < 0, hit, guess == ids)
+    return after, hit
+
+
+def _places(predicted: int, rare: int, counts: np.ndarray) -> np.ndarray:
+    """Where the places of predicted ids, rare ids and each other id begin, and the end."""
+    ends = np.cumsum([0, max(predicted, _OFTEN), max(rare, _OFTEN), *counts.tolist()])
+    return (ends << _TOTAL) // ends[-1]
+
+
+def _side_by_side(sizes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Block and length of each run, and the order of the runs by falling length."""
+    runs = [-(-n // RUN) for n in sizes]
+    block = np.repeat(np.arange(len(sizes)), runs)
+    length = np.full(len(block), RUN)
+    for n, end in zip(sizes, np.cumsum(runs)):
+        if n % RUN:
+            length[end - 1] = n % RUN
+    return block, length, np.argsort(-length, kind="stable")
 
 
 def encode(blocks: list[np.ndarray]) -> list[bytes]:
-    """Each block of at most ``BLOCK`` ids as bytes: mark, number of ids, checksum, length and code."""
-    order = sorted(range(len(blocks)), key=lambda i: -len(blocks[i]))
-    sizes = np.array([len(blocks[i]) for i in order], np.int64)
-    ids = np.zeros((BLOCK, len(blocks)), np.int64)
-    for k, i in enumerate(order):
-        ids[: len(blocks[i]), k] = blocks[i]
-    if ids.max(initial=0) >= 1 << BITS:
+    """Each block of at most ``BLOCK`` ids as bytes: mark, number of ids, checksums, length and code."""
+    if any(b.max(initial=0) >= 1 << BITS for b in blocks):
         raise ValueError(f"ids must be below {1 << BITS}")
-    n, model = len(blocks), _Model(len(blocks))
-    low, wide = np.zeros(n, np.uint64), np.full(n, (1 << 64) - 1, np.uint64)
-    out, length = np.zeros((n, 2 * BLOCK + 8), "<u2"), np.zeros(n, np.int64)
-    for t in range(int(sizes.max(initial=0))):
-        m = int(np.searchsorted(-sizes, -t))
-        model.next(m)
-        start, width = model.interval(ids[t, :m])
-        part = wide[:m] >> np.uint64(_TOTAL)
-        low[:m] += start.astype(np.uint64) * part
-        wide[:m] = width.astype(np.uint64) * part
-        while len(done := _settled(low[:m], wide[:m])):
-            out[done, length[done]] = low[done] >> np.uint64(48)
-            length[done] += 1
-            low[done] <<= _WORD
-            wide[done] <<= _WORD
-        model.learn(ids[t, :m])
-    for k in range(4):
-        out[np.arange(n), length + k] = low >> np.uint64(48 - 16 * k) & np.uint64(0xFFFF)
-    coded = [b""] * n
-    for k, i in enumerate(order):
-        data = out[k, : length[k] + 4].tobytes()
-        coded[i] = _HEAD.pack(_MAGIC, len(blocks[i]), zlib.crc32(np.asarray(blocks[i], "<u4").tobytes()), len(data)) + data
+    block, length, order = _side_by_side([len(b) for b in blocks])
+    ranges, tables, run = np.zeros((len(block), RUN), np.uint32), [], 0
+    for ids in (np.asarray(b, np.uint32) for b in blocks):
+        n, runs = len(ids), -(-len(ids) // RUN)
+        after, hit = _predict(ids)
+        counts = np.bincount(ids[~hit], minlength=int(ids.max(initial=0)) + 1)
+        often = np.flatnonzero(counts >= _OFTEN)
+        kind = np.ones(len(counts), np.int64)
+        kind[often] = np.arange(2, len(often) + 2)
+        kind = np.where(hit, 0, kind.take(ids))
+        rare = kind == 1
+        start = _places(int(hit.sum()), int(rare.sum()), counts[often])
+        ranges[run : run + runs].reshape(-1)[:n] = (start[:-1] | np.diff(start) << _TOTAL).astype(np.uint32).take(kind)
+        known = np.flatnonzero(after >= 0)
+        tables.append([[len(often), len(known), int(hit.sum())], np.diff(often, prepend=0), counts[often], np.diff(known, prepend=0), after[known],
+                       np.add.reduceat(rare, np.arange(0, n, RUN), dtype=np.int64) if n else [], ids[rare]])
+        run += runs
+    ranges = np.ascontiguousarray(ranges[order].T)
+    state = np.full(len(block), 1 << 16, np.uint32)
+    words, full = np.zeros(ranges.shape, np.uint16), np.zeros(ranges.shape, bool)
+    active = np.searchsorted(-length[order], -np.arange(RUN))
+    for t in range(RUN - 1, -1, -1):
+        m = active[t]
+        x, start, width = state[:m], ranges[t, :m] & (1 << _TOTAL) - 1, ranges[t, :m] >> _TOTAL
+        over = np.greater_equal(x >> 18, width, out=full[t, :m])
+        words[t, :m] = x
+        x >>= over.view(np.uint8) << 4
+        x += x // width * ((1 << _TOTAL) - width) + start
+    back = np.argsort(order)
+    words, full, state = words.T[back], full.T[back], state[back].astype("<u4")
+    used, coded, run = full.sum(axis=1), [], 0
+    for ids, table in zip(blocks, tables):
+        own = slice(run, run := run + -(-len(ids) // RUN))
+        head = np.concatenate([*table, used[own]]).astype("<u4")
+        head = zlib.compress(head.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+        data = struct.pack("<I", len(head)) + head + state[own].tobytes() + words[own][full[own]].astype("<u2").tobytes()
+        coded.append(_HEAD.pack(_MAGIC, len(ids), zlib.crc32(np.asarray(ids, "<u4").tobytes()), zlib.crc32(data), len(data)) + data)
     return coded
 
 
 def decode(coded: list[bytes]) -> list[np.ndarray]:
     """The ids of each block; a damaged block is an error."""
     heads = [_HEAD.unpack_from(c) for c in coded]
-    if any(h[0] != _MAGIC or h[3] + _HEAD.size != len(c) for h, c in zip(heads, coded)):
+    if any(h[0] != _MAGIC or h[4] + _HEAD.size != len(c) for h, c in zip(heads, coded)):
         raise ValueError("not a block of ids")
-    order = sorted(range(len(coded)), key=lambda i: -heads[i][1])
-    sizes = np.array([heads[i][1] for i in order], np.int64)
-    n, model = len(coded), _Model(len(coded))
-    words = np.zeros((n, max((h[3] for h in heads), default=0) // 2 + 8), np.uint64)
-    for k, i in enumerate(order):
-        data = np.frombuffer(coded[i], "<u2", offset=_HEAD.size)
-        words[k, : len(data)] = data
-    low, wide, at = np.zeros(n, np.uint64), np.full(n, (1 << 64) - 1, np.uint64), np.full(n, 4)
-    code = sum(words[:, k] << np.uint64(48 - 16 * k) for k in range(4)) if n else low
-    ids = np.zeros((BLOCK, n), np.int64)
-    for t in range(int(sizes.max(initial=0))):
-        m = int(np.searchsorted(-sizes, -t))
-        model.next(m)
-        part = wide[:m] >> np.uint64(_TOTAL)
-        value = np.minimum((code[:m] - low[:m]) // part, np.uint64((1 << _TOTAL) - 1)).astype(np.int64)
-        ids[t, :m] = found = model.find(value)
-        start, width = model.interval(found)
-        low[:m] += start.astype(np.uint64) * part
-        wide[:m] = width.astype(np.uint64) * part
-        while len(done := _settled(low[:m], wide[:m])):
-            code[done] = code[done] << _WORD | words[done, np.minimum(at[done], words.shape[1] - 1)]
-            at[done] += 1
-            low[done] <<= _WORD
-            wide[done] <<= _WORD
-        model.learn(found)
-    out: list[np.ndarray] = [np.empty(0, "<u4")] * n
-    for k, i in enumerate(order):
-        out[i] = ids[: sizes[k], k].astype("<u4")
-        if zlib.crc32(out[i].tobytes()) != heads[i][2]:
+    if any(h[3] != zlib.crc32(memoryview(c)[_HEAD.size :]) for h, c in zip(heads, coded)):
+        raise ValueError("a block of ids is damaged")
+    block, length, order = _side_by_side([h[1] for h in heads])
+    places, after = np.zeros((len(coded), 1 << _TOTAL), np.int64), np.zeros((len(coded), _CONTEXTS), np.int64)
+    states, words, used, spelt, rare = [], [], [], [], []
+    for b, (c, h) in enumerate(zip(coded, heads)):
+        at, runs = _HEAD.size + 4, -(-h[1] // RUN)
+        end = at + struct.unpack_from("<I", c, _HEAD.size)[0]
+        table = np.frombuffer(zlib.decompress(c[at:end]), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+        n, known, hits = table[:3].tolist()
+        often, counts, context, guess, spelt_here, ids, used_here = np.split(table[3:], np.cumsum([n, n, known, known, runs, len(table) - 3 - 2 * (n + known + runs)]))
+        start = _places(hits, len(ids), counts)
+        width = np.diff(start)
+        each = np.concatenate([[_PREDICTED, _RARE], np.cumsum(often)]) << 2 * _TOTAL + 1 | width << _TOTAL
+        places[b] = np.repeat(each - start[:-1], width) + np.arange(1 << _TOTAL)
+        after[b] = -1
+        after[b, np.cumsum(context)] = guess
+        states.append(np.frombuffer(c, "<u4", runs, end))
+        words.append(np.frombuffer(c, "<u2", -1, end + 4 * runs))
+        used.append(used_here)
+        spelt.append(spelt_here)
+        rare.append(ids)
+    if not len(block):
+        return [np.empty(0, "<u4") for _ in coded]
+    # The word and the rare id that each run reads next.
+    words, rare = np.concatenate([*words, [0]]).astype(np.int64), np.concatenate(rare)
+    word, spelt = ((np.cumsum(x) - x)[order] for x in map(np.concatenate, (used, spelt)))
+    state, own = np.concatenate(states).astype(np.int64)[order], block[order]
+    first, places, out = own << _TOTAL, places.ravel(), np.zeros((RUN + 2, len(block)), np.uint32)
+    active = np.searchsorted(-length[order], -np.arange(RUN))
+    for t, m in enumerate(active.tolist()):
+        x = state[:m]
+        found = places.take(first[:m] + (x & (1 << _TOTAL) - 1))
+        x >>= _TOTAL
+        x *= found >> _TOTAL & (2 << _TOTAL) - 1
+        x += found & (1 << _TOTAL) - 1
+        low = np.flatnonzero(x < 1 << 16)
+        x[low] = x[low] << 16 | words[word[low]]
+        word[low] += 1
+        found >>= 2 * _TOTAL + 1
+        k = np.flatnonzero(found < 0)
+        new, k = k[found[k] == _RARE], k[found[k] == _PREDICTED]
+        found[new] = rare[spelt[new]]
+        spelt[new] += 1
+        one, two = _contexts(out[t + 1, k], out[t, k])
+        guess = after[own[k], two]
+        found[k] = np.where(guess < 0, after[own[k], one], guess)
+        out[t + 2, :m] = found
+    ids, run, blocks = out[2:].T[np.argsort(order)], 0, []
+    for h in heads:
+        blocks.append(ids[run : run + -(-h[1] // RUN)].reshape(-1)[: h[1]].astype("<u4"))
+        run += -(-h[1] // RUN)
+        if zlib.crc32(blocks[-1].tobytes()) != h[2]:
             raise ValueError("a block of ids is damaged")
-    return out
+    return blocks

@@ -19,7 +19,7 @@ from plover.llm import idcoder
 from plover.llm.tokens import word_tokens
 
 #: Blocks that a task codes side by side.
-TOGETHER = 1024
+TOGETHER = 64
 _BLOCKS = "shard int, block int, continues boolean, doc_ids array<long>, counts array<long>, ids binary"
 
 

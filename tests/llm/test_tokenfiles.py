@@ -22,6 +22,26 @@ def test_blocks_round_trip_and_shrink():
     assert idcoder.decode(idcoder.encode([])) == []
 
 
+def test_frequent_ids_take_less_room_than_rare_ones():
+    rng = np.random.default_rng(2)
+    names = rng.permutation(49_000)
+    ids = names[np.minimum(rng.zipf(1.5, 3 * idcoder.BLOCK), 49_000) - 1]
+    blocks = [ids[i : i + idcoder.BLOCK] for i in range(0, len(ids), idcoder.BLOCK)]
+    coded = idcoder.encode(blocks)
+    assert all(np.array_equal(a, b) for a, b in zip(blocks, idcoder.decode(coded)))
+    share = np.unique(ids, return_counts=True)[1] / len(ids)
+    assert 8 * sum(map(len, coded)) < 1.15 * len(ids) * -(share * np.log2(share)).sum()
+
+
+def test_blocks_of_all_kinds_of_counts():
+    thrice, once = np.repeat(np.arange(11_000), 3)[: idcoder.BLOCK], np.arange(idcoder.BLOCK) * 15
+    blocks = [thrice, once, once[:1025], np.array([(1 << idcoder.BITS) - 1] * 1024), np.tile(np.arange(700), 40)]
+    for a, b in zip(blocks, idcoder.decode(idcoder.encode(blocks))):
+        assert np.array_equal(a, b)
+    with pytest.raises(ValueError):
+        idcoder.encode([np.array([1 << idcoder.BITS])])
+
+
 def test_damaged_blocks_are_errors():
     coded = bytearray(idcoder.encode([np.arange(500)])[0])
     coded[200] ^= 1
@@ -46,3 +66,10 @@ def test_documents_round_trip(spark, tmp_path, monkeypatch):
     assert [r.doc_id for r in rows] == [None, 0, 0, 7, 7, 14, 14]
     tokenfiles.write(docs.limit(0), str(tmp_path / "c"), tokenizer_path())
     assert tokenfiles.read(spark, str(tmp_path / "c")).count() == 0
+
+
+def test_a_document_over_several_blocks(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a b"), (2, "word " * 3 * idcoder.BLOCK), (3, "c")], "doc_id long, text string")
+    tokenfiles.write(docs, str(tmp_path / "a"), tokenizer_path())
+    rows = tokenfiles.read(spark, str(tmp_path / "a")).orderBy("doc_id").collect()
+    assert [(r.start, r.n_tokens) for r in rows] == [(0, 3), (3, 3 * idcoder.BLOCK + 1), (3 * idcoder.BLOCK + 4, 2)]
