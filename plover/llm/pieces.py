@@ -13,7 +13,7 @@ import heapq
 import math
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import count
 
@@ -35,8 +35,8 @@ _CUT = re.compile("(?<! ) ")
 _SPAN = 500_000
 #: Documents whose ids are handed back at a time.
 _ROWS = 500
-#: Skipped merges up to which a run's ids are remembered.
-_SKIPS = 3
+#: Characters up to which runs are merged side by side, and what marks that nothing can be merged.
+_WIDE, _NONE = 32, np.iinfo(np.int32).max
 
 
 def _spans(text: str) -> Iterator[str]:
@@ -48,9 +48,9 @@ def _spans(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-def _uniform(keys: np.ndarray, draw: int) -> np.ndarray:
+def _uniform(keys: np.ndarray, draws: np.ndarray) -> np.ndarray:
     """The draw of that number for each key, above 0 and up to 1 (SplitMix64)."""
-    x = keys + np.uint64((draw + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+    x = keys + (draws.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)).astype(np.float64) * 2.0**-53 + 2.0**-54
@@ -61,9 +61,9 @@ class Pieces:
 
     No piece of such a model holds a space after another character, so runs
     from space to space are encoded on their own, and cut between letters and
-    other characters if no piece of the model holds both.  What is remembered, for
-    at most ``most`` runs, is the outcome of given skips; the skips themselves are
-    drawn for each occurrence.
+    other characters if no piece of the model holds both.  The ids of at most ``most``
+    runs are remembered; skips are drawn, and the runs that have some merged, for
+    each occurrence.
     """
 
     def __init__(self, path: str, dropout: float = 0.0, seed: int = 0, most: int = 600_000):
@@ -78,8 +78,97 @@ class Pieces:
         self.seed, self.dropout, self.most = seed, dropout, most
         # Merges until the next skipped one are log(uniform) times this.
         self.stretch = 1 / math.log1p(-dropout) if 0 < dropout < 1 else 0.0
-        self.known: dict[str | tuple, bytes] = {}
-        self.tried: dict[str | tuple, int] = {}
+        self.known: dict[str, bytes] = {}
+        self.tried: dict[str, int] = {}
+        self._number_pieces()
+
+    def _number_pieces(self) -> None:
+        """Number the pieces by rank, and list which two make which other one."""
+        ranked = sorted(self.costs, key=self.costs.get)
+        rank = {p: i for i, p in enumerate(ranked)}
+        self.letters = np.full(0x110000, -1, np.int32)
+        single = [p for p in ranked if len(p) == 1]
+        self.letters[[ord(p) for p in single]] = [rank[p] for p in single]
+        # Pieces of equal cost are merged from left to right.
+        self.order = np.unique([self.costs[p] for p in ranked], return_inverse=True)[1]
+        self.ranked = np.array([self.ids[p] for p in ranked], np.int32)
+        pairs = sorted((rank[p[:k]] * (len(ranked) + 1) + rank[p[k:]], i) for i, p in enumerate(ranked) for k in range(1, len(p)) if p[:k] in rank and p[k:] in rank)
+        self.pairs, self.made = np.array([*pairs, (1 << 62, 0)], np.int64).T.copy()
+        # One pair of each slot; an empty slot names the last entry, which is no pair.
+        self.slots = np.full(1 << 21, len(pairs), np.int32)
+        self.slots[self._slot(self.pairs[:-1])] = np.arange(len(pairs))
+
+    def _slot(self, pairs: np.ndarray) -> np.ndarray:
+        return pairs * 0x9E3779B97F4A7C1 >> 40 & len(self.slots) - 1
+
+    def _agenda(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cost and place of the merges of two pieces each, as one number, and what they make."""
+        pair = left.astype(np.int64) * (len(self.ranked) + 1) + right
+        at = self.slots.take(self._slot(pair))
+        found = self.pairs.take(at) == pair
+        other = np.flatnonzero(~found & (at < len(self.pairs) - 1))
+        at[other] = np.searchsorted(self.pairs, pair[other])
+        found[other] = self.pairs[at[other]] == pair[other]
+        made = self.made.take(at)
+        return np.where(found, self.order[made] * 2 * _WIDE + place, _NONE), made
+
+    def _merge_group(self, letters: np.ndarray, length: np.ndarray, keys: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like ``_merge`` for many chunks at once, one merge of each at a time: all ids, how many each has, and merges tried.
+
+        Pieces lie at their first character's place; a row of places holds all chunks.
+        """
+        n, wide, end = len(length), int(length.max()), len(self.ranked)
+        rows = np.full((n, wide + 2), end, np.int32)
+        rows[np.arange(wide + 2) < length[:, None]] = letters
+        piece = rows.T.ravel()
+        after, before = np.arange(n, len(piece) + n), np.arange(-n, len(piece) - n)
+        before[:n] = np.arange(len(piece) - n, len(piece))
+        agenda, made = np.full(len(piece), _NONE, np.int32), np.zeros(len(piece), np.int32)
+        agenda[: wide * n], made[: wide * n] = self._agenda(piece[: wide * n], piece[n : (wide + 1) * n], np.repeat(np.arange(wide), n))
+        tried, draws = np.zeros(n, np.int64), np.zeros(n, np.int64)
+        skip = None if keys is None else self._gaps(keys, draws)
+        while True:
+            best = agenda[: wide * n].reshape(wide, n).min(axis=0)
+            live = np.flatnonzero(best != _NONE)
+            if not len(live):
+                break
+            at = (best[live] & 2 * _WIDE - 1) * np.int64(n) + live
+            if skip is not None:
+                left_out = tried[live] == skip[live]
+                own = live[left_out]
+                agenda[at[left_out]] = _NONE
+                draws[own] += 1
+                skip[own] += 1 + self._gaps(keys[own], draws[own])
+                at = at[~left_out]
+            tried[live] += 1
+            taken, new = after[at], made[at]
+            follows, leads = after[taken], before[at]
+            piece[at], piece[taken], agenda[taken] = new, -1, _NONE
+            after[at], before[follows] = follows, at
+            agenda[at], made[at] = self._agenda(new, piece[follows], at // n)
+            agenda[leads], made[leads] = self._agenda(piece[leads], new, leads // n)
+        rows = piece.reshape(wide + 2, n).T
+        there = (rows >= 0) & (rows < end)
+        return self.ranked[rows[there]], there.sum(axis=1), tried
+
+    def _merge_all(self, chunks: list[str], keys: np.ndarray | None = None) -> tuple[list[bytes], list[int]]:
+        """Ids of each chunk and how many merges were possible, with the skips of each key if there are keys."""
+        out, tried = [b""] * len(chunks), [0] * len(chunks)
+        length = np.fromiter(map(len, chunks), np.int64, len(chunks))
+        letters = self.letters[np.frombuffer("".join(chunks).encode("utf-32-le", "surrogatepass"), "<u4")]
+        start = np.cumsum(length) - length
+        plain = (length <= _WIDE) & (np.minimum.reduceat(letters, start) >= 0) if len(chunks) else length > 0
+        for i in np.flatnonzero(~plain).tolist():
+            out[i], tried[i] = self._merge(chunks[i], iter(()) if keys is None else self._skips(keys[i : i + 1]))
+        for low, high in ((0, 4), (4, 7), (7, 11), (11, _WIDE)):
+            own = np.flatnonzero(plain & (length > low) & (length <= high))
+            if len(own):
+                places = np.repeat(start[own] - np.cumsum(length[own]) + length[own], length[own]) + np.arange(length[own].sum())
+                ids, sizes, times = self._merge_group(letters[places], length[own], None if keys is None else keys[own])
+                data, ends = ids.tobytes(), (4 * np.cumsum(sizes)).tolist()
+                for i, a, b, k in zip(own.tolist(), [0, *ends], ends, times.tolist()):
+                    out[i], tried[i] = data[a:b], k
+        return out, tried
 
     def _merge(self, chunk: str, skips: Iterator[int]) -> tuple[bytes, int]:
         """Ids of a chunk, and how many merges were possible; ``skips`` numbers those left out, in order.
@@ -114,57 +203,70 @@ class Pieces:
             a = stop[a]
         return ids.tobytes(), tried
 
-    def _gaps(self, keys: np.ndarray, draw: int) -> np.ndarray:
+    def _gaps(self, keys: np.ndarray, draws: np.ndarray) -> np.ndarray:
         """How many merges are made before the next skipped one."""
-        return np.floor(np.log(_uniform(keys, draw)) * self.stretch).astype(np.int64)
+        return np.floor(np.log(_uniform(keys, draws)) * self.stretch).astype(np.int64)
 
     def _skips(self, key: np.ndarray) -> Iterator[int]:
         """Numbers of all skipped merges of one occurrence, without end."""
         at = -1
         for draw in count():
-            at += 1 + int(self._gaps(key, draw)[0])
+            at += 1 + int(self._gaps(key, np.array([draw]))[0])
             yield at
 
-    def _vary(self, chunks: list[str], parts: list[bytes], keys: np.ndarray) -> None:
-        """Replace the ids of those chunks in which merges are skipped."""
-        rows, states = np.arange(len(chunks)), chunks
-        skip = self._gaps(keys, 0)
-        for draw in range(1, _SKIPS + 2):
-            hit = np.flatnonzero(skip < np.fromiter(map(self.tried.__getitem__, states), np.int64, len(states)))
-            rows, skip = rows[hit], skip[hit]
-            if not len(rows):
-                return
-            if draw > _SKIPS:
-                break
-            before = [states[i] for i in hit.tolist()]
-            states = [(s, k) if type(s) is str else (*s, k) for s, k in zip(before, skip.tolist())]
-            for state in set(states).difference(self.known):
-                self.known[state], self.tried[state] = self._merge(state[0], iter(state[1:]))
-            for row, ids in zip(rows.tolist(), map(self.known.__getitem__, states)):
+    def _encode_runs(self, chunks: list[str], keys: np.ndarray | None) -> list[bytes]:
+        """Ids of each run, with the skips of its key."""
+        if len(self.known) > self.most:
+            self.known.clear()
+            self.tried.clear()
+        new = list(set(chunks).difference(self.known))
+        ids, tried = self._merge_all(new)
+        self.known.update(zip(new, ids))
+        self.tried.update(zip(new, tried))
+        parts = list(map(self.known.__getitem__, chunks))
+        if keys is not None:
+            tries = np.fromiter(map(self.tried.__getitem__, chunks), np.int64, len(chunks))
+            hit = np.flatnonzero(self._gaps(keys, np.zeros(1)) < tries)
+            rows = hit.tolist()
+            for row, ids in zip(rows, self._merge_all([chunks[i] for i in rows], keys[hit])[0]):
                 parts[row] = ids
-            skip = skip + 1 + self._gaps(keys[rows], draw)
-        for row in rows.tolist():
-            parts[row] = self._merge(chunks[row], self._skips(keys[row : row + 1]))[0]
+        return parts
 
-    def encode(self, text: str | None, key: int = 0) -> array:
-        """Ids of a whole text; a null text has none.  Each ``key`` gives other segmentations under the same seed."""
-        out, done = array("i"), 0
-        start = xxhash.xxh64_intdigest(f"{key}", self.seed)
-        for span in _spans(" " + text) if text else ():
-            if len(self.known) > self.most:
-                self.known.clear()
-                self.tried.clear()
-            chunks = self.runs.findall(span)
-            for chunk in set(chunks).difference(self.known):
-                self.known[chunk], self.tried[chunk] = self._merge(chunk, iter(()))
-            parts = list(map(self.known.__getitem__, chunks))
-            if self.dropout:
-                places = np.arange(done, done + len(chunks), dtype=np.uint64)
-                self._vary(chunks, parts, np.uint64(start) ^ places * np.uint64(0xD6E8FEB86659FD93))
-            out.frombytes(b"".join(parts))
-            done += len(chunks)
+    def encode_all(self, texts: Iterable[str | None], keys: Iterable[int]) -> list[array]:
+        """Ids of whole texts; a null text has none.  Each key gives other segmentations under the same seed."""
+        out: list[array] = []
+        chunks: list[str] = []
+        places: list[np.ndarray] = []
+        owners: list[tuple[array, int]] = []
+        size = 0
+
+        def flush() -> None:
+            parts, at = self._encode_runs(chunks, np.concatenate(places) if self.dropout and places else None), 0
+            for ids, n in owners:
+                ids.frombytes(b"".join(parts[at : at + n]))
+                at += n
+            for done in (chunks, places, owners):
+                done.clear()
+
+        for text, key in zip(texts, keys):
+            out.append(array("i"))
+            start, done = np.uint64(xxhash.xxh64_intdigest(f"{key}", self.seed)), 0
+            for span in _spans(" " + text) if text else ():
+                own = self.runs.findall(span)
+                chunks += own
+                owners.append((out[-1], len(own)))
+                places.append(start ^ np.arange(done, done + len(own), dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+                done, size = done + len(own), size + len(span)
+                if size >= _SPAN:
+                    flush()
+                    size = 0
+        flush()
         return out
 
+    def encode(self, text: str | None, key: int = 0) -> array:
+        """Ids of one text, as ``encode_all`` gives them."""
+        return self.encode_all([text], [key])[0]
+
     def decode(self, ids) -> str:
         return b"".join(map(self.spelt.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
@@ -185,7 +287,7 @@ def segment(docs: DataFrame, model: str, dropout: float = 0.1, seed: int = 1) ->
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = _pieces(model, dropout, seed)
         for batch in (b[i : i + _ROWS] for b in batches for i in range(0, len(b), _ROWS)):
-            ids = [None if t is None else pieces.encode(t, k) for t, k in zip(batch["text"], batch["key"])]
+            ids = [None if t is None else i for t, i in zip(batch["text"], pieces.encode_all(batch["text"], batch["key"]))]
             same = [None if t is None else pieces.decode(i) == t for t, i in zip(batch["text"], ids)]
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64").array, "ids": [None if i is None else np.frombuffer(i, np.int32) for i in ids], "restored": pd.array(same, "boolean")})
 

@@ -49,6 +49,14 @@ def test_each_occurrence_is_cut_anew():
     assert len({tuple(own.encode(word * 3, key)) for key in range(8)}) > 2
 
 
+def test_runs_merged_side_by_side_equal_those_merged_alone():
+    texts = [*TEXTS, None, "▁ marks ▁▁", "a" + " " * 40 + "b", "supercalifragilisticexpialidocious " * 9]
+    for dropout in (0.0, 0.02, 0.4, 1.0):
+        together, alone = Pieces(MODEL, dropout, 3), Pieces(MODEL, dropout, 3)
+        alone.letters[:] = -1
+        assert together.encode_all(texts, range(len(texts))) == [alone.encode(t, k) for k, t in enumerate(texts)]
+
+
 def test_long_texts_are_cut_between_runs(monkeypatch):
     text = "a  bc   d, e " * 40
     whole = Pieces(MODEL).encode(text)
